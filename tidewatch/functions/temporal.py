@@ -82,4 +82,4 @@ def day_label(local_ts: Column | str) -> Column:
     local_ts = _col(local_ts)
     weekday = F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(local_ts))
     month = F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(local_ts))
-    return F.concat(weekday, F.lit(" "), month)
+    return F.when(local_ts.isNotNull(), F.concat(weekday, F.lit(" "), month))
