@@ -12,6 +12,7 @@ import pytest
 from tests.comparing import duckdb_rows, multiset_diff, spark_rows
 from tests.conftest import data_dir
 from tidewatch.plans import jobs
+from tidewatch.streaming import jobs as stream_jobs
 from tidewatch.plans.oracles import ORACLE_SQL
 
 ORDERED = {
@@ -33,7 +34,8 @@ ORDERED = {
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_oracle(spark, name, folder):
     directory = data_dir(folder)
-    got = spark_rows(getattr(jobs, name)(spark, directory))
+    job = getattr(stream_jobs, name) if name.startswith("stream_") else getattr(jobs, name)
+    got = spark_rows(job(spark, directory))
     want = duckdb_rows(directory, ORACLE_SQL[name])
     if name in ORDERED:
         assert got == want, multiset_diff(got, want)

@@ -1,7 +1,7 @@
-"""DuckDB statements of what the batch queries return.
+"""DuckDB statements of what the queries return.
 
 Each constant states one query's result in SQL over the raw tables (``tweets``,
-``stop_lines``, ``watch_terms``), written independently of the Spark plans
+``stop_lines``, ``watch_terms``, ``stream_messages``), written independently of the Spark plans
 so the tests can compare the two.  The shared fragments below restate the
 token and time rules once:
 
@@ -75,26 +75,32 @@ _STOP = f"""stop AS (
 ),
 stopl AS (SELECT list(word) AS sw FROM stop)"""
 
-_POSTS = f"""parts AS (
+
+def _parsed_posts(source: str, name: str = "posts") -> str:
+    """CTEs adding ts, local_ts, country and batch to the rows of ``source``."""
+    return f"""{name}_parts AS (
     SELECT t.*,
            regexp_extract(created_at, {_WRITTEN_RE}, 1) AS _b,
            regexp_extract(created_at, {_WRITTEN_RE}, 2) AS _z,
            regexp_extract(created_at, {_WRITTEN_RE}, 3) AS _y
-    FROM tweets t
+    FROM {source} t
 ),
-parsed AS (
+{name}_parsed AS (
     SELECT *, timezone('UTC', try_strptime(_b || ' ' || _z || ' ' || _y, '%b %d %H:%M:%S %z %Y')) AS ts
-    FROM parts
+    FROM {name}_parts
 ),
-posts AS (
+{name} AS (
     SELECT *,
            CASE WHEN ts IS NOT NULL THEN try_strptime(_b || ' ' || _y, '%b %d %H:%M:%S %Y') END AS local_ts,
            place.country AS country,
            CASE WHEN regexp_extract(source_file, {_DUMP_RE}, 2) <> ''
                 THEN 'Day' || regexp_extract(source_file, {_DUMP_RE}, 2) END AS batch
-    FROM parsed
+    FROM {name}_parsed
 )"""
 
+
+_POSTS = _parsed_posts("tweets")
+
 _DAY_LABEL = "upper(strftime(local_ts, '%A %B'))"
 
 # Token occurrences of every tweets row that pass the word-count noise rules.
@@ -372,6 +378,78 @@ SELECT tracked.hashtag, coalesce(seen.count, 0)::BIGINT AS count, seen.first_see
 FROM tracked LEFT JOIN seen ON tracked.hashtag = seen.hashtag"""
 
 
+# -- the live stream ------------------------------------------------------------------
+
+_MESSAGES = r"""msgs AS (
+    SELECT msg_offset, received_at, payload,
+           CASE WHEN payload IS NULL OR regexp_matches(payload, '^\s*$') THEN 'blank'
+                WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'invalid'
+                WHEN coalesce(json_type(payload, '$.delete'), 'NULL') <> 'NULL' THEN 'delete'
+                WHEN coalesce(json_type(payload, '$.limit'), 'NULL') <> 'NULL' THEN 'limit'
+                WHEN json_type(payload, '$.id') IN ('BIGINT', 'UBIGINT') THEN 'post'
+                ELSE 'other' END AS kind
+    FROM stream_messages
+),
+stream_posts_all AS (
+    SELECT json_extract(payload, '$.id')::BIGINT AS tweet_id,
+           json_extract_string(payload, '$.created_at') AS created_at,
+           json_extract_string(payload, '$.text') AS text,
+           json_extract_string(payload, '$.lang') AS lang,
+           json_extract(payload, '$.user.id')::BIGINT AS user_id,
+           json_extract_string(payload, '$.user.screen_name') AS user_screen_name,
+           json_extract_string(payload, '$.place.country') AS country,
+           received_at, msg_offset
+    FROM msgs WHERE kind = 'post'
+),
+stream_first AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY received_at, msg_offset) AS rn
+        FROM stream_posts_all
+    ) WHERE rn = 1
+),
+stream_deleted AS (
+    SELECT DISTINCT json_extract(payload, '$.delete.status.id')::BIGINT AS tweet_id
+    FROM msgs WHERE kind = 'delete' AND json_extract(payload, '$.delete.status.id') IS NOT NULL
+)"""
+
+_STREAM_PARSED = """stream_src AS (
+    SELECT tweet_id, created_at, text, {'country': country} AS place, NULL::VARCHAR AS source_file
+    FROM stream_first
+),
+""" + _parsed_posts("stream_src", "sposts")
+
+_STREAM_HASHTAGS = f"""socc AS (
+    SELECT p.tweet_id, p.ts, unnest({_hashtags('p.text')}) AS hashtag FROM sposts p, stopl WHERE p.ts IS NOT NULL
+)"""
+
+STREAM_BAD_MESSAGES_SQL = _with(_MESSAGES) + """
+SELECT msg_offset, received_at, payload, kind AS reason FROM msgs WHERE kind IN ('blank', 'invalid')"""
+
+STREAM_INGEST_POSTS_SQL = _with(_MESSAGES) + """
+SELECT tweet_id, created_at, text, lang, user_id, user_screen_name, country, received_at
+FROM stream_first WHERE tweet_id NOT IN (SELECT tweet_id FROM stream_deleted)"""
+
+STREAM_HASHTAG_HOUR_COUNTS_SQL = _with(_STOP, _MESSAGES, _STREAM_PARSED, _STREAM_HASHTAGS) + """
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, hashtag, count(*) AS count FROM socc GROUP BY 1, 2"""
+
+STREAM_TOP_HASHTAGS_BY_HOUR_SQL = _with(_STOP, _MESSAGES, _STREAM_PARSED, _STREAM_HASHTAGS) + """,
+counts AS (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, hashtag, count(*) AS count FROM socc GROUP BY 1, 2)
+SELECT window_start, rank::INTEGER AS rank, hashtag, count FROM (
+    SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, hashtag) AS rank FROM counts
+) WHERE rank <= 10"""
+
+STREAM_TRENDING_SPANS_SQL = _with(_STOP, _MESSAGES, _STREAM_PARSED, _STREAM_HASHTAGS) + """
+SELECT hashtag, count(*) AS count, min(ts) AS first_seen, max(ts) AS last_seen FROM socc GROUP BY hashtag"""
+
+STREAM_KEYWORD_BY_COUNTRY_SQL = _with(_STOP, _MESSAGES) + f""",
+kw AS (SELECT f.country, {_matches(_words('f.text'), 'asim')} AS m FROM stream_first f, stopl)
+SELECT country, sum(m)::BIGINT AS count FROM kw WHERE m > 0 GROUP BY country"""
+
+STREAM_POST_VOLUME_BY_HOUR_SQL = _with(_MESSAGES, _STREAM_PARSED) + """
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, count(*) AS posts FROM sposts
+WHERE ts IS NOT NULL GROUP BY 1"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "top_words": TOP_WORDS_SQL,
     "word_counts": WORD_COUNTS_SQL,
@@ -432,4 +510,11 @@ ORACLE_SQL: dict[str, str] = {
     "hashtag_cooccurrence_pairs": HASHTAG_COOCCURRENCE_PAIRS_SQL,
     "watch_terms_by_country": WATCH_TERMS_BY_COUNTRY_SQL,
     "watch_hashtag_spans": WATCH_HASHTAG_SPANS_SQL,
+    "stream_bad_messages": STREAM_BAD_MESSAGES_SQL,
+    "stream_ingest_posts": STREAM_INGEST_POSTS_SQL,
+    "stream_hashtag_hour_counts": STREAM_HASHTAG_HOUR_COUNTS_SQL,
+    "stream_top_hashtags_by_hour": STREAM_TOP_HASHTAGS_BY_HOUR_SQL,
+    "stream_trending_spans": STREAM_TRENDING_SPANS_SQL,
+    "stream_keyword_by_country": STREAM_KEYWORD_BY_COUNTRY_SQL,
+    "stream_post_volume_by_hour": STREAM_POST_VOLUME_BY_HOUR_SQL,
 }
