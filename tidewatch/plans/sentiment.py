@@ -1 +1,86 @@
-"""Post sentiment learnt from human labels (filled in below)."""
+"""Post sentiment learnt from human labels.
+
+Labels are noisy: a post may carry several (possibly disagreeing) labels,
+with stray case and spaces.  Each post keeps its latest valid label (by
+``labeled_at``, then ``label_id``).  Texts come from the posts table; when a
+post's copies differ, one of them is used.  A Spark ML pipeline (tokens,
+hashed term frequencies, IDF, multinomial logistic regression) is trained on
+posts outside the held-out set and predicts the held-out ones.  Training and
+scoring are distributed Spark jobs; nothing is collected to the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewatch.functions.text import EDGE_CHARS
+
+SENTIMENTS = ("positive", "negative", "neutral")
+HOLD_OUT_MODULUS = 5
+FEATURES = 1 << 16
+
+
+def current_labels(labels: DataFrame) -> DataFrame:
+    """One valid label per post: the latest by labeled_at, then label_id."""
+    cleaned = labels.select(
+        "tweet_id", "label_id", "labeled_at", F.lower(F.btrim(F.col("sentiment"), F.lit(EDGE_CHARS))).alias("label")
+    ).where(F.col("label").isin(*SENTIMENTS))
+    latest = cleaned.groupBy("tweet_id").agg(
+        F.max_by("label", F.struct("labeled_at", "label_id")).alias("label")
+    )
+    return latest
+
+
+def labelled_texts(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """tweet_id, text, label for every labelled post."""
+    current = current_labels(labels)
+    texts = (
+        posts.join(current.select("tweet_id"), "tweet_id", "left_semi")
+        .groupBy("tweet_id")
+        .agg(F.max(F.coalesce(F.col("text"), F.lit(""))).alias("text"))
+    )
+    return texts.join(current, "tweet_id")
+
+
+def held_out(tweet_id) -> F.Column:
+    return F.pmod(tweet_id, F.lit(HOLD_OUT_MODULUS)) == 0
+
+
+def sentiment_pipeline() -> Pipeline:
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc"),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}#@']+", toLowercase=True),
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES),
+            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            LogisticRegression(
+                featuresCol="features", labelCol="label_index", family="multinomial", maxIter=50, regParam=0.1
+            ),
+        ]
+    )
+
+
+def train(training: DataFrame) -> PipelineModel:
+    return sentiment_pipeline().fit(training)
+
+
+def classify_held_out(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Train on posts not held out; predict the held-out labelled posts.
+
+    Columns: tweet_id, label, predicted.
+    """
+    data = labelled_texts(posts, labels)
+    model = train(data.where(~held_out(F.col("tweet_id"))))
+    indexer = model.stages[0]
+    scored = model.transform(data.where(held_out(F.col("tweet_id"))))
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return to_label.transform(scored).select("tweet_id", "label", "predicted")
+
+
+def accuracy(predictions: DataFrame) -> DataFrame:
+    """Share of rows whose prediction equals the label (one row, column accuracy)."""
+    return predictions.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"))
