@@ -21,12 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# weekday, then "MMM d HH:mm:ss", offset and year.
-_WRITTEN_TIME = r"^[A-Za-z]{3} ([A-Za-z]{3} \d{1,2} \d{2}:\d{2}:\d{2}) ([+-]\d{4}) (\d{4})$"
-# The written time is rewritten to "MMM d HH:mm:ss yyyy Z" so that its first
-# four space-separated fields are the wall clock.
-_REORDERED = "$1 $3 $2"
-_INSTANT_PATTERN = "MMM d HH:mm:ss yyyy Z"
+# A written time: weekday, month, day, time, offset, year.
+_WRITTEN_TIME = r"^[A-Za-z]{3} [A-Za-z]{3} \d{1,2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+_INSTANT_PATTERN = "MMM d HH:mm:ss Z yyyy"
 _WALL_CLOCK_PATTERN = "MMM d HH:mm:ss yyyy"
 
 # English day and month names, upper case; Spark numbers weekdays from Sunday = 1.
@@ -42,12 +39,14 @@ def _col(c: Column | str) -> Column:
 
 
 def normalized_created_at(created_at: Column | str) -> Column:
-    """The written time without its weekday, as 'MMM d HH:mm:ss yyyy Z'; null if not of that shape."""
+    """The written time without its weekday ('MMM d HH:mm:ss Z yyyy'); null if not of that shape.
+
+    One regular-expression match per row decides the shape; the weekday is
+    then cut off by position.
+    """
     created_at = _col(created_at)
-    reordered = F.regexp_replace(created_at, _WRITTEN_TIME, _REORDERED)
-    # regexp_replace leaves a non-matching value unchanged; a match always
-    # changes it because the weekday is dropped.
-    return F.when(reordered != created_at, reordered)
+    matched = F.regexp_extract(created_at, _WRITTEN_TIME, 0)
+    return F.when(matched != F.lit(""), F.substring(matched, 5, 64))
 
 
 def instant_from_normalized(normalized: Column | str) -> Column:
@@ -58,16 +57,25 @@ def wall_clock_from_normalized(normalized: Column | str, instant: Column | str)
     # to_timestamp_ntz raises on bad input under ANSI mode, so it only runs
     # where the instant parsed, which proves the date and time are valid.
     normalized = _col(normalized)
-    return F.when(
-        _col(instant).isNotNull(),
-        F.to_timestamp_ntz(F.substring_index(normalized, " ", 4), F.lit(_WALL_CLOCK_PATTERN)),
+    without_offset = F.concat(
+        F.substring_index(normalized, " ", 3), F.lit(" "), F.substring_index(normalized, " ", -1)
     )
+    return F.when(_col(instant).isNotNull(), F.to_timestamp_ntz(without_offset, F.lit(_WALL_CLOCK_PATTERN)))
 
 
 def hour_of_day(local_ts: Column | str) -> Column:
     return F.hour(_col(local_ts))
 
 
+def hour_in_range(local_ts: Column | str, lo: int, hi: int) -> Column:
+    """lo <= hour <= hi, with no wrap past midnight; null hours fail.
+
+    Written as one set membership so the hour, and the parse beneath it, is
+    evaluated once per row even when the optimizer inlines it into a filter.
+    """
+    return hour_of_day(local_ts).isin(list(range(lo, hi + 1)))
+
+
 def minute_of_hour(local_ts: Column | str) -> Column:
     return F.minute(_col(local_ts))
 

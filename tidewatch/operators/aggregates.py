@@ -20,6 +20,18 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def where_per_key(counts: DataFrame, predicate: Column, count: str = "count") -> DataFrame:
+    """Keep aggregated rows whose key satisfies ``predicate``, evaluated once per key.
+
+    A filter that reads only grouping keys would be moved below the
+    aggregation by the optimizer and then run once per occurrence.  Guarding
+    it with the count, which is always positive, keeps it above, so an
+    expensive per-key rule (such as a stop-word lookup) runs once per
+    distinct key instead of once per row.
+    """
+    return counts.where(F.when(F.col(count) > 0, predicate).otherwise(F.lit(False)))
+
+
 def sum_by(df: DataFrame, keys: Sequence[str], weight: str, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(weight).cast("bigint").alias(name))
 

@@ -12,7 +12,7 @@ from tidewatch.functions import temporal
 
 def filter_hour_range(posts: DataFrame, lo: int = 0, hi: int = 23, local_ts: str = "local_ts") -> DataFrame:
     """Posts whose local hour h has lo <= h <= hi; no wrap past midnight, unparsed times drop out."""
-    return posts.where(temporal.hour_of_day(local_ts).between(lo, hi))
+    return posts.where(temporal.hour_in_range(local_ts, lo, hi))
 
 
 def filter_key_equals(df: DataFrame, column: str, value: Any) -> DataFrame:

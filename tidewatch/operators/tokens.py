@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import text as T
+from tidewatch.operators.aggregates import where_per_key
 
 DEFAULT_KEEP = ("tweet_id", "source_file")
 
@@ -70,15 +71,26 @@ def explode_column(df: DataFrame, column: str, name: str, keep: Sequence[str | C
     return df.select(*_keep(keep), F.explode(column).alias(name))
 
 
-def noise_free_token_rows(
-    posts: DataFrame, stop: Iterable[str], keep: Sequence[str | Column] = (), text: str = "text"
+def token_occurrences(
+    posts: DataFrame, keep: Sequence[str | Column] = (), text: str = "text"
 ) -> DataFrame:
-    """Token occurrences that pass the word-count noise rules, column ``word``."""
-    stop = list(stop)
+    """Token occurrences that pass the cheap word-count rules, column ``word``.
+
+    The length, '&' and apostrophe rules run here; the stop-word rule, which
+    depends on the token alone, is left for after counting (see
+    :func:`noise_free_counts`).
+    """
     rows = posts.where(F.col(text).isNotNull()).select(
         *_keep(keep), F.explode(F.split(F.col(text), T.TOKEN_SEPARATOR, -1)).alias("word")
     )
-    return rows.where(~T.is_noise(F.col("word"), stop))
+    word = F.col("word")
+    return rows.where(T.utf16_longer_than(word, 1) & ~word.startswith("&") & ~word.contains("'"))
+
+
+def noise_free_counts(occurrences: DataFrame, stop: Iterable[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Occurrences per (keys, word), without stop words; the stop lookup runs once per group."""
+    counts = occurrences.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+    return where_per_key(counts, ~T.is_stop_word(F.col("word"), list(stop)))
 
 
 def hashtag_rows(

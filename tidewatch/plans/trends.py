@@ -28,13 +28,12 @@ def top_words(posts: DataFrame, stop: Iterable[str], hours: tuple[int, int] = AL
     and mentions included.  Columns: word, count.
     """
     rows = filter_hour_range(posts, *hours)
-    words = TK.noise_free_token_rows(rows, stop)
-    return R.top_k(A.count_by(words, ["word"]), "word", k)
+    return R.top_k(TK.noise_free_counts(TK.token_occurrences(rows), stop), "word", k)
 
 
 def word_counts(posts: DataFrame, stop: Iterable[str]) -> DataFrame:
     """Occurrences of each non-noise token over all posts, with no time requirement."""
-    return A.count_by(TK.noise_free_token_rows(posts, stop), ["word"])
+    return TK.noise_free_counts(TK.token_occurrences(posts), stop)
 
 
 def top_hashtags_in_hours(
@@ -42,15 +41,15 @@ def top_hashtags_in_hours(
 ) -> DataFrame:
     """The k most frequent '#'-prefixed tokens under the word-count noise rules (so '#ab' counts)."""
     rows = filter_hour_range(posts, *hours)
-    tags = TK.noise_free_token_rows(rows, stop).where(F.col("word").startswith("#"))
-    counts = A.count_by(tags, ["word"]).withColumnRenamed("word", "hashtag")
+    tags = TK.token_occurrences(rows.where(F.col("text").contains("#"))).where(F.col("word").startswith("#"))
+    counts = TK.noise_free_counts(tags, stop).withColumnRenamed("word", "hashtag")
     return R.top_k(counts, "hashtag", k)
 
 
 def top_mentions(posts: DataFrame, stop: Iterable[str], k: int = 10) -> DataFrame:
     """The k most mentioned handles, as written (glued punctuation kept)."""
-    mentions = TK.noise_free_token_rows(posts, stop).where(T.is_mention(F.col("word")))
-    counts = A.count_by(mentions, ["word"]).withColumnRenamed("word", "mention")
+    mentions = TK.token_occurrences(posts.where(F.col("text").contains("@"))).where(T.is_mention(F.col("word")))
+    counts = TK.noise_free_counts(mentions, stop).withColumnRenamed("word", "mention")
     return R.top_k(counts, "mention", k)
 
 
@@ -210,15 +209,15 @@ def daily_hashtag_profiles(posts: DataFrame, stop: Iterable[str], k: int = 10) -
 
 def top_words_per_hour(posts: DataFrame, stop: Iterable[str], k: int = 10) -> DataFrame:
     rows = with_parsed_time(posts)
-    words = TK.noise_free_token_rows(rows, stop, keep=[temporal.hour_of_day("local_ts").alias("hour")])
-    counts = A.count_by(words, ["hour", "word"])
+    words = TK.token_occurrences(rows, keep=[temporal.hour_of_day("local_ts").alias("hour")])
+    counts = TK.noise_free_counts(words, stop, ["hour"])
     return R.top_k_per_group(counts, ["hour"], "word", k).select("hour", "rank", "word", "count")
 
 
 def top_words_per_batch(posts: DataFrame, stop: Iterable[str], k: int = 10) -> DataFrame:
     rows = with_parsed_time(posts).where(F.col("batch").isNotNull())
-    words = TK.noise_free_token_rows(rows, stop, keep=["batch"])
-    counts = A.count_by(words, ["batch", "word"])
+    words = TK.token_occurrences(rows, keep=["batch"])
+    counts = TK.noise_free_counts(words, stop, ["batch"])
     return R.top_k_per_group(counts, ["batch"], "word", k).select("batch", "rank", "word", "count")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.operators.partitioning import spread_input
 from tidewatch.sources import schemas
 from tidewatch.sources.dumps import read_posts_table
 
@@ -17,8 +18,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_posts_table(spark, table_path(data_dir, "tweets"))
+def read_posts(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """The posts table; spread over the cluster's cores when it has too few splits."""
+    posts = read_posts_table(spark, table_path(data_dir, "tweets"))
+    return spread_input(posts) if spread else posts
 
 
 def read_stop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
