@@ -248,3 +248,30 @@ def test_token_rows_positions(spark):
     df = spark.createDataFrame([(1, "f", "a  b"), (2, "f", None)], "tweet_id long, source_file string, text string")
     got = [(r.tweet_id, r.pos, r.token) for r in TK.token_rows(df).orderBy("tweet_id", "pos").collect()]
     assert got == [(1, 0, "a"), (1, 1, ""), (1, 2, "b")]
+
+
+def _words(text):
+    if text is None:
+        return []
+    lowered = text.lower()
+    body = lowered.rstrip(" ")
+    if body == "" and lowered != "":
+        return []
+    return [w for w in body.split(" ") if w.strip("".join(chr(c) for c in range(0x21))) not in STOP
+            and not w.startswith("http://") and "https://" not in w]
+
+
+def test_top_words_if_hashtag_gates_on_exact_hashtag(posts):
+    def top(texts, k):
+        counts = Counter(w for t in texts for w in _words(t))
+        return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+
+    all_texts = [p["text"] for p, _ in _all_rows()]
+    got = [(r.word, r["count"]) for r in trends.top_words_if_hashtag(posts, STOP, "#Dune", k=5).collect()]
+    assert got == top(all_texts, 5)
+    # hashtags match case-sensitively: '#dune' never occurs as a hashtag
+    assert trends.top_words_if_hashtag(posts, STOP, "#dune", k=5).count() == 0
+    tagged = [t for t in all_texts if t is not None and "#Dune" in t.split(" ")]
+    got = [(r.word, r["count"]) for r in trends.top_words_if_hashtag(posts, STOP, "#Dune", k=5, scope="tagged").collect()]
+    assert got == top(tagged, 5)
+    assert trends.top_words_if_hashtag(posts, STOP, "#dune", scope="tagged").count() == 0

@@ -1,7 +1,9 @@
 """Trend analyses over the posts frame.
 
 Each function takes a posts frame (see :func:`tidewatch.sources.dumps.prepare_posts`)
-and the stop set, and returns a lazy DataFrame.  Each reads its input once.
+and the stop set, and returns a DataFrame.  Each reads its input once.  All
+are lazy except :func:`top_words_if_hashtag`, which materialises its word
+counts before returning.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch import session
 from tidewatch.functions import temporal
 from tidewatch.functions import text as T
 from tidewatch.operators import aggregates as A
@@ -139,23 +142,29 @@ def top_words_if_hashtag(
 
     With ``scope='all'`` the words of the whole input are counted; with
     ``scope='tagged'`` only the words of posts that carry the hashtag.
+
+    For ``scope='all'`` the posts are read once: each word row carries whether
+    its post holds the hashtag, and the gate is taken from the same counts.
+    A post holding the hashtag always has that hashtag, lower-cased, among its
+    words, so its flag reaches the counts.  The counts (one row per distinct
+    word, far fewer than the posts) are checkpointed under
+    ``spark.checkpoint.dir`` so the gate and the ranking both read them.
     """
     stop = list(stop)
-    tagged = TK.hashtag_rows(posts.where(F.col("text").contains(hashtag)), stop, keep=()).where(
-        F.col("hashtag") == F.lit(hashtag)
-    )
-    if scope == "all":
-        source = posts
-    elif scope == "tagged":
-        source = posts.where(
-            F.col("text").contains(hashtag) & F.array_contains(T.hashtags("text", stop), hashtag)
-        )
-    else:
+    tagged = F.col("text").contains(hashtag) & F.array_contains(T.hashtags("text", stop), hashtag)
+    if scope == "tagged":
+        # No tagged post, no words: the gate holds by construction.
+        return R.top_k(A.count_by(TK.word_rows(posts.where(tagged), stop), ["word"]), "word", k)
+    if scope != "all":
         raise ValueError(f"unknown scope {scope!r}")
-    top = R.top_k(A.count_by(TK.word_rows(source, stop), ["word"]), "word", k)
+    rows = TK.word_rows(posts.select("text", tagged.alias("_tagged")), stop, keep=["_tagged"])
+    counts = rows.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.max("_tagged").alias("_tagged"))
+    session.ensure_checkpoint_dir(posts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     # At most one row, by construction, so broadcasting it is safe.
-    present = tagged.select(F.lit(True).alias("_present")).limit(1)
-    return top.join(F.broadcast(present), how="left_semi")
+    present = counts.where(F.col("_tagged")).select(F.lit(True).alias("_present")).limit(1)
+    gated = counts.join(F.broadcast(present), how="left_semi")
+    return R.top_k(gated, "word", k).select("word", "count")
 
 
 def watch_hashtag_spans(posts: DataFrame, stop: Iterable[str], tracked: DataFrame) -> DataFrame:
