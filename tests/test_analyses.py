@@ -275,3 +275,61 @@ def test_top_words_if_hashtag_gates_on_exact_hashtag(posts):
     got = [(r.word, r["count"]) for r in trends.top_words_if_hashtag(posts, STOP, "#Dune", k=5, scope="tagged").collect()]
     assert got == top(tagged, 5)
     assert trends.top_words_if_hashtag(posts, STOP, "#dune", scope="tagged").count() == 0
+
+
+def test_user_top_hashtags_match_brute_force(posts):
+    from tidewatch.plans import accounts
+
+    posted = Counter(100 + p["id"] % 3 for p, _ in _all_rows())
+    used = defaultdict(Counter)
+    for p, _ in _all_rows():
+        for t in _tags(p["text"]):
+            if _is_tag(t):
+                used[100 + p["id"] % 3][t] += 1
+    for min_posts, k in ((1, 2), (5, 3)):
+        want = []
+        for user, counts in used.items():
+            if posted[user] < min_posts:
+                continue
+            best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+            want += [(user, posted[user], i + 1, tag, n) for i, (tag, n) in enumerate(best)]
+        got = accounts.user_top_hashtags(posts, STOP, k=k, min_posts=min_posts).collect()
+        assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def _day_label(local):
+    return f"{local.strftime('%A').upper()} {local.strftime('%B').upper()}"
+
+
+def test_hashtag_hour_anomalies_match_brute_force(posts):
+    volume, carried = Counter(), Counter()
+    for p, batch in _all_rows():
+        local = _local(p["created_at"])
+        if local is None:
+            continue
+        cell = (batch, _day_label(local), local.hour)
+        volume[cell] += 1
+        for t in {t for t in _tags(p["text"]) if _is_tag(t)}:
+            carried[cell + (t,)] += 1
+    day_posts, day_count = Counter(), Counter()
+    for (batch, label, _), n in volume.items():
+        day_posts[(batch, label)] += n
+    for (batch, label, _, tag), n in carried.items():
+        day_count[(batch, label, tag)] += n
+    kept = []
+    for min_lift, min_count in ((1.0, 1), (1.5, 1), (1.0, 2)):
+        want = {}
+        for (batch, label, hour, tag), n in carried.items():
+            share = n / volume[(batch, label, hour)]
+            usual = day_count[(batch, label, tag)] / day_posts[(batch, label)]
+            if n >= min_count and share / usual >= min_lift:
+                want[(batch, label, hour, tag)] = (n, volume[(batch, label, hour)], share, usual, share / usual)
+        got = trends.hashtag_hour_anomalies(posts, STOP, min_lift=min_lift, min_count=min_count).collect()
+        got = {(r.batch, r.day_label, r.hour, r.hashtag): (r["count"], r.posts, r.share, r.usual_share, r.lift) for r in got}
+        assert got.keys() == want.keys()
+        for key, row in want.items():
+            assert got[key][:2] == row[:2]
+            assert got[key][2:] == pytest.approx(row[2:])
+        kept.append(len(want))
+    # both thresholds drop some hours of these posts, and keep others
+    assert kept[0] > kept[1] > 0 and kept[0] > kept[2] > 0

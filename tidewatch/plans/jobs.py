@@ -22,7 +22,7 @@ from tidewatch.operators import filters as FL
 from tidewatch.operators import ranking as R
 from tidewatch.operators import sketches as SK
 from tidewatch.operators import tokens as TK
-from tidewatch.plans import ingest, keywords, sentiment, trends
+from tidewatch.plans import accounts, ingest, keywords, sentiment, trends
 from tidewatch.sinks import files
 from tidewatch.sources import dumps, stop_words, tables, watch_terms
 
@@ -327,6 +327,20 @@ def post_volume_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.post_volume_by_minute(_posts(spark, data_dir))
 
 
+def hashtag_hour_anomalies(
+    spark: SparkSession, data_dir: str, min_lift: float = 3.0, min_count: int = 5
+) -> DataFrame:
+    """Hours where a hashtag's share of posts is at least ``min_lift`` times its usual share that day."""
+    return trends.hashtag_hour_anomalies(_posts(spark, data_dir), stop_set(spark, data_dir), min_lift, min_count)
+
+
+def user_top_hashtags(
+    spark: SparkSession, data_dir: str, k: int = 5, min_posts: int = accounts.DEFAULT_MIN_POSTS
+) -> DataFrame:
+    """The k hashtags each user with at least ``min_posts`` post rows uses most."""
+    return accounts.user_top_hashtags(_posts(spark, data_dir), stop_set(spark, data_dir), k, min_posts)
+
+
 def keyword_hourly_profile(spark: SparkSession, data_dir: str, keyword: str = keywords.DEFAULT_KEYWORD) -> DataFrame:
     return keywords.keyword_hourly_profile(_posts(spark, data_dir), stop_set(spark, data_dir), keyword)
 

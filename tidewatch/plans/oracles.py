@@ -450,6 +450,39 @@ SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, count(*) AS posts FROM
 WHERE ts IS NOT NULL GROUP BY 1"""
 
 
+USER_TOP_HASHTAGS_SQL = _with(_STOP, _POSTS, _HASHTAG_OCC) + """,
+posted AS (SELECT user_id, count(*) AS posts FROM tweets GROUP BY user_id),
+counts AS (SELECT user_id, hashtag, count(*) AS count FROM occ_all GROUP BY 1, 2)
+SELECT user_id, posts, rank::INTEGER AS rank, hashtag, count FROM (
+    SELECT c.user_id, p.posts, c.hashtag, c.count,
+           row_number() OVER (PARTITION BY c.user_id ORDER BY c.count DESC, c.hashtag) AS rank
+    FROM counts c JOIN posted p ON c.user_id = p.user_id WHERE p.posts >= 50
+) WHERE rank <= 5"""
+
+HASHTAG_HOUR_ANOMALIES_SQL = _with(_STOP, _POSTS) + f""",
+hp AS (
+    SELECT batch, {_DAY_LABEL} AS day_label, hour(local_ts)::INTEGER AS hour,
+           list_distinct({_hashtags('text')}) AS tags
+    FROM posts, stopl WHERE ts IS NOT NULL AND batch IS NOT NULL
+),
+vol AS (SELECT batch, day_label, hour, count(*) AS posts FROM hp GROUP BY 1, 2, 3),
+day_vol AS (SELECT batch, day_label, sum(posts) AS day_posts FROM vol GROUP BY 1, 2),
+tag_hours AS (
+    SELECT batch, day_label, hour, hashtag, count(*) AS count
+    FROM (SELECT batch, day_label, hour, unnest(tags) AS hashtag FROM hp) GROUP BY 1, 2, 3, 4
+),
+tag_days AS (SELECT batch, day_label, hashtag, sum(count) AS day_count FROM tag_hours GROUP BY 1, 2, 3),
+scored AS (
+    SELECT t.batch, t.day_label, t.hour, t.hashtag, t.count, v.posts,
+           t.count / v.posts AS share, d.day_count / dv.day_posts AS usual_share
+    FROM tag_hours t
+    JOIN vol v ON t.batch = v.batch AND t.day_label = v.day_label AND t.hour = v.hour
+    JOIN tag_days d ON t.batch = d.batch AND t.day_label = d.day_label AND t.hashtag = d.hashtag
+    JOIN day_vol dv ON t.batch = dv.batch AND t.day_label = dv.day_label
+)
+SELECT *, share / usual_share AS lift FROM scored WHERE count >= 5 AND share / usual_share >= 3.0"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "top_words": TOP_WORDS_SQL,
     "word_counts": WORD_COUNTS_SQL,
@@ -517,4 +550,6 @@ ORACLE_SQL: dict[str, str] = {
     "stream_trending_spans": STREAM_TRENDING_SPANS_SQL,
     "stream_keyword_by_country": STREAM_KEYWORD_BY_COUNTRY_SQL,
     "stream_post_volume_by_hour": STREAM_POST_VOLUME_BY_HOUR_SQL,
+    "user_top_hashtags": USER_TOP_HASHTAGS_SQL,
+    "hashtag_hour_anomalies": HASHTAG_HOUR_ANOMALIES_SQL,
 }

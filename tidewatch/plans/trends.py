@@ -288,3 +288,54 @@ def post_volume_by_minute(posts: DataFrame) -> DataFrame:
         "batch", temporal.minute_of_day("local_ts").alias("minute_of_day")
     )
     return A.count_by(rows, ["batch", "minute_of_day"], name="posts")
+
+
+def hashtag_hour_anomalies(
+    posts: DataFrame, stop: Iterable[str], min_lift: float = 3.0, min_count: int = 5
+) -> DataFrame:
+    """Hours in which a hashtag's share of posts rises far above its usual share that day.
+
+    For each batch, day label and local hour, ``count`` post rows carry the
+    hashtag among the hour's ``posts`` post rows, so its share of the hour is
+    count / posts.  Its usual share is the same ratio over the whole day label
+    of that batch (all hours, including those without the hashtag).  Rows with
+    ``lift`` = share / usual_share of at least ``min_lift`` and a count of at
+    least ``min_count`` are kept.  Columns: batch, day_label, hour, hashtag,
+    count, posts, share, usual_share, lift.
+
+    One aggregation over the posts gives, per (batch, day label, hour,
+    hashtag), the posts carrying the hashtag, and marks each post once (under
+    its first hashtag, or under a null hashtag when it has none) so the same
+    cells also sum to the hour's post volume.  The cells, far fewer than the
+    posts, are checkpointed under ``spark.checkpoint.dir`` so the volume and
+    the hashtag rows both read them.  The volumes hold one row per batch, day
+    label and hour; Spark joins them with the join it picks from their
+    measured size.
+    """
+    tags = F.when(F.col("text").contains("#"), F.array_distinct(T.hashtags("text", stop)))
+    rows = with_parsed_time(posts).where(F.col("batch").isNotNull()).select(
+        "batch",
+        temporal.day_label("local_ts").alias("day_label"),
+        temporal.hour_of_day("local_ts").alias("hour"),
+        F.posexplode_outer(tags).alias("_pos", "hashtag"),
+    )
+    cells = rows.groupBy("batch", "day_label", "hour", "hashtag").agg(
+        F.count("hashtag").alias("count"),
+        F.count_if(F.col("_pos").isNull() | (F.col("_pos") == F.lit(0))).alias("_posts"),
+    )
+    session.ensure_checkpoint_dir(posts.sparkSession)
+    cells = cells.checkpoint(eager=True)
+
+    hour_volume = cells.groupBy("batch", "day_label", "hour").agg(F.sum("_posts").alias("posts"))
+    day_volume = hour_volume.groupBy("batch", "day_label").agg(F.sum("posts").alias("_day_posts"))
+    per_day = Window.partitionBy("batch", "day_label", "hashtag")
+    tagged = cells.where(F.col("hashtag").isNotNull()).select(
+        "batch", "day_label", "hour", "hashtag", "count", F.sum("count").over(per_day).alias("_day_count")
+    )
+    joined = tagged.join(hour_volume, ["batch", "day_label", "hour"]).join(day_volume, ["batch", "day_label"])
+    share = F.col("count") / F.col("posts")
+    usual = F.col("_day_count") / F.col("_day_posts")
+    scored = joined.select(
+        "batch", "day_label", "hour", "hashtag", "count", "posts", share.alias("share"), usual.alias("usual_share")
+    ).withColumn("lift", F.col("share") / F.col("usual_share"))
+    return scored.where((F.col("count") >= F.lit(min_count)) & (F.col("lift") >= F.lit(min_lift)))
