@@ -73,3 +73,52 @@ def test_classifier_holds_out_every_fifth_post_and_is_accurate(spark):
     assert predictions.count() == predictions.select("tweet_id").distinct().count() > 0
     assert {r.predicted for r in predictions.select("predicted").distinct().collect()} <= set(sentiment.SENTIMENTS)
     assert sentiment.accuracy(predictions).first().accuracy >= 0.70
+
+
+def test_sentiment_by_hashtag_counts_predicted_mix(spark):
+    from collections import Counter, defaultdict
+
+    # made-up labelled posts, three plain moods
+    training = spark.createDataFrame(
+        [(i, text, label) for i, (text, label) in enumerate(
+            [("great happy love", "positive"), ("happy great day", "positive"), ("love it great", "positive"),
+             ("awful sad hate", "negative"), ("sad awful day", "negative"), ("hate it awful", "negative"),
+             ("report update notice", "neutral"), ("update on report", "neutral"), ("notice the update", "neutral")]
+        )],
+        "tweet_id long, text string, label string",
+    )
+    model = sentiment.train(training)
+    # made-up posts: repeated hashtags, a null text, a null batch, a post without hashtags
+    posts = spark.createDataFrame(
+        [
+            ("Day1", "great happy #Sun #Sun"),
+            ("Day1", "awful sad #Sun #Rain"),
+            ("Day1", "report update #Rain"),
+            ("Day1", "love #Moon"),
+            ("Day1", None),
+            ("Day1", "no tags here"),
+            ("Day2", "hate it #Rain #Sun"),
+            ("Day2", "notice #Rain"),
+            (None, "great #Sun"),
+        ],
+        "batch string, text string",
+    )
+    stop = ("the", "a")
+    predicted = {r.text: r.predicted for r in sentiment.predict(model, posts.where("text is not null")).collect()}
+    counts = defaultdict(Counter)
+    for r in posts.collect():
+        if r.batch is None or r.text is None:
+            continue
+        for t in r.text.split(" "):
+            if t.startswith("#") and len(t) > 3:
+                counts[(r.batch, t)]["count"] += 1
+                counts[(r.batch, t)][predicted[r.text]] += 1
+    for k in (1, 2):
+        want = []
+        for batch in ("Day1", "Day2"):
+            tags = sorted((key for key in counts if key[0] == batch), key=lambda key: (-counts[key]["count"], key[1]))
+            for rank, key in enumerate(tags[:k], start=1):
+                c = counts[key]
+                want.append((batch, rank, key[1], c["count"], c["positive"], c["negative"], c["neutral"]))
+        got = [tuple(r) for r in sentiment.sentiment_by_hashtag(posts, stop, model, k=k).collect()]
+        assert sorted(got) == sorted(want)

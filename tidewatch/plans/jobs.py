@@ -369,6 +369,17 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.classify_held_out(tables.read_posts(spark, data_dir), tables.read_tweet_labels(spark, data_dir))
 
 
+def sentiment_by_hashtag(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top k hashtags of each batch with the predicted sentiment mix of their occurrences.
+
+    The classifier is trained on every post's current label, then scores the
+    posts that carry hashtags.
+    """
+    raw = tables.read_posts(spark, data_dir)
+    model = sentiment.train(sentiment.stored_labelled_texts(raw, tables.read_tweet_labels(spark, data_dir)))
+    return sentiment.sentiment_by_hashtag(dumps.prepare_posts(raw), stop_set(spark, data_dir), model, k)
+
+
 # Sinks and loading ------------------------------------------------------------------
 
 

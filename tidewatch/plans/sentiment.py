@@ -5,19 +5,26 @@ with stray case and spaces.  Each post keeps its latest valid label (by
 ``labeled_at``, then ``label_id``).  Texts come from the posts table; when a
 post's copies differ, one of them is used.  A Spark ML pipeline (tokens,
 hashed term frequencies, IDF, multinomial logistic regression) is trained on
-posts outside the held-out set and predicts the held-out ones.  Training and
-scoring are distributed Spark jobs; nothing is collected to the driver.
+posts outside the held-out set and predicts the held-out ones; a model trained
+on every current label scores the posts behind each batch's top hashtags.
+Training and scoring are distributed Spark jobs; nothing is collected to the
+driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch import session
 from tidewatch.functions.text import EDGE_CHARS
+from tidewatch.operators import ranking as R
+from tidewatch.operators import tokens as TK
 
 SENTIMENTS = ("positive", "negative", "neutral")
 HOLD_OUT_MODULUS = 5
@@ -68,17 +75,55 @@ def train(training: DataFrame) -> PipelineModel:
     return sentiment_pipeline().fit(training)
 
 
+def stored_labelled_texts(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """labelled_texts, checkpointed under ``spark.checkpoint.dir``.
+
+    Fitting the pipeline passes over its input once per estimator (indexer,
+    IDF, then every optimiser iteration); from the checkpoint each pass reads
+    the labelled texts instead of joining the posts with the labels again.
+    """
+    session.ensure_checkpoint_dir(posts.sparkSession)
+    return labelled_texts(posts, labels).checkpoint(eager=True)
+
+
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` (with a ``text`` column) plus ``predicted``, the sentiment name."""
+    scored = model.transform(rows.withColumn("text", F.coalesce(F.col("text"), F.lit(""))))
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
+    return to_label.transform(scored).select(*rows.columns, "predicted")
+
+
 def classify_held_out(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on posts not held out; predict the held-out labelled posts.
 
     Columns: tweet_id, label, predicted.
     """
-    data = labelled_texts(posts, labels)
+    data = stored_labelled_texts(posts, labels)
     model = train(data.where(~held_out(F.col("tweet_id"))))
-    indexer = model.stages[0]
-    scored = model.transform(data.where(held_out(F.col("tweet_id"))))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return to_label.transform(scored).select("tweet_id", "label", "predicted")
+    return predict(model, data.where(held_out(F.col("tweet_id"))).select("tweet_id", "text", "label")).select(
+        "tweet_id", "label", "predicted"
+    )
+
+
+def sentiment_by_hashtag(posts: DataFrame, stop: Iterable[str], model: PipelineModel, k: int = 10) -> DataFrame:
+    """Per batch, its k most used hashtags with the predicted sentiment of their occurrences.
+
+    Columns: batch, rank, hashtag, count, positive, negative, neutral; count
+    is the hashtag's occurrences in the batch and the last three split them
+    by the predicted sentiment of the post they occur in.  Only posts holding
+    '#' are scored; the three counts come from one aggregation with
+    map-side combining, and the ranking keeps k rows per batch in every task
+    before its shuffle.
+    """
+    tagged = posts.where(F.col("batch").isNotNull() & F.col("text").contains("#")).select("batch", "text")
+    occ = TK.hashtag_rows(predict(model, tagged), stop, keep=["batch", "predicted"])
+    counts = occ.groupBy("batch", "hashtag").agg(
+        F.count(F.lit(1)).alias("count"),
+        *[F.count_if(F.col("predicted") == F.lit(s)).alias(s) for s in SENTIMENTS],
+    )
+    return R.top_k_per_group(counts, ["batch"], "hashtag", k).select(
+        "batch", "rank", "hashtag", "count", *SENTIMENTS
+    )
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
