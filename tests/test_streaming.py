@@ -122,3 +122,58 @@ def test_jobs_resume_and_converge(spark, data_dir):
     again = {(_utc(r.window_start), r.hashtag): r["count"] for r in SJ.stream_hashtag_hour_counts(spark, data_dir).collect()}
     assert again == counts
     assert SJ.stream_bad_messages(spark, data_dir).count() == 4
+
+
+def _at(hhmm):
+    return f"Mon Feb 03 {hhmm}:00 +0000 2020"
+
+
+SURGE_FIRST = [
+    _post(1, _at("00:10"), "#Bay one"),
+    _post(2, _at("01:10"), "#Bay two"),
+    _post(3, _at("02:10"), "#Bay three"),
+    _post(4, _at("03:10"), "#Bay up"),
+    _post(5, _at("03:20"), "#Bay up"),
+    _post(6, _at("03:30"), "#Bay up"),
+    _post(7, _at("00:20"), "#Coast early"),
+    _post(8, _at("00:25"), "#Coast early"),
+    _post(9, _at("03:40"), "#Coast back"),
+    _post(10, _at("03:45"), "#Coast back"),
+    _post(11, _at("06:00"), "#Fin"),
+    _post(4, _at("03:10"), "#Bay up"),  # redelivery
+]
+SURGE_SECOND = [
+    _post(12, _at("01:30"), "#Bay too late"),  # its hour is already final
+    _post(13, _at("05:05"), "#Bay again"),
+    _post(14, _at("05:10"), "#Bay again"),
+    _post(15, _at("05:15"), "#Bay again"),
+    _post(16, _at("05:20"), "#Bay again"),
+    _post(17, _at("09:00"), "#Fin morning"),  # moves the watermark to 08:00
+    _post(5, _at("03:20"), "#Bay up"),  # redelivery across files
+]
+
+
+def test_surges_judge_final_hours_once(spark, data_dir):
+    def surges():
+        rows = SJ.stream_hashtag_surges(
+            spark, data_dir, lateness="1 hour", trailing_hours=2, factor=2.0, min_count=2
+        ).collect()
+        return {(_utc(r.window_start), r.hashtag): (r["count"], r.trailing_mean, r.ratio) for r in rows}
+
+    # Watermark 05:00 after the first file: hours 00..04 are final.
+    _write_messages(spark, data_dir, "a", SURGE_FIRST, 0)
+    first = surges()
+    assert first == {(_hour(3), "#Bay"): (3, 1.0, 3.0), (_hour(3), "#Coast"): (2, 0.0, None)}
+
+    # Watermark 08:00 after the second: hours up to 07 are final; the 01:30 post is dropped.
+    _write_messages(spark, data_dir, "b", SURGE_SECOND, 100)
+    second = surges()
+    assert second.keys() == first.keys() | {(_hour(5), "#Bay")}
+    assert second[(_hour(5), "#Bay")][:2] == (4, 1.5)
+    assert second[(_hour(5), "#Bay")][2] == pytest.approx(4 / 1.5)
+    assert {k: v for k, v in second.items() if k in first} == first
+    # The hour counts without a watermark still take the late post.
+    counts = {(_utc(r.window_start), r.hashtag): r["count"] for r in SJ.stream_hashtag_hour_counts(spark, data_dir).collect()}
+    assert counts[(_hour(1), "#Bay")] == 2
+    # Nothing new: nothing changes.
+    assert surges() == second

@@ -112,3 +112,19 @@ def current_posts(state: DataFrame) -> DataFrame:
         F.col("post.received_at").alias("received_at"),
     )
 
+
+
+def final_hashtag_hour_counts(posts: DataFrame, stop: Iterable[str], lateness: str = "6 hours") -> DataFrame:
+    """Hashtag occurrences per UTC hour of posting, each hour emitted once, when it is final.
+
+    A watermark on posting time trails the latest posting instant seen by
+    ``lateness``; Spark applies the cheap "holds '#'" test before the
+    watermark, so only posts that may carry hashtags move it.  An hour is emitted (append mode) when the watermark passes
+    its end; a post arriving after that for an earlier hour is dropped here
+    (it still counts in :func:`hashtag_hour_counts`).  State holds only the
+    hours still open.  Columns: window_start, hashtag, count.
+    """
+    dated = posts.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    occ = TK.hashtag_rows(dated, stop, keep=["ts"])
+    counts = occ.groupBy(F.window("ts", "1 hour").alias("_hour"), "hashtag").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("_hour.start").alias("window_start"), "hashtag", "count")

@@ -23,6 +23,7 @@ from tidewatch.sources import stop_words
 from tidewatch.streaming import aggregates as SA
 from tidewatch.streaming import changelog
 from tidewatch.streaming import messages as M
+from tidewatch.streaming import surges
 
 # Part of every state folder name: bump it when a stateful plan changes shape,
 # so a new plan never resumes from an incompatible checkpoint.
@@ -116,3 +117,34 @@ def stream_post_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = SA.unique_posts(M.classify_messages(_table_stream(spark, data_dir)))
     volume = SA.post_volume_by_hour(posts)
     return run_aggregate(spark, "stream_post_volume_by_hour", data_dir, volume, ["window_start"])
+
+
+def stream_hashtag_surges(
+    spark: SparkSession,
+    data_dir: str,
+    lateness: str = "6 hours",
+    trailing_hours: int = 6,
+    factor: float = 3.0,
+    min_count: int = 10,
+) -> DataFrame:
+    """Hashtags whose count in a final hour exceeds ``factor`` times their trailing mean.
+
+    Hours become final when the watermark on posting time passes their end;
+    each is appended once to a Parquet table (the file sink's log keeps the
+    appends exactly once across restarts), and the surges are judged over
+    that table, so an alert, once raised, is never revised.
+    """
+    folder = _folder(spark, "stream_hashtag_surges", data_dir)
+    posts = SA.unique_posts(M.classify_messages(_table_stream(spark, data_dir)))
+    final = SA.final_hashtag_hour_counts(posts, _stop(spark, data_dir), lateness)
+    query = (
+        final.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{folder}/hours")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    hours = spark.read.schema(final.schema).parquet(f"{folder}/hours")
+    return surges.hashtag_surges(hours, trailing_hours, factor, min_count)
