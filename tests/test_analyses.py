@@ -333,3 +333,34 @@ def test_hashtag_hour_anomalies_match_brute_force(posts):
         kept.append(len(want))
     # both thresholds drop some hours of these posts, and keep others
     assert kept[0] > kept[1] > 0 and kept[0] > kept[2] > 0
+
+
+def test_word_substrings_match_python_slices(spark):
+    words = ["asimov", "ab", "", "a\U0001F600b", "aaaa"]
+    df = spark.createDataFrame([(w,) for w in words], "word string")
+    for lo, hi in ((1, 3), (2, 2), (3, 10)):
+        got = {r.word: sorted(r.subs) for r in df.select("word", keywords.word_substrings(F.col("word"), lo, hi).alias("subs")).collect()}
+        for w in words:
+            want = sorted({w[i:i + n] for i in range(len(w)) for n in range(lo, hi + 1) if i + n <= len(w)})
+            assert got[w] == want, (w, lo, hi)
+
+
+def test_watch_terms_joined_equals_literal_and_brute_force(spark, posts):
+    terms = ("asim", "bay", "co", "zz")
+    want = Counter()
+    for p, _ in _all_rows():
+        text = p["text"]
+        if text is None:
+            continue
+        country = (p["place"] or {}).get("country")
+        for w in _words(text):
+            for t in terms:
+                if t in w:
+                    want[(t, country)] += 1
+    literal = keywords.watch_terms_by_country(posts, STOP, terms).collect()
+    listed = spark.createDataFrame([(t,) for t in terms], "term string")
+    joined = keywords.watch_terms_by_country_joined(posts, STOP, listed).collect()
+    assert {(r.term, r.country): r["count"] for r in literal} == dict(want)
+    assert {(r.term, r.country): r["count"] for r in joined} == dict(want)
+    empty = spark.createDataFrame([], "term string")
+    assert keywords.watch_terms_by_country_joined(posts, STOP, empty).count() == 0

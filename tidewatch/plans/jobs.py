@@ -345,9 +345,21 @@ def keyword_hourly_profile(spark: SparkSession, data_dir: str, keyword: str = ke
     return keywords.keyword_hourly_profile(_posts(spark, data_dir), stop_set(spark, data_dir), keyword)
 
 
-def watch_terms_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = watch_terms.collect_keywords(watch_terms.watch_keywords(tables.read_watch_terms(spark, data_dir)))
-    return keywords.watch_terms_by_country(tables.read_posts(spark, data_dir), stop_set(spark, data_dir), terms)
+def watch_terms_by_country(
+    spark: SparkSession, data_dir: str, literal_limit: int = watch_terms.MAX_WATCH_KEYWORDS
+) -> DataFrame:
+    """Keyword matches per country for every watched keyword.
+
+    Lists of up to ``literal_limit`` keywords travel with the plan; longer
+    ones are matched by joining word substrings with the list.
+    """
+    watched = watch_terms.watch_keywords(tables.read_watch_terms(spark, data_dir))
+    posts, stop = tables.read_posts(spark, data_dir), stop_set(spark, data_dir)
+    try:
+        terms = watch_terms.collect_keywords(watched, literal_limit)
+    except ValueError:
+        return keywords.watch_terms_by_country_joined(posts, stop, watched)
+    return keywords.watch_terms_by_country(posts, stop, terms)
 
 
 def watch_hashtag_spans(spark: SparkSession, data_dir: str) -> DataFrame:

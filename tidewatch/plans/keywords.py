@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import temporal
@@ -68,9 +68,10 @@ def keyword_hourly_profile(posts: DataFrame, stop: Iterable[str], keyword: str =
 def watch_terms_by_country(posts: DataFrame, stop: Iterable[str], keywords: Sequence[str]) -> DataFrame:
     """keyword_by_country for every watched keyword in one pass: term, country, count.
 
-    The keywords travel with the plan as a literal array (see
-    :func:`tidewatch.sources.watch_terms.collect_keywords`, which bounds it);
-    substring matches cannot be expressed as an equi-join.
+    The keywords travel with the plan as a literal array, so a post is only
+    tokenised when its lowered text holds one of them.  For lists too long to
+    ship that way use :func:`watch_terms_by_country_joined`, which gives the
+    same rows.
     """
     stop = list(stop)
     terms = F.array(*[F.lower(F.lit(t)) for t in keywords]) if keywords else F.array().cast("array<string>")
@@ -92,3 +93,44 @@ def watch_terms_by_country(posts: DataFrame, stop: Iterable[str], keywords: Sequ
         F.col("m") > 0
     )
     return A.sum_by(hits, ["term", "country"], "m")
+
+
+def word_substrings(word: Column, shortest: int, longest: int) -> Column:
+    """The distinct substrings of ``word`` with ``shortest`` to ``longest`` characters."""
+    size = F.length(word)
+
+    def from_start(i):
+        room = size - i + F.lit(1)
+        lengths = F.sequence(F.lit(shortest), F.least(F.lit(longest), room))
+        return F.when(room >= F.lit(shortest), F.transform(lengths, lambda n: F.substring(word, i, n))).otherwise(
+            F.array().cast("array<string>")
+        )
+
+    starts = F.when(size >= F.lit(shortest), F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.flatten(F.transform(starts, from_start)))
+
+
+def watch_terms_by_country_joined(posts: DataFrame, stop: Iterable[str], keywords: DataFrame) -> DataFrame:
+    """watch_terms_by_country for a watch list of any size, held as a DataFrame of ``term``.
+
+    A term's count in a country is the sum, over that country's word
+    occurrences, of whether the word contains the term, so words are first
+    counted per (country, word) with map-side combining.  Each distinct word
+    is then cut into its substrings whose lengths lie between the shortest
+    and longest term (the work per word is bounded by its own length), and
+    the substrings are equi-joined with the terms; Spark picks that join from
+    the measured sizes.  Finally the (word, term) matches are joined back to
+    the per-country word counts and summed.
+    """
+    stop = list(stop)
+    terms = keywords.select(F.lower(F.col("term")).alias("term")).where(F.col("term") != F.lit("")).distinct()
+    bounds = terms.agg(F.min(F.length("term")).alias("lo"), F.max(F.length("term")).alias("hi")).first()
+    words = posts.select(F.col("place.country").alias("country"), F.explode(T.words("text", stop)).alias("word"))
+    per_word = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n"))
+    if bounds is None or bounds.lo is None:
+        return per_word.select(F.col("word").alias("term"), "country", F.col("n").alias("count")).limit(0)
+    subs = per_word.select("word").distinct().select(
+        "word", F.explode(word_substrings(F.col("word"), bounds.lo, bounds.hi)).alias("term")
+    )
+    matches = subs.join(terms, "term")
+    return A.sum_by(matches.join(per_word, "word"), ["term", "country"], "n")
\ No newline at end of file
