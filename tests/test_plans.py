@@ -88,3 +88,33 @@ def test_top_keys_are_broadcast_to_a_semi_join(spark):
     plan = _plan(jobs.restrict_to_top_keys(spark, data_dir("sf0.001")))
     assert "BroadcastExchange" in plan and "LeftSemi" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_long_watch_lists_read_posts_once(spark):
+    plan = _plan(jobs.watch_terms_by_country(spark, data_dir("sf0.001"), literal_limit=0))
+    scans = _posts_scans(plan)
+    assert len(scans) == 1, plan
+    assert "ReadSchema: struct<text:string,place:struct<country:string>>" in scans[0]
+    assert not re.search(r"EvalPython|ArrowEvalPython|PythonUDF|BatchEvalPython", plan)
+
+
+def test_user_top_hashtags_reads_narrow_columns_and_limits_per_user(spark):
+    plan = _plan(jobs.user_top_hashtags(spark, data_dir("sf0.001")))
+    schemas = sorted(re.search(r"ReadSchema: (.*)", b).group(1) for b in _posts_scans(plan))
+    # the post totals read only the user id
+    assert schemas == ["struct<text:string,user_id:bigint>", "struct<user_id:bigint>"]
+    assert len(re.findall(r"WindowGroupLimit \(\d+\)", plan.split("\n\n")[0])) == 2
+
+
+def test_sentiment_mix_scores_tagged_posts_in_the_jvm(spark):
+    plan = _plan(jobs.sentiment_by_hashtag(spark, data_dir("sf0.001")))
+    scans = _posts_scans(plan)
+    assert len(scans) == 1
+    assert "StringContains(text,#)" in scans[0]
+    assert not re.search(r"EvalPython|ArrowEvalPython|PythonUDF|BatchEvalPython", plan)
+
+
+def test_hour_anomalies_read_their_checkpointed_cells(spark):
+    plan = _plan(jobs.hashtag_hour_anomalies(spark, data_dir("sf0.001")))
+    assert _posts_scans(plan) == []
+    assert not re.search(r"EvalPython|ArrowEvalPython|PythonUDF|BatchEvalPython", plan)

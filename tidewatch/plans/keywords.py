@@ -115,12 +115,12 @@ def watch_terms_by_country_joined(posts: DataFrame, stop: Iterable[str], keyword
 
     A term's count in a country is the sum, over that country's word
     occurrences, of whether the word contains the term, so words are first
-    counted per (country, word) with map-side combining.  Each distinct word
-    is then cut into its substrings whose lengths lie between the shortest
-    and longest term (the work per word is bounded by its own length), and
-    the substrings are equi-joined with the terms; Spark picks that join from
-    the measured sizes.  Finally the (word, term) matches are joined back to
-    the per-country word counts and summed.
+    counted per (country, word) with map-side combining.  Each counted word
+    is then cut into its distinct substrings whose lengths lie between the
+    shortest and longest term (the work per row is bounded by the word's own
+    length), the substrings are equi-joined with the terms (Spark picks that
+    join from the measured sizes), and the word counts are summed per term
+    and country.  The posts are read once.
     """
     stop = list(stop)
     terms = keywords.select(F.lower(F.col("term")).alias("term")).where(F.col("term") != F.lit("")).distinct()
@@ -129,8 +129,5 @@ def watch_terms_by_country_joined(posts: DataFrame, stop: Iterable[str], keyword
     per_word = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n"))
     if bounds is None or bounds.lo is None:
         return per_word.select(F.col("word").alias("term"), "country", F.col("n").alias("count")).limit(0)
-    subs = per_word.select("word").distinct().select(
-        "word", F.explode(word_substrings(F.col("word"), bounds.lo, bounds.hi)).alias("term")
-    )
-    matches = subs.join(terms, "term")
-    return A.sum_by(matches.join(per_word, "word"), ["term", "country"], "n")
\ No newline at end of file
+    subs = per_word.select("country", "n", F.explode(word_substrings(F.col("word"), bounds.lo, bounds.hi)).alias("term"))
+    return A.sum_by(subs.join(terms, "term"), ["term", "country"], "n")
\ No newline at end of file
