@@ -128,6 +128,7 @@ def watch_terms_by_country_joined(posts: DataFrame, stop: Iterable[str], keyword
     words = posts.select(F.col("place.country").alias("country"), F.explode(T.words("text", stop)).alias("word"))
     per_word = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n"))
     if bounds is None or bounds.lo is None:
-        return per_word.select(F.col("word").alias("term"), "country", F.col("n").alias("count")).limit(0)
+        # An empty watch list matches nothing.
+        return per_word.select(F.col("word").alias("term"), "country", F.col("n").alias("count")).where(F.lit(False))
     subs = per_word.select("country", "n", F.explode(word_substrings(F.col("word"), bounds.lo, bounds.hi)).alias("term"))
     return A.sum_by(subs.join(terms, "term"), ["term", "country"], "n")
\ No newline at end of file

@@ -161,8 +161,8 @@ def top_words_if_hashtag(
     counts = rows.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.max("_tagged").alias("_tagged"))
     session.ensure_checkpoint_dir(posts.sparkSession)
     counts = counts.checkpoint(eager=True)
-    # At most one row, by construction, so broadcasting it is safe.
-    present = counts.where(F.col("_tagged")).select(F.lit(True).alias("_present")).limit(1)
+    # A global aggregate: exactly one row, so broadcasting it is safe.
+    present = counts.agg(F.max(F.col("_tagged")).alias("_present")).where(F.col("_present"))
     gated = counts.join(F.broadcast(present), how="left_semi")
     return R.top_k(gated, "word", k).select("word", "count")
 
