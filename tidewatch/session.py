@@ -37,3 +37,54 @@ def source_tag(data_dir: str) -> str:
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of one job over one input folder."""
     return f"{checkpoint_root(spark)}/tidewatch/{job}-{source_tag(data_dir)}"
+
+
+DEFAULT_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = DEFAULT_PARTITION_BYTES, minimum: int = 200) -> int:
+    """A starting shuffle partition count for an input of ``input_bytes``.
+
+    One partition per ``partition_bytes`` of input, so the widest shuffle
+    (before partial aggregation shrinks it) still fits each task in memory;
+    adaptive execution then merges the partitions that turn out small.
+    """
+    return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
+
+
+def cluster_conf(input_bytes: int | None = None, partition_bytes: int = DEFAULT_PARTITION_BYTES) -> dict[str, str]:
+    """Settings the jobs are designed for on a large cluster.
+
+    * Adaptive execution re-plans joins from measured sizes (the jobs give no
+      broadcast hint for tables that grow with the data), merges small
+      shuffle partitions, and splits skewed join partitions.
+    * Scan splits and the advisory shuffle partition size are both
+      ``partition_bytes``; with ``input_bytes`` the starting shuffle
+      partition count is sized by :func:`shuffle_partitions_for`.
+    * Streaming state (the exact de-duplication of post ids, hourly counts)
+      lives in RocksDB, so it can outgrow executor memory.
+
+    ``spark.checkpoint.dir`` is not set here: it must name a folder shared by
+    all executors, which only the deployment knows.
+    """
+    size = str(int(partition_bytes))
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+    if input_bytes is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes, partition_bytes))
+    return conf
+
+
+def configure(builder: SparkSession.Builder, input_bytes: int | None = None) -> SparkSession.Builder:
+    """Apply :func:`cluster_conf` to a session builder."""
+    for key, value in cluster_conf(input_bytes).items():
+        builder = builder.config(key, value)
+    return builder
