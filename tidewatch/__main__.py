@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/checkpoints \\
-        -m tidewatch top_words /data/posts --out /data/reports/top_words --param hours=[8,10]
+    spark-submit --py-files tidewatch.zip --conf spark.checkpoint.dir=hdfs:///shared/checkpoints \\
+        tidewatch/__main__.py top_words /data/posts --out /data/reports/top_words --param hours=[8,10]
 
 or ``python -m tidewatch ...`` with a local master.  ``--param name=value``
 passes a job parameter; the value is read as JSON when it parses (numbers,
