@@ -153,7 +153,7 @@ SURGE_SECOND = [
 ]
 
 
-def test_surges_judge_final_hours_once(spark, data_dir):
+def test_surges_assess_final_hours_once(spark, data_dir):
     def surges():
         rows = SJ.stream_hashtag_surges(
             spark, data_dir, lateness="1 hour", trailing_hours=2, factor=2.0, min_count=2

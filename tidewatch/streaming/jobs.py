@@ -131,7 +131,7 @@ def stream_hashtag_surges(
 
     Hours become final when the watermark on posting time passes their end;
     each is appended once to a Parquet table (the file sink's log keeps the
-    appends exactly once across restarts), and the surges are judged over
+    appends exactly once across restarts), and the surges are assessed over
     that table, so an alert, once raised, is never revised.
     """
     folder = _folder(spark, "stream_hashtag_surges", data_dir)

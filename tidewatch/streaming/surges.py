@@ -3,7 +3,7 @@
 A hashtag surges in an hour when its count there exceeds ``factor`` times
 its mean count over the ``trailing_hours`` hours before (hours without the
 hashtag count as zero) and reaches ``min_count``.  Only hours with a whole
-trailing span inside the counted data are judged, so the first hours of a
+trailing span inside the counted data are assessed, so the first hours of a
 stream do not all look like surges.
 """
 
@@ -31,11 +31,11 @@ def hashtag_surges(
     scored = hours.select("window_start", "hashtag", "count", mean.alias("trailing_mean"))
     first = hours.agg(F.min(at).alias("_first"))
     # One row, by construction, so broadcasting it is safe.
-    judged = scored.join(
+    eligible = scored.join(
         F.broadcast(first), F.unix_seconds(scored["window_start"]) >= first["_first"] + trailing_hours * SECONDS_PER_HOUR,
         "left_semi",
     )
-    surging = judged.where(
+    surging = eligible.where(
         (F.col("count") >= F.lit(min_count)) & (F.col("count") > F.lit(factor) * F.col("trailing_mean"))
     )
     ratio = F.when(F.col("trailing_mean") > 0, F.col("count") / F.col("trailing_mean"))
