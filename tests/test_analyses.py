@@ -364,3 +364,15 @@ def test_watch_terms_joined_equals_literal_and_brute_force(spark, posts):
     assert {(r.term, r.country): r["count"] for r in joined} == dict(want)
     empty = spark.createDataFrame([], "term string")
     assert keywords.watch_terms_by_country_joined(posts, STOP, empty).count() == 0
+
+
+def test_whole_day_range_keeps_exactly_the_parsed_times(posts):
+    from tidewatch.functions import temporal
+    from tidewatch.operators.filters import filter_hour_range
+
+    parsed = sum(1 for p, _ in _all_rows() if _local(p["created_at"]) is not None)
+    by_hour = posts.where(temporal.hour_in_range("local_ts", 0, 23))
+    for lo, hi in ((0, 23), (-1, 30)):
+        kept = filter_hour_range(posts, lo, hi)
+        assert kept.count() == parsed == by_hour.count()
+        assert sorted(r.tweet_id for r in kept.collect()) == sorted(r.tweet_id for r in by_hour.collect())
