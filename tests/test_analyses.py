@@ -345,7 +345,7 @@ def test_word_substrings_match_python_slices(spark):
             assert got[w] == want, (w, lo, hi)
 
 
-def test_watch_terms_joined_equals_literal_and_brute_force(spark, posts):
+def test_watch_terms_equal_brute_force(spark, posts):
     terms = ("asim", "bay", "co", "zz")
     want = Counter()
     for p, _ in _all_rows():
@@ -357,13 +357,11 @@ def test_watch_terms_joined_equals_literal_and_brute_force(spark, posts):
             for t in terms:
                 if t in w:
                     want[(t, country)] += 1
-    literal = keywords.watch_terms_by_country(posts, STOP, terms).collect()
     listed = spark.createDataFrame([(t,) for t in terms], "term string")
-    joined = keywords.watch_terms_by_country_joined(posts, STOP, listed).collect()
-    assert {(r.term, r.country): r["count"] for r in literal} == dict(want)
-    assert {(r.term, r.country): r["count"] for r in joined} == dict(want)
+    got = keywords.watch_terms_by_country(posts, STOP, listed).collect()
+    assert {(r.term, r.country): r["count"] for r in got} == dict(want)
     empty = spark.createDataFrame([], "term string")
-    assert keywords.watch_terms_by_country_joined(posts, STOP, empty).count() == 0
+    assert keywords.watch_terms_by_country(posts, STOP, empty).count() == 0
 
 
 def test_whole_day_range_keeps_exactly_the_parsed_times(posts):

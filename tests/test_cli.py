@@ -34,3 +34,17 @@ def test_runs_a_job_into_parquet(spark, scratch):
     got = [tuple(r) for r in spark.read.parquet(out).orderBy("count", ascending=False).collect()]
     want = [tuple(r) for r in jobs.top_words(spark, folder, hours=(8, 10), k=3).collect()]
     assert sorted(got) == sorted(want) and len(got) == 3
+
+
+def test_runs_on_dumps_with_a_stop_file(spark, scratch):
+    """Made-up posts of two days, and a stop list of one word."""
+    paths = [os.path.join(scratch, f"Twitter-Day{day}.json") for day in (1, 2)]
+    for path in paths:
+        with open(path, "w", encoding="utf-8") as dump:
+            dump.write('{"id": 1, "created_at": "Mon Feb 03 08:30:00 +0000 2020", "text": "le bay"}\n')
+    with open(os.path.join(scratch, "stop.txt"), "w", encoding="utf-8") as stop:
+        stop.write("LE\n")
+    out = os.path.join(scratch, "out")
+    given = ["--dump", paths[0], "--dump", paths[1], "--stop-file", os.path.join(scratch, "stop.txt")]
+    assert cli.main(["top_words", *given, "--out", out], spark=spark) == 0
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("bay", 2)]

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tidewatch.functions import temporal
 from tidewatch.functions import text as TX
 from tidewatch.operators import tokens as TK
+from tidewatch.plans import trends
 from tidewatch.sources import stop_words
 
 STOP = ("the", "a", "is", "")
@@ -89,11 +90,12 @@ def test_stop_list_lines_are_normalised(spark):
     }
 
 
-def test_stop_list_size_is_checked(spark):
-    words = spark.range(20).select(F.col("id").cast("string").alias("word"))
-    with pytest.raises(ValueError):
-        stop_words.collect_stop_set(words, max_words=10)
-    assert len(stop_words.collect_stop_set(words, max_words=20)) == 20
+def test_long_stop_lists_are_used_whole(spark):
+    words = spark.range(100_001).select(F.concat(F.lit("w"), "id").alias("word"))
+    stop = stop_words.collect_stop_set(words)
+    assert len(stop) == 100_001
+    posts = spark.createDataFrame([("w100000 kept W5",)], "text string")
+    assert [r.word for r in trends.word_counts(posts, stop).collect()] == ["kept"]
 
 
 def _parsed(spark, values):

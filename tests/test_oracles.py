@@ -41,11 +41,3 @@ def test_query_matches_oracle(spark, name, folder):
         assert got == want, multiset_diff(got, want)
     else:
         assert sorted(got, key=repr) == sorted(want, key=repr), multiset_diff(got, want)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_watch_terms_joined_path_matches_oracle(spark, folder):
-    directory = data_dir(folder)
-    got = spark_rows(jobs.watch_terms_by_country(spark, directory, literal_limit=0))
-    want = duckdb_rows(directory, ORACLE_SQL["watch_terms_by_country"])
-    assert sorted(got, key=repr) == sorted(want, key=repr), multiset_diff(got, want)

@@ -90,8 +90,8 @@ def test_top_keys_are_broadcast_to_a_semi_join(spark):
     assert "SortMergeJoin" not in plan
 
 
-def test_long_watch_lists_read_posts_once(spark):
-    plan = _plan(jobs.watch_terms_by_country(spark, data_dir("sf0.001"), literal_limit=0))
+def test_watch_lists_read_posts_once(spark):
+    plan = _plan(jobs.watch_terms_by_country(spark, data_dir("sf0.001")))
     scans = _posts_scans(plan)
     assert len(scans) == 1, plan
     assert "ReadSchema: struct<text:string,place:struct<country:string>>" in scans[0]

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidewatch import session
 from tidewatch.plans import ingest, jobs, sentiment
 from tidewatch.sinks import files
 from tidewatch.sources import schemas
@@ -44,8 +45,35 @@ def test_ingest_partitions_by_batch_and_quarantines(spark, tmp_path):
     assert table.count() == 5
     partitions = sorted(f for f in os.listdir(tmp_path / "posts") if f.startswith("batch="))
     assert partitions == ["batch=Day1", "batch=Day2", "batch=__HIVE_DEFAULT_PARTITION__"]
-    bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
-    assert sorted((r.tweet_id, r.reason) for r in bad) == [(2, "unparsed"), (3, "missing"), (3, "missing")]
+
+    def bad():
+        return sorted((r.tweet_id, r.reason) for r in ingest.read_quarantine(spark, str(tmp_path / "quarantine")).collect())
+
+    assert bad() == [(2, "unparsed"), (3, "missing"), (3, "missing")]
+    # One day again, with fewer rows and none of them bad: the other days stay.
+    again = raw.where("tweet_id = 1")
+    assert ingest.ingest_dumps(again, str(tmp_path / "posts"), str(tmp_path / "quarantine")).count() == 4
+    assert bad() == [(3, "missing"), (3, "missing")]
+
+
+def test_results_of_other_parameters_stay_readable(spark, tmp_path):
+    def post(i, text):
+        return (i, "Mon Feb 03 08:30:00 +0000 2020", text, None, 1, "u", None, None, None, "English/Twitter-Day1.json")
+
+    rows = [post(1, "one\nasim\\x bay"), post(2, "bay"), post(3, "#xHTTPS://y calm")]
+    spark.createDataFrame(rows, schemas.POST_SCHEMA).write.parquet(str(tmp_path / "tweets.parquet"))
+    spark.createDataFrame([(1, "english", "the")], schemas.STOP_LINES_SCHEMA).write.parquet(str(tmp_path / "stop_lines.parquet"))
+    folder = str(tmp_path)
+    first, second = jobs.keyword_posts(spark, folder, "asim"), jobs.keyword_posts(spark, folder, "bay")
+    assert (first.count(), second.count()) == (1, 2)
+    assert jobs.keyword_posts(spark, folder, "asim").count() == 1
+    # A word with a line end takes one line, from which it can be read back.
+    jobs.keyword_cooccurrence(spark, folder, "asim")
+    lines = spark.read.text(session.job_dir(spark, "keyword_cooccurrence", folder, "asim") + "/lines").collect()
+    assert sorted(r.value for r in lines) == ["bay, 1", "one\\nasim\\\\x, 1"]
+    # The hashtag is no word of its post, as it holds a link, but it occurs.
+    assert jobs.top_words_if_hashtag(spark, folder, "#xHTTPS://y").count() == 3
+    assert jobs.top_words_if_hashtag(spark, folder, "#nowhere").count() == 0
 
 
 def test_current_labels_take_the_latest_valid_one(spark):

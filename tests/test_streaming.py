@@ -18,6 +18,7 @@ import pytest
 
 from tidewatch.sources import schemas
 from tidewatch.streaming import jobs as SJ
+from tidewatch.streaming import messages as M
 
 RECEIVED = dt.datetime(2020, 2, 3, 12, 0, 0)
 
@@ -177,3 +178,38 @@ def test_surges_assess_final_hours_once(spark, data_dir):
     assert counts[(_hour(1), "#Bay")] == 2
     # Nothing new: nothing changes.
     assert surges() == second
+
+
+@pytest.mark.parametrize("keywords", [("asim", "calm"), ("calm", "asim")])
+def test_keywords_have_state_of_their_own(spark, data_dir, keywords):
+    _write_messages(spark, data_dir, "a", FIRST, 0)
+    got = {k: [r["count"] for r in SJ.stream_keyword_by_country(spark, data_dir, k).collect()] for k in keywords}
+    assert got == {"asim": [1], "calm": [1]}
+
+
+@pytest.mark.parametrize(
+    "payload, kind",
+    [
+        ('{"id": 1, "text": "x"}', "post"),
+        ('{"id": 1, "geo": "x"}', "post"),  # an optional member of another type
+        ('{"id": 1, "place": 5}', "post"),
+        ('  {"id": 1}  ', "post"),
+        ('{"id": 1} trailing', "invalid"),
+        ('{"id": 1}{"id": 2}', "invalid"),
+        ('{"id": 1}, {"id": 2}', "invalid"),
+        ('{"id": 1', "invalid"),
+        ("{'id': 1}", "invalid"),
+        ("[1]", "invalid"),
+        ("5", "invalid"),
+        ("null", "invalid"),
+        ('{"id": "one"}', "other"),
+        ('{"text": "x"}', "other"),
+        ("{}", "other"),
+        ("", "blank"),
+        (None, "blank"),
+    ],
+)
+def test_message_kinds(spark, payload, kind):
+    """Made-up payloads, valid and corrupted."""
+    row = spark.createDataFrame([(payload,)], "payload string")
+    assert M.classify_messages(row).first().kind == kind

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch import session
 from tidewatch.plans import jobs as batch_jobs
+from tidewatch.sources.tables import Inputs
 from tidewatch.streaming import jobs as stream_jobs
 
 
@@ -56,6 +57,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser = argparse.ArgumentParser(prog="tidewatch", description="Run one tidewatch job over a folder of tables.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--dump", action="append", default=[], help="JSON-lines dump to read instead of the posts table")
+    parser.add_argument("--stop-file", help="text file with one stop word on each line")
     parser.add_argument("--out", help="Parquet folder for the result (overwritten)")
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
@@ -64,15 +67,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.list:
         print("\n".join(sorted(found)))
         return 0
-    if not args.job or not args.data_dir or not args.out:
-        parser.error("job, data_dir and --out are required")
+    if not args.job or not (args.data_dir or args.dump) or not args.out:
+        parser.error("job, --out and data_dir or --dump are required")
     if args.job not in found:
         parser.error(f"unknown job {args.job!r}; --list shows the jobs")
     params = dict(parse_param(p) for p in args.param)
     if spark is None:
         spark = session.configure(SparkSession.builder.appName(f"tidewatch-{args.job}")).getOrCreate()
     session.ensure_checkpoint_dir(spark)
-    result = found[args.job](spark, args.data_dir, **params)
+    source = args.data_dir
+    if args.dump or args.stop_file:
+        source = Inputs(args.data_dir or "", tuple(args.dump), args.stop_file)
+    result = found[args.job](spark, source, **params)
     result.write.mode("overwrite").parquet(args.out)
     return 0
 

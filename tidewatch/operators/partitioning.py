@@ -1,22 +1,19 @@
-"""Input balancing for CPU-heavy text work.
+"""Spreading an input that has fewer splits than there are cores.
 
-Tokenising and parsing cost far more than reading, so an input that arrives
-in fewer splits than the cluster has cores (one large row group, a handful of
-unsplittable compressed dumps) leaves most cores idle.  :func:`spread_input`
-checks the scan's split count and only then adds a round-robin repartition.
-Catalyst still prunes columns and pushes filters below it, so only the
-needed columns are shuffled.  Inputs with enough splits, the normal case on
-a large cluster, are returned unchanged.
+Tokenising and parsing cost far more than reading, so on one machine a table
+kept in a single row group leaves most cores idle.  The setting
+``spark.tidewatch.inputPartitions`` asks for a round-robin repartition of the
+columns a job reads.  It is off unless set: on a cluster, where inputs have many
+splits, it would only add a shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+INPUT_PARTITIONS = "spark.tidewatch.inputPartitions"
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+
+def spread_input(df: DataFrame) -> DataFrame:
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -25,20 +25,6 @@ def _keep(keep: Sequence[str | Column]) -> list[str | Column]:
     return list(keep)
 
 
-def with_tokens(posts: DataFrame, text: str = "text", name: str = "tokens") -> DataFrame:
-    return posts.withColumn(name, T.split_tokens(text))
-
-
-def with_words(posts: DataFrame, stop: Iterable[str], text: str = "text", name: str = "words") -> DataFrame:
-    return posts.withColumn(name, T.words(text, stop))
-
-
-def with_hashtags(
-    posts: DataFrame, stop: Iterable[str], text: str = "text", name: str = "hashtags"
-) -> DataFrame:
-    return posts.withColumn(name, T.hashtags(text, stop))
-
-
 def token_rows(
     posts: DataFrame, keep: Sequence[str | Column] = DEFAULT_KEEP, text: str = "text"
 ) -> DataFrame:
@@ -66,11 +52,6 @@ def keep_mentions(tokens: DataFrame, token: str = "token") -> DataFrame:
     return tokens.where(T.is_mention(F.col(token)))
 
 
-def explode_column(df: DataFrame, column: str, name: str, keep: Sequence[str | Column]) -> DataFrame:
-    """One row per array element; a null or empty array gives no row."""
-    return df.select(*_keep(keep), F.explode(column).alias(name))
-
-
 def token_occurrences(
     posts: DataFrame, keep: Sequence[str | Column] = (), text: str = "text"
 ) -> DataFrame:

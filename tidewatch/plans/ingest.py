@@ -9,12 +9,12 @@ Nothing is de-duplicated: a post captured in two dumps stays twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch.sinks.files import write_partitioned_table
-from tidewatch.sources.dumps import POSTS_COLUMNS, prepare_posts
+from tidewatch.sources.dumps import POSTS_COLUMNS, batch_of, prepare_posts
 
 POSTS_TABLE_SCHEMA = T.StructType(
     [
@@ -33,9 +33,8 @@ POSTS_TABLE_SCHEMA = T.StructType(
 def ingest_dumps(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the posts table and its quarantine; returns the posts table as written.
 
-    The input is scanned once: the quarantine is selected from the written
-    table, where Parquet statistics let the scan skip row groups with no null
-    times, and is rewritten whole so it always matches the table.
+    Only the days in ``raw`` are read and replaced, in the table and in the
+    quarantine; read the latter with :func:`read_quarantine`.
     """
     posts = prepare_posts(raw).select(
         "tweet_id", "text", "ts", "local_ts", "country", "source_file", "created_at", "batch"
@@ -43,12 +42,21 @@ def ingest_dumps(raw: DataFrame, table_path: str, quarantine_path: str) -> DataF
     write_partitioned_table(posts, table_path, "batch")
     spark = raw.sparkSession
     table = spark.read.schema(POSTS_TABLE_SCHEMA).parquet(table_path)
-    quarantine = table.where(F.col("ts").isNull()).select(
+    loaded = raw.select(batch_of("source_file").alias("batch")).distinct()
+    days = [row.batch for row in loaded.collect()]  # one for each day loaded
+    in_days = F.col("batch").isin([d for d in days if d is not None]) | (F.col("batch").isNull() & F.lit(None in days))
+    bad = table.where(in_days & F.col("ts").isNull()).select(
         "tweet_id",
         "source_file",
-        "batch",
         "created_at",
         F.when(F.col("created_at").isNull(), F.lit("missing")).otherwise(F.lit("unparsed")).alias("reason"),
+        "batch",
     )
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    # A row without a reason stands for each day, so that a day that has no bad rows any more is replaced too.
+    write_partitioned_table(bad.unionByName(loaded, allowMissingColumns=True), quarantine_path, "batch")
     return table.select(*POSTS_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Posts whose written time is missing or doesn't parse."""
+    return spark.read.parquet(quarantine_path).where(F.col("reason").isNotNull())

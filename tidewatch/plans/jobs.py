@@ -240,7 +240,7 @@ def daily_hashtag_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> D
     The profiles are materialised once under the job folder; the reports and
     the returned rows are both read from there.
     """
-    out = session.job_dir(spark, "daily_hashtag_profiles", data_dir)
+    out = session.job_dir(spark, "daily_hashtag_profiles", data_dir, k)
     profiles = trends.daily_hashtag_profiles(_posts(spark, data_dir), stop_set(spark, data_dir), k)
     profiles.write.mode("overwrite").parquet(f"{out}/profiles")
     stored = spark.read.parquet(f"{out}/profiles")
@@ -252,7 +252,7 @@ def keyword_by_country(spark: SparkSession, data_dir: str, keyword: str = keywor
     """Keyword matches per country; writes 'country, count' lines in rank order."""
     raw = tables.read_posts(spark, data_dir)
     dumps.column_count(raw)
-    out = session.job_dir(spark, "keyword_by_country", data_dir)
+    out = session.job_dir(spark, "keyword_by_country", data_dir, keyword)
     counts = keywords.keyword_by_country(raw, stop_set(spark, data_dir), keyword)
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     stored = R.sort_by_count(spark.read.parquet(f"{out}/counts"), "country")
@@ -262,18 +262,18 @@ def keyword_by_country(spark: SparkSession, data_dir: str, keyword: str = keywor
 
 def keyword_posts(spark: SparkSession, data_dir: str, keyword: str = keywords.DEFAULT_KEYWORD) -> DataFrame:
     """Texts of matching posts, once per matching word; written as JSON lines and read back."""
-    out = session.job_dir(spark, "keyword_posts", data_dir)
+    out = session.job_dir(spark, "keyword_posts", data_dir, keyword)
     texts = keywords.keyword_posts(tables.read_posts(spark, data_dir), stop_set(spark, data_dir), keyword)
     return files.write_texts(texts, f"{out}/texts")
 
 
 def keyword_cooccurrence(spark: SparkSession, data_dir: str, keyword: str = keywords.DEFAULT_KEYWORD) -> DataFrame:
     """Words of matching posts weighted by their matches; writes 'word, count' lines."""
-    out = session.job_dir(spark, "keyword_cooccurrence", data_dir)
+    out = session.job_dir(spark, "keyword_cooccurrence", data_dir, keyword)
     counts = keywords.keyword_cooccurrence(tables.read_posts(spark, data_dir), stop_set(spark, data_dir), keyword)
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     stored = R.sort_by_count(spark.read.parquet(f"{out}/counts"), "word")
-    files.write_count_lines(stored, "word", f"{out}/lines")
+    files.write_count_lines(stored.withColumn("word", files.on_one_line("word")), "word", f"{out}/lines")
     return stored
 
 
@@ -345,21 +345,10 @@ def keyword_hourly_profile(spark: SparkSession, data_dir: str, keyword: str = ke
     return keywords.keyword_hourly_profile(_posts(spark, data_dir), stop_set(spark, data_dir), keyword)
 
 
-def watch_terms_by_country(
-    spark: SparkSession, data_dir: str, literal_limit: int = watch_terms.MAX_WATCH_KEYWORDS
-) -> DataFrame:
-    """Keyword matches per country for every watched keyword.
-
-    Lists of up to ``literal_limit`` keywords travel with the plan; longer
-    ones are matched by joining word substrings with the list.
-    """
+def watch_terms_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword matches per country for every watched keyword."""
     watched = watch_terms.watch_keywords(tables.read_watch_terms(spark, data_dir))
-    posts, stop = tables.read_posts(spark, data_dir), stop_set(spark, data_dir)
-    try:
-        terms = watch_terms.collect_keywords(watched, literal_limit)
-    except ValueError:
-        return keywords.watch_terms_by_country_joined(posts, stop, watched)
-    return keywords.watch_terms_by_country(posts, stop, terms)
+    return keywords.watch_terms_by_country(tables.read_posts(spark, data_dir), stop_set(spark, data_dir), watched)
 
 
 def watch_hashtag_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,19 +385,19 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def write_counts(spark: SparkSession, data_dir: str, keyword: str = keywords.DEFAULT_KEYWORD) -> DataFrame:
-    out = session.job_dir(spark, "write_counts", data_dir)
+    out = session.job_dir(spark, "write_counts", data_dir, keyword)
     counts = keywords.keyword_by_country(tables.read_posts(spark, data_dir), stop_set(spark, data_dir), keyword)
     return files.write_count_lines(counts, "country", f"{out}/lines")
 
 
 def write_histogram_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    out = session.job_dir(spark, "write_histogram_report", data_dir)
+    out = session.job_dir(spark, "write_histogram_report", data_dir, k)
     profiles = trends.daily_hashtag_profiles(_posts(spark, data_dir), stop_set(spark, data_dir), k)
     return files.write_histogram_reports(profiles, f"{out}/reports")
 
 
 def write_texts(spark: SparkSession, data_dir: str, keyword: str = keywords.DEFAULT_KEYWORD) -> DataFrame:
-    out = session.job_dir(spark, "write_texts", data_dir)
+    out = session.job_dir(spark, "write_texts", data_dir, keyword)
     texts = keywords.keyword_posts(tables.read_posts(spark, data_dir), stop_set(spark, data_dir), keyword)
     return files.write_texts(texts, f"{out}/texts")
 

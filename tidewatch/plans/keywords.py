@@ -9,7 +9,7 @@ which skips most rows before any array work.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,36 +65,6 @@ def keyword_hourly_profile(posts: DataFrame, stop: Iterable[str], keyword: str =
     return A.hourly_histogram(weighted, ["batch", "day_label"], weight="m")
 
 
-def watch_terms_by_country(posts: DataFrame, stop: Iterable[str], keywords: Sequence[str]) -> DataFrame:
-    """keyword_by_country for every watched keyword in one pass: term, country, count.
-
-    The keywords travel with the plan as a literal array, so a post is only
-    tokenised when its lowered text holds one of them.  For lists too long to
-    ship that way use :func:`watch_terms_by_country_joined`, which gives the
-    same rows.
-    """
-    stop = list(stop)
-    terms = F.array(*[F.lower(F.lit(t)) for t in keywords]) if keywords else F.array().cast("array<string>")
-    lowered = F.lower(F.col("text"))
-    candidates = posts.where(F.exists(terms, lambda t: lowered.contains(t)))
-    with_words = candidates.select(F.col("place.country").alias("country"), T.words("text", stop).alias("words"))
-    per_term = with_words.select(
-        "country",
-        F.explode(
-            F.transform(
-                terms,
-                lambda t: F.struct(
-                    t.alias("term"), F.size(F.filter(F.col("words"), lambda w: w.contains(t))).alias("m")
-                ),
-            )
-        ).alias("tm"),
-    )
-    hits = per_term.select(F.col("tm.term").alias("term"), "country", F.col("tm.m").alias("m")).where(
-        F.col("m") > 0
-    )
-    return A.sum_by(hits, ["term", "country"], "m")
-
-
 def word_substrings(word: Column, shortest: int, longest: int) -> Column:
     """The distinct substrings of ``word`` with ``shortest`` to ``longest`` characters."""
     size = F.length(word)
@@ -110,8 +80,8 @@ def word_substrings(word: Column, shortest: int, longest: int) -> Column:
     return F.array_distinct(F.flatten(F.transform(starts, from_start)))
 
 
-def watch_terms_by_country_joined(posts: DataFrame, stop: Iterable[str], keywords: DataFrame) -> DataFrame:
-    """watch_terms_by_country for a watch list of any size, held as a DataFrame of ``term``.
+def watch_terms_by_country(posts: DataFrame, stop: Iterable[str], keywords: DataFrame) -> DataFrame:
+    """keyword_by_country for every watched keyword at once: term, country, count.
 
     A term's count in a country is the sum, over that country's word
     occurrences, of whether the word contains the term, so words are first
@@ -131,4 +101,4 @@ def watch_terms_by_country_joined(posts: DataFrame, stop: Iterable[str], keyword
         # An empty watch list matches nothing.
         return per_word.select(F.col("word").alias("term"), "country", F.col("n").alias("count")).where(F.lit(False))
     subs = per_word.select("country", "n", F.explode(word_substrings(F.col("word"), bounds.lo, bounds.hi)).alias("term"))
-    return A.sum_by(subs.join(terms, "term"), ["term", "country"], "n")
\ No newline at end of file
+    return A.sum_by(subs.join(terms, "term"), ["term", "country"], "n")

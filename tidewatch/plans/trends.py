@@ -143,10 +143,8 @@ def top_words_if_hashtag(
     With ``scope='all'`` the words of the whole input are counted; with
     ``scope='tagged'`` only the words of posts that carry the hashtag.
 
-    For ``scope='all'`` the posts are read once: each word row carries whether
-    its post holds the hashtag, and the gate is taken from the same counts.
-    A post holding the hashtag always has that hashtag, lower-cased, among its
-    words, so its flag reaches the counts.  The counts (one row per distinct
+    For ``scope='all'`` the posts are read once: a post that holds the hashtag
+    adds one null word, which opens the gate and is not ranked.  The counts (one row per distinct
     word, far fewer than the posts) are checkpointed under
     ``spark.checkpoint.dir`` so the gate and the ranking both read them.
     """
@@ -157,13 +155,14 @@ def top_words_if_hashtag(
         return R.top_k(A.count_by(TK.word_rows(posts.where(tagged), stop), ["word"]), "word", k)
     if scope != "all":
         raise ValueError(f"unknown scope {scope!r}")
-    rows = TK.word_rows(posts.select("text", tagged.alias("_tagged")), stop, keep=["_tagged"])
-    counts = rows.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.max("_tagged").alias("_tagged"))
+    gate = F.when(tagged, F.array(F.lit(None).cast("string"))).otherwise(F.array().cast("array<string>"))
+    rows = posts.where(F.col("text").isNotNull()).select(F.explode(F.concat(T.words("text", stop), gate)).alias("word"))
+    counts = rows.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     session.ensure_checkpoint_dir(posts.sparkSession)
     counts = counts.checkpoint(eager=True)
     # A global aggregate: exactly one row, so broadcasting it is safe.
-    present = counts.agg(F.max(F.col("_tagged")).alias("_present")).where(F.col("_present"))
-    gated = counts.join(F.broadcast(present), how="left_semi")
+    present = counts.agg(F.max(F.col("word").isNull()).alias("_present")).where(F.col("_present"))
+    gated = counts.where(F.col("word").isNotNull()).join(F.broadcast(present), how="left_semi")
     return R.top_k(gated, "word", k).select("word", "count")
 
 

@@ -29,14 +29,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def source_tag(data_dir: str) -> str:
-    """A short stable tag for an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def source_tag(data_dir: object, *parameters: object) -> str:
+    """A short stable tag for an input and a job's parameters, so that their outputs never mix."""
+    source = data_dir.rstrip("/") if isinstance(data_dir, str) else repr(data_dir)
+    return hashlib.sha1(repr((source, *parameters)).encode("utf-8")).hexdigest()[:12]
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Output folder of one job over one input folder."""
-    return f"{checkpoint_root(spark)}/tidewatch/{job}-{source_tag(data_dir)}"
+def job_dir(spark: SparkSession, job: str, data_dir: object, *parameters: object) -> str:
+    """Output folder of one job over one input with these parameters; equal ones share it."""
+    return f"{checkpoint_root(spark)}/tidewatch/{job}-{source_tag(data_dir, *parameters)}"
 
 
 DEFAULT_PARTITION_BYTES = 128 * 1024 * 1024
@@ -74,6 +75,7 @@ def cluster_conf(input_bytes: int | None = None, partition_bytes: int = DEFAULT_
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": size,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

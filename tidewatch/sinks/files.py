@@ -7,7 +7,7 @@ whose lineage starts at the written files rather than at the whole job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,12 @@ def count_lines(counts: DataFrame, key: str, count: str = "count") -> DataFrame:
     )
 
 
+def on_one_line(text: str) -> Column:
+    """A text column with backslashes and line ends written as escapes."""
+    escaped = F.replace(F.col(text), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(escaped, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
 def write_count_lines(counts: DataFrame, key: str, path: str, count: str = "count") -> DataFrame:
     """Write UTF-8 'key, count' lines to ``path`` in the frame's order; returns the lines."""
     count_lines(counts, key, count).write.mode("overwrite").text(path)
@@ -64,8 +70,10 @@ def write_texts(texts: DataFrame, path: str, column: str = "text") -> DataFrame:
 
 def write_partitioned_table(df: DataFrame, path: str, partition: str) -> DataFrame:
     """Write Parquet partitioned by ``partition``, replacing only the partitions present in ``df``."""
+    # Each partition's rows meet in few tasks, and Spark splits the large ones.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)

@@ -6,9 +6,8 @@ carriage returns and tabs left over from other systems disappear; a blank
 line becomes the empty string, which is then a stop word too.
 
 The analyses test tokens against the set inside array expressions, where a
-join is not possible, so the set is collected once on the driver.  Stop lists
-are small by nature; the collection is guarded by a size check and refuses a
-list above ``max_words`` instead of silently truncating it.
+join is not possible, so the whole set is collected once on the driver.  Its
+size does not grow with the posts.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from tidewatch.functions.text import EDGE_CHARS
 
 DEFAULT_LIST = "english"
-MAX_STOP_WORDS = 100_000
 
 
 def stop_words_from_lines(lines: DataFrame, list_name: str | None = DEFAULT_LIST) -> DataFrame:
@@ -38,11 +36,6 @@ def stop_lines_from_text(spark: SparkSession, path: str, list_name: str = DEFAUL
     )
 
 
-def collect_stop_set(words: DataFrame, max_words: int = MAX_STOP_WORDS) -> tuple[str, ...]:
-    """The stop set as a sorted tuple, refusing lists larger than ``max_words``."""
-    rows = words.select("word").where(F.col("word").isNotNull()).limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(
-            f"stop list has more than {max_words} words; raise max_words if that is intended"
-        )
-    return tuple(sorted({r.word for r in rows}))
+def collect_stop_set(words: DataFrame) -> tuple[str, ...]:
+    """The whole stop set as a sorted tuple."""
+    return tuple(sorted({r.word for r in words.select("word").where(F.col("word").isNotNull()).collect()}))

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import EDGE_CHARS
 
-MAX_WATCH_KEYWORDS = 10_000
-
 
 def watch_keywords(terms: DataFrame) -> DataFrame:
     term = F.lower(F.btrim(F.col("term"), F.lit(EDGE_CHARS)))
@@ -34,15 +32,3 @@ def watch_hashtags(terms: DataFrame) -> DataFrame:
         .where(F.col("hashtag").isNotNull() & (F.col("hashtag") != F.lit("")))
         .distinct()
     )
-
-
-def collect_keywords(keywords: DataFrame, max_terms: int = MAX_WATCH_KEYWORDS) -> tuple[str, ...]:
-    """The keyword list as a sorted tuple, refusing lists above ``max_terms``.
-
-    Keywords match as substrings of words, which no equi-join can express, so
-    the list travels with the plan as a literal array.
-    """
-    rows = keywords.limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"watch list has more than {max_terms} keywords")
-    return tuple(sorted({r.term for r in rows}))

@@ -1,16 +1,9 @@
-"""Stateful results over the message stream.
-
-Each function maps classified messages (see
-:func:`tidewatch.streaming.messages.classify_messages`) to an aggregate and
-works on a streaming DataFrame or a batch one; the batch form gives the
-answer the stream must converge to.
-
-Delivery is at-least-once, so posts are first de-duplicated by id.  The
-de-duplication is exact: its state keeps every id seen (Spark's state store,
-checkpointed, RocksDB-backed when configured).  ``dedup_horizon`` bounds that
-state instead, for sources whose redeliveries are known to arrive within a
-given delay of the first copy.  Late posts, even days late, still count in
-their own hour: the aggregations carry no watermark, so no post is dropped.
+"""Results over the message stream.
+
+Delivery is at-least-once, so posts count once by id.  Totals by hour work on
+unique posts of one hour after another (see :mod:`tidewatch.streaming.hours`),
+and the table of current posts is read from a log of posts and deletions, so
+neither keeps streaming state.
 """
 
 from __future__ import annotations
@@ -32,49 +25,28 @@ def hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
-def unique_posts(classified: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Post messages with each post id once."""
-    posts = M.post_messages(classified)
-    if dedup_horizon is None:
-        return posts.dropDuplicates(["tweet_id"])
-    return posts.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["tweet_id"])
-
-
-def hashtag_hour_counts(posts: DataFrame, stop: Iterable[str]) -> DataFrame:
-    """Hashtag occurrences per UTC hour of posting: window_start, hashtag, count."""
-    occ = TK.hashtag_rows(
-        posts.where(F.col("ts").isNotNull()), stop, keep=[hour_start("ts").alias("window_start")]
-    )
-    return occ.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("count"))
-
-
-def trending_spans(posts: DataFrame, stop: Iterable[str]) -> DataFrame:
-    """Per hashtag: occurrences and first and last posting instants."""
-    occ = TK.hashtag_rows(posts.where(F.col("ts").isNotNull()), stop, keep=["ts"])
-    return occ.groupBy("hashtag").agg(
+def hashtag_hours(posts: DataFrame, stop: Iterable[str]) -> DataFrame:
+    """Per hour and hashtag: occurrences, and first and last posting instant."""
+    occ = TK.hashtag_rows(posts.where(F.col("ts").isNotNull()), stop, keep=["hour", "ts"])
+    return occ.groupBy("hour", "hashtag").agg(
         F.count(F.lit(1)).alias("count"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
     )
 
 
-def keyword_by_country(posts: DataFrame, stop: Iterable[str], keyword: str) -> DataFrame:
-    """Per country (null is a group), the sum of each post's matching words."""
-    weighted = TK.keyword_weighted_posts(posts, keyword, stop, keep=["country"])
-    return weighted.groupBy("country").agg(F.sum("m").cast("bigint").alias("count"))
+def keyword_hours(posts: DataFrame, stop: Iterable[str], keyword: str) -> DataFrame:
+    """Per hour and country (null is a group), the sum of each post's matching words."""
+    weighted = TK.keyword_weighted_posts(posts, keyword, stop, keep=["hour", "country"])
+    return weighted.groupBy("hour", "country").agg(F.sum("m").cast("bigint").alias("count"))
 
 
-def post_volume_by_hour(posts: DataFrame) -> DataFrame:
-    """Distinct posts per UTC hour of posting (posts are already unique by id)."""
-    dated = posts.where(F.col("ts").isNotNull()).select(hour_start("ts").alias("window_start"))
-    return dated.groupBy("window_start").agg(F.count(F.lit(1)).alias("posts"))
+def volume_hours(posts: DataFrame) -> DataFrame:
+    """Per hour: its start and its posts."""
+    dated = posts.where(F.col("ts").isNotNull()).select("hour", hour_start("ts").alias("window_start"))
+    return dated.groupBy("hour", "window_start").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def post_table_state(classified: DataFrame) -> DataFrame:
-    """Per post id: its earliest post message and whether any deletion names it.
-
-    Posts and deletion notices are read in one pass.  ``min`` over a struct
-    led by (received_at, msg_offset) keeps the first arrival; a deletion sets
-    ``deleted`` whether it came before or after the post.
-    """
+def post_events(classified: DataFrame) -> DataFrame:
+    """Post messages and deletion notices by post id."""
     m, kind = F.col("m"), F.col("kind")
     is_post = kind == F.lit(M.POST)
     post = F.struct(
@@ -87,7 +59,7 @@ def post_table_state(classified: DataFrame) -> DataFrame:
         m["user"]["screen_name"].alias("user_screen_name"),
         m["place"]["country"].alias("country"),
     )
-    events = classified.where(
+    return classified.where(
         (is_post & m["id"].isNotNull())
         | ((kind == F.lit(M.DELETE)) & m["delete"]["status"]["id"].isNotNull())
     ).select(
@@ -95,11 +67,15 @@ def post_table_state(classified: DataFrame) -> DataFrame:
         F.when(is_post, post).alias("post"),
         (kind == F.lit(M.DELETE)).alias("deleted"),
     )
-    return events.groupBy("tweet_id").agg(F.min("post").alias("post"), F.max("deleted").alias("deleted"))
 
 
-def current_posts(state: DataFrame) -> DataFrame:
-    """The posts table from the per-id state: posts seen and never deleted."""
+def current_posts(events: DataFrame) -> DataFrame:
+    """The posts seen and never deleted, each as it first arrived.
+
+    ``min`` over a struct led by (received_at, msg_offset) keeps the first
+    arrival; a deletion counts whether it came before or after the post.
+    """
+    state = events.groupBy("tweet_id").agg(F.min("post").alias("post"), F.max("deleted").alias("deleted"))
     live = state.where(F.col("post").isNotNull() & ~F.col("deleted"))
     return live.select(
         "tweet_id",
@@ -113,7 +89,6 @@ def current_posts(state: DataFrame) -> DataFrame:
     )
 
 
-
 def final_hashtag_hour_counts(posts: DataFrame, stop: Iterable[str], lateness: str = "6 hours") -> DataFrame:
     """Hashtag occurrences per UTC hour of posting, each hour emitted once, when it is final.
 
@@ -121,10 +96,11 @@ def final_hashtag_hour_counts(posts: DataFrame, stop: Iterable[str], lateness: s
     ``lateness``; Spark applies the cheap "holds '#'" test before the
     watermark, so only posts that may carry hashtags move it.  An hour is emitted (append mode) when the watermark passes
     its end; a post arriving after that for an earlier hour is dropped here
-    (it still counts in :func:`hashtag_hour_counts`).  State holds only the
+    (it still counts in the totals by hour).  State holds only the
     hours still open.  Columns: window_start, hashtag, count.
     """
-    dated = posts.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    # Copies of a post share its time, so the watermark bounds the ids kept to tell them apart as well.
+    dated = posts.where(F.col("ts").isNotNull()).withWatermark("ts", lateness).dropDuplicates(["tweet_id", "ts"])
     occ = TK.hashtag_rows(dated, stop, keep=["ts"])
     counts = occ.groupBy(F.window("ts", "1 hour").alias("_hour"), "hashtag").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("_hour.start").alias("window_start"), "hashtag", "count")

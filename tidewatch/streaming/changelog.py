@@ -1,29 +1,17 @@
-"""Exactly-once result tables for streaming aggregations.
+"""Exactly-once logs of what a stream delivers.
 
-An aggregation runs in update mode; each micro-batch's changed rows are
-written by ``foreachBatch`` to ``<changes>/batch_id=<n>/``, overwriting that
-folder, so a batch replayed after a failure writes the same files again and
-nothing is applied twice.  The checkpoint (offsets and aggregation state)
-makes a restarted query resume where it stopped.  The current table is the
-latest row of each key across batches (merge on read); :func:`compact`
-rewrites it into a snapshot when the change log grows long.
+Each micro-batch is written by ``foreachBatch`` to ``<changes>/batch_id=<n>/``,
+overwriting that folder, so a batch replayed after a failure writes the same
+files again and nothing is applied twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 BATCH_COLUMN = "batch_id"
 
 
-def _with_batch_column(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-
-
 def run_to_changelog(
     stream: DataFrame,
     changes_dir: str,
@@ -56,17 +44,3 @@ def run_to_changelog(
     if available_now:
         query.awaitTermination()
     return query
-
-
-def read_latest(spark: SparkSession, changes_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key over all batches of a change log."""
-    log = spark.read.schema(_with_batch_column(schema)).parquet(changes_dir)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_latest"))
-    return latest.select(*keys, *[F.col("_latest")[v].alias(v) for v in values])
-
-
-def compact(spark: SparkSession, changes_dir: str, schema: T.StructType, keys: Sequence[str], snapshot_dir: str) -> DataFrame:
-    """Write the current table to ``snapshot_dir`` and return it read back."""
-    read_latest(spark, changes_dir, schema, keys).write.mode("overwrite").parquet(snapshot_dir)
-    return spark.read.schema(schema).parquet(snapshot_dir)

@@ -6,7 +6,7 @@ State and change logs live under the job's folder in ``spark.checkpoint.dir``,
 so running a job again resumes from its checkpoint: messages already applied
 are not applied again, and new files in the stream folder are picked up.
 The same transformations run continuously when started with a processing-time
-trigger through :func:`tidewatch.streaming.changelog.run_to_changelog`.
+trigger.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from tidewatch.streaming import aggregates as SA
 from tidewatch.streaming import changelog
 from tidewatch.streaming import messages as M
 from tidewatch.streaming import surges
+from tidewatch.streaming.hours import run_by_hour
 
 # Part of every state folder name: bump it when a stateful plan changes shape,
 # so a new plan never resumes from an incompatible checkpoint.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,34 +42,26 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A glob lets the file source accept a table stored as one file or as a folder.
-    return message_stream(spark, f"{data_dir.rstrip('/')}/stream_messages.parquet*")
+def _table_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    # The file source takes a table stored as one file only by a glob; this one matches that name alone.
+    return message_stream(spark, f"{data_dir.rstrip('/')}/stream_messages.parque[t]", files_per_batch)
 
 
 def _stop(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
     return stop_words.collect_stop_set(stop_words.stop_words_from_lines(read_stop_lines(spark, data_dir)))
 
 
-def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    return f"{session.job_dir(spark, job, data_dir)}-{STATE_VERSION}"
+def _folder(spark: SparkSession, job: str, data_dir: str, *parameters: object) -> str:
+    """The job's folder; all that shapes its state takes part in the name."""
+    return f"{session.job_dir(spark, job, data_dir, *parameters)}-{STATE_VERSION}"
 
 
-def run_aggregate(
-    spark: SparkSession, job: str, data_dir: str, result: DataFrame, keys: list[str]
-) -> DataFrame:
-    """Run one streaming aggregate to completion and return its current table."""
-    folder = _folder(spark, job, data_dir)
-    changelog.run_to_changelog(result, f"{folder}/changes", f"{folder}/checkpoint", query_name=None)
-    return changelog.read_latest(spark, f"{folder}/changes", result.schema, keys)
-
-
-def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current posts: upserted by id, earliest arrival kept, deletions applied in either order."""
-    classified = M.classify_messages(_table_stream(spark, data_dir))
-    state = SA.post_table_state(classified)
-    latest = run_aggregate(spark, "stream_ingest_posts", data_dir, state, ["tweet_id"])
-    return SA.current_posts(latest)
+def stream_ingest_posts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Current posts: earliest arrival kept, deletions applied in either order."""
+    folder = _folder(spark, "stream_ingest_posts", data_dir)
+    events = SA.post_events(M.classify_messages(_table_stream(spark, data_dir, files_per_batch)))
+    changelog.run_to_changelog(events, f"{folder}/changes", f"{folder}/checkpoint")
+    return SA.current_posts(spark.read.schema(events.schema).parquet(f"{folder}/changes"))
 
 
 def stream_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +79,20 @@ def stream_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(bad.schema).parquet(f"{folder}/quarantine")
 
 
-def stream_hashtag_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = SA.unique_posts(M.classify_messages(_table_stream(spark, data_dir)))
-    counts = SA.hashtag_hour_counts(posts, _stop(spark, data_dir))
-    return run_aggregate(spark, "stream_hashtag_hour_counts", data_dir, counts, ["window_start", "hashtag"])
+def _hashtag_hours(spark: SparkSession, job: str, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    stop = _stop(spark, data_dir)
+    return run_by_hour(
+        _table_stream(spark, data_dir, files_per_batch),
+        _folder(spark, job, data_dir, stop),
+        lambda posts: SA.hashtag_hours(posts, stop),
+        "hashtag string, count bigint, first_seen timestamp, last_seen timestamp",
+    )
+
+
+def stream_hashtag_hour_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Hashtag occurrences per UTC hour of posting, late posts included."""
+    counts = _hashtag_hours(spark, "stream_hashtag_hour_counts", data_dir, files_per_batch)
+    return counts.select(SA.hour_start("first_seen").alias("window_start"), "hashtag", "count")
 
 
 def stream_top_hashtags_by_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -100,23 +103,32 @@ def stream_top_hashtags_by_hour(spark: SparkSession, data_dir: str, k: int = 10)
     )
 
 
-def stream_trending_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = SA.unique_posts(M.classify_messages(_table_stream(spark, data_dir)))
-    spans = SA.trending_spans(posts, _stop(spark, data_dir))
-    return run_aggregate(spark, "stream_trending_spans", data_dir, spans, ["hashtag"])
+def stream_trending_spans(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Per hashtag: occurrences and first and last posting instants."""
+    hours = _hashtag_hours(spark, "stream_trending_spans", data_dir, files_per_batch)
+    return hours.groupBy("hashtag").agg(
+        F.sum("count").alias("count"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
 
 
-def stream_keyword_by_country(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    posts = SA.unique_posts(M.classify_messages(_table_stream(spark, data_dir)))
-    counts = SA.keyword_by_country(posts, _stop(spark, data_dir), keyword)
-    latest = run_aggregate(spark, "stream_keyword_by_country", data_dir, counts, ["country"])
-    return latest.where(F.col("count") > 0)
+def stream_keyword_by_country(
+    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, files_per_batch: int | None = None
+) -> DataFrame:
+    stop = _stop(spark, data_dir)
+    hours = run_by_hour(
+        _table_stream(spark, data_dir, files_per_batch),
+        _folder(spark, "stream_keyword_by_country", data_dir, keyword, stop),
+        lambda posts: SA.keyword_hours(posts, stop, keyword),
+        "country string, count bigint",
+    )
+    return hours.groupBy("country").agg(F.sum("count").alias("count"))
 
 
-def stream_post_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = SA.unique_posts(M.classify_messages(_table_stream(spark, data_dir)))
-    volume = SA.post_volume_by_hour(posts)
-    return run_aggregate(spark, "stream_post_volume_by_hour", data_dir, volume, ["window_start"])
+def stream_post_volume_by_hour(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Distinct posts per UTC hour of posting."""
+    folder = _folder(spark, "stream_post_volume_by_hour", data_dir)
+    stream = _table_stream(spark, data_dir, files_per_batch)
+    return run_by_hour(stream, folder, SA.volume_hours, "window_start timestamp, posts bigint").select("window_start", "posts")
 
 
 def stream_hashtag_surges(
@@ -134,9 +146,10 @@ def stream_hashtag_surges(
     appends exactly once across restarts), and the surges are assessed over
     that table, so an alert, once raised, is never revised.
     """
-    folder = _folder(spark, "stream_hashtag_surges", data_dir)
-    posts = SA.unique_posts(M.classify_messages(_table_stream(spark, data_dir)))
-    final = SA.final_hashtag_hour_counts(posts, _stop(spark, data_dir), lateness)
+    stop = _stop(spark, data_dir)
+    folder = _folder(spark, "stream_hashtag_surges", data_dir, lateness, stop)
+    posts = M.post_messages(M.classify_messages(_table_stream(spark, data_dir)))
+    final = SA.final_hashtag_hour_counts(posts, stop, lateness)
     query = (
         final.writeStream.format("parquet")
         .outputMode("append")

@@ -23,6 +23,7 @@ DELETE = "delete"
 LIMIT = "limit"
 OTHER = "other"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BLANK_PAYLOAD = r"^\s*$"
 
 
@@ -42,9 +43,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         ),
     )
     payload, m = F.col("payload"), F.col("m")
+    # In a list with one more element, a payload that is one complete document gives two.  Any object reads as a map,
+    # whatever its members' types, so that a post with an odd optional member stays a post.
+    one_document = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
+    an_object = F.from_json(payload, "map<string,string>", _STRICT).isNotNull()
     kind = (
         F.when(payload.isNull() | payload.rlike(_BLANK_PAYLOAD), F.lit(BLANK))
-        .when(m.isNull() | m[CORRUPT_COLUMN].isNotNull(), F.lit(INVALID))
+        .when(~F.coalesce(one_document & an_object, F.lit(False)), F.lit(INVALID))
         .when(m["delete"].isNotNull(), F.lit(DELETE))
         .when(m["limit"].isNotNull(), F.lit(LIMIT))
         .when(m["id"].isNotNull(), F.lit(POST))
@@ -77,10 +82,3 @@ def post_messages(classified: DataFrame) -> DataFrame:
     )
     written = posts.withColumn("_written_at", temporal.normalized_created_at("created_at"))
     return written.withColumn("ts", temporal.instant_from_normalized("_written_at")).drop("_written_at")
-
-
-def deletion_notices(classified: DataFrame) -> DataFrame:
-    """Post ids named by deletion notices, with the notice's arrival time."""
-    return classified.where(
-        (F.col("kind") == F.lit(DELETE)) & F.col("m")["delete"]["status"]["id"].isNotNull()
-    ).select(F.col("m")["delete"]["status"]["id"].alias("tweet_id"), "received_at")
