@@ -113,6 +113,8 @@ def main_text(page: str | None) -> str:
         tag = markup[3].lower()
         if tag in BLOCK_TAGS:
             end_block(opened[-1])
+        elif tag == "br":
+            pieces.append(" ")
         if markup[2]:
             if counts[tag]:
                 leave({tag})

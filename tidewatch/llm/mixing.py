@@ -9,6 +9,7 @@ sum over all documents of a few numbers for each domain.
 Defined results: a null or empty text has no tokens and keeps its classifier's
 probabilities; repeated rows get equal rates; an empty table gives no rows.  A
 domain that no document belongs to can't reach its target, and the others still do.
+Without labelled rows there are no domains and every rate is one.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.common import Lookup, strings
 
-#: A word tells domains apart once it occurs in this many labelled documents; the most telling ones are kept.
+#: A word tells domains apart once it occurs in this many labelled documents; the most frequent ones are kept.
 LEAST_WORD_DOCS = 5
 WORDS_KEPT = 50_000
 STEPS = 50
@@ -69,6 +70,8 @@ class DomainModel:
         return len(parts), np.concatenate([style, evidence[-1], evidence.mean(axis=0)])
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
+        if not self.domains:
+            return np.zeros((len(features), 0))
         x = np.hstack([(features - self.centre) / self.scale, np.ones((len(features), 1))]) @ self.coefficients
         x = np.exp(x - x.max(axis=1, keepdims=True))
         return x / x.sum(axis=1, keepdims=True)
@@ -86,7 +89,7 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
     sizes = {r.domain: r["count"] for r in rows.filter(place < share).groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if not domains:
-        raise ValueError("no labelled rows to learn domains from")
+        return DomainModel([], {})
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,7 +98,7 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
 
     counts = for_words.mapInPandas(words, "word string, domain string").groupBy("word").pivot("domain", domains).count().fillna(0)
     every = sum((F.col(f"`{d}`") for d in domains), F.lit(0))
-    frequent = counts.filter(every >= LEAST_WORD_DOCS).orderBy(every, "word").limit(WORDS_KEPT).toPandas()
+    frequent = counts.filter(every >= LEAST_WORD_DOCS).orderBy(F.desc(every), "word").limit(WORDS_KEPT).toPandas()
     seen, total = frequent[domains].to_numpy(float), np.array([sizes[d] / 2 for d in domains])
     inside = (seen + 0.5) / (total + 1)
     outside = (seen.sum(axis=1, keepdims=True) - seen + 0.5) / (total.sum() - total + 1)
@@ -137,6 +140,8 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float])
     Least squares of the domains' token totals, weighted by the inverse of how domains overlap, which makes a step of
     length one right.  Starting from a rate of one changes the documents as little as the targets allow.
     """
+    if not domains:
+        return F.lit(1.0)
     k = range(len(domains))
     p = [F.col("p")[i] for i in k]
     overlap = members.agg(*(F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)).alias(f"s{i}_{j}") for i in k for j in k)).first()
