@@ -119,7 +119,12 @@ def test_personal_data_and_the_names_that_reveal_it(spark):
         (1, "x.y@a.example.org_z@b.example 10.0.0.256 10.0.0.25.7 +1 (555) 010-9999 é4111 1111-1111 1111"),
         (2, None),
         (3, "@@@ a@b +12 1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 8 9"),
-        *((10 + i, f"note {w} Quillhaven wrote {w} q@mail.example {w} again") for i, w in enumerate(("one", "two", "three", "four"))),
+        (10, "lunch with Quillhaven (q@mail.example) tomorrow"),
+        (11, "invoice from quillhaven, q@mail.example, unpaid"),
+        (12, "Quillhaven moved: write to q@mail.example instead"),
+        (13, "boats? q@mail.example, says Quillhaven, sells some"),
+        # Near copies of one passage reveal nothing.
+        *((14 + i, f"harbour master Tolvanen r@mail.example keeps gate {i}") for i in range(4)),
         (20, "Ask quillhaven about the plan"),
         *((30 + i, f"plain text number {i} wrote again") for i in range(400)),
     ]
@@ -135,7 +140,8 @@ def test_personal_data_and_the_names_that_reveal_it(spark):
     assert rows[1].clean == "[EMAIL][EMAIL] 10.0.0.256 [IP].7 [PHONE] é[CARD]"
     assert rows[2].spans == [] and rows[3].spans == [] and rows[30].clean == "plain text number 0 wrote again"
     assert rows[20].clean == "Ask [TERM] about the plan"
-    assert rows[10].clean == "note one [TERM] wrote one [EMAIL] one again"
+    assert rows[10].clean == "lunch with [TERM] ([EMAIL]) tomorrow"
+    assert rows[14].clean == "harbour master Tolvanen [EMAIL] keeps gate 0"
     assert privacy.find_personal_data(_docs(spark, [])).count() == 0
 
 

@@ -93,31 +93,40 @@ def base_spans(text: Column) -> Column:
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame, least_contexts: int = 3, least_share: float = 0.5, least_bits: float = 5.0) -> DataFrame | None:
-    """``(id, terms)``: the terms to remove from each document; None if no term comes near the thresholds.
+    """``(id, terms)``: the terms to remove from each document; None if there is no such term.
 
     ``docs`` has ``(id, text)``, ``spans`` has ``(id, span, near)`` for each
     value found, ``near`` being the terms around it.  A term reveals a value
     that it stands beside in ``least_contexts`` different contexts, that goes
     with at least ``least_share`` of the documents with the term, and that the
-    term makes likelier by ``least_bits`` bits.
+    term makes likelier by ``least_bits`` bits.  Contexts count as one if the
+    same of their other terms has the lowest hash, so that near copies of a
+    passage count about once.
     """
-    context = spans.select("id", F.lower("span.value").alias("value"), F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term"))
+    others = F.transform(F.array_except("near", F.array("term")), lambda word: F.xxhash64(word))
+    context = spans.select(F.lower("span.value").alias("value"), "near", F.explode(F.array_distinct("near")).alias("term")).select(
+        "value", "term", F.coalesce(F.array_min(others), F.lit(0)).alias("context")
+    )
     together = context.groupBy("term", "value").agg(F.count_distinct("context").alias("contexts"))
     candidates = saved(together.filter(F.col("contexts") >= least_contexts))
     if candidates.isEmpty():
         return None
     words = docs.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    holding = saved(words.join(candidates.select("term").distinct(), "term", "left_semi"))
+    counted = words.groupBy("term").agg(F.count("*").alias("with_term"))
     values = spans.select("id", F.lower("span.value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     everything = docs.agg(F.count("*").alias("docs"))
     share = F.col("contexts") / F.col("with_term")
-    flagged = (
-        candidates.join(holding.groupBy("term").agg(F.count("*").alias("with_term")), "term")
+    flagged = saved(
+        candidates.join(counted, "term")
         .join(values, "value")
         .crossJoin(F.broadcast(everything))  # one row
         .filter((share >= least_share) & (F.log2(share * F.col("docs") / F.col("with_value")) >= least_bits))
+        .select("term")
+        .distinct()
     )
-    return holding.join(flagged.select("term").distinct(), "term", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    if flagged.isEmpty():
+        return None
+    return words.join(flagged, "term", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
