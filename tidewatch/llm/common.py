@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 import pandas as pd
@@ -20,6 +21,13 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like :func:`saved`, as a Parquet table, whose size tells Spark whether a join can broadcast it."""
+    path = f"{ensure_checkpoint_dir(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def strings(values: Iterable[str]) -> pd.Series:
     """Plain Python strings; pandas' own string type may reach Spark in several chunks, which it refuses."""
     return pd.Series(list(values), dtype=object)

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import saved
+from tidewatch.llm.common import saved, stored
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string>>"
 #: Letters that make a term; shorter runs reveal nothing.
@@ -116,7 +116,7 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, least_contexts: int = 3,
     values = spans.select("id", F.lower("span.value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     everything = docs.agg(F.count("*").alias("docs"))
     share = F.col("contexts") / F.col("with_term")
-    flagged = saved(
+    flagged = stored(
         candidates.join(counted, "term")
         .join(values, "value")
         .crossJoin(F.broadcast(everything))  # one row
@@ -126,7 +126,7 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, least_contexts: int = 3,
     )
     if flagged.isEmpty():
         return None
-    return words.join(flagged, "term", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return stored(words.join(flagged, "term", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
