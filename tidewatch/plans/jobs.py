@@ -22,7 +22,7 @@ from tidewatch.operators import filters as FL
 from tidewatch.operators import ranking as R
 from tidewatch.operators import sketches as SK
 from tidewatch.operators import tokens as TK
-from tidewatch.plans import accounts, ingest, keywords, sentiment, trends
+from tidewatch.plans import accounts, ingest, keywords, origins, sentiment, trends
 from tidewatch.sinks import files
 from tidewatch.sources import dumps, stop_words, tables, watch_terms
 
@@ -381,6 +381,35 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return sentiment.sentiment_by_hashtag(dumps.prepare_posts(raw), stop_set(spark, data_dir), model, k)
 
 
+def keyword_sentiment_by_hour(spark: SparkSession, data_dir: str, keyword: str = keywords.DEFAULT_KEYWORD) -> DataFrame:
+    """The predicted sentiment of the posts that match a keyword, for each local hour; logs the held-out accuracy."""
+    raw = tables.read_posts(spark, data_dir)
+    labelled = sentiment.stored_labelled_texts(raw, tables.read_tweet_labels(spark, data_dir))
+    held_out = sentiment.held_out(F.col("tweet_id"))
+    model = sentiment.train(labelled.where(~held_out))
+    log.info("held-out accuracy %s", sentiment.accuracy(sentiment.predict(model, labelled.where(held_out))).first().accuracy)
+    return sentiment.keyword_sentiment_by_hour(dumps.prepare_posts(raw), stop_set(spark, data_dir), model, keyword)
+
+
+def hashtag_first_movers(spark: SparkSession, data_dir: str, k: int = 10, accounts: int = 10) -> DataFrame:
+    """The accounts that used each batch's top hashtags first."""
+    return origins.hashtag_first_movers(_posts(spark, data_dir), stop_set(spark, data_dir), k, accounts)
+
+
+def rising_words(
+    spark: SparkSession, data_dir: str, before=DEFAULT_DUMPS[:2], after=DEFAULT_DUMPS[2:], lists=("english", "twitter_extra"), k: int = 10
+) -> DataFrame:
+    """The words that gained most from one set of dumps to another, without the stop words of all ``lists``.
+
+    With dump files for input, ``before`` and ``after`` are their paths, and only those files are read.
+    """
+    stop = {word for name in lists for word in stop_set(spark, data_dir, name)}
+    if isinstance(data_dir, tables.Inputs) and data_dir.dumps:
+        return origins.rising_words(dumps.read_dumps(spark, before), dumps.read_dumps(spark, after), stop, k)
+    posts = tables.read_posts(spark, data_dir)
+    return origins.rising_words(dumps.select_dumps(posts, before), dumps.select_dumps(posts, after), stop, k)
+
+
 # Sinks and loading ------------------------------------------------------------------
 
 

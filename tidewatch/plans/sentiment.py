@@ -25,6 +25,7 @@ from tidewatch import session
 from tidewatch.functions.text import EDGE_CHARS
 from tidewatch.operators import ranking as R
 from tidewatch.operators import tokens as TK
+from tidewatch.operators.filters import with_parsed_time
 
 SENTIMENTS = ("positive", "negative", "neutral")
 HOLD_OUT_MODULUS = 5
@@ -126,6 +127,15 @@ def sentiment_by_hashtag(posts: DataFrame, stop: Iterable[str], model: PipelineM
     )
 
 
+def keyword_sentiment_by_hour(posts: DataFrame, stop: Iterable[str], model: PipelineModel, keyword: str) -> DataFrame:
+    """Posts with a word that contains the keyword, by local hour (its date kept) and predicted sentiment."""
+    hour = F.expr("local_ts - make_dt_interval(0, 0, minute(local_ts), second(local_ts))").alias("local_hour")
+    matching = TK.keyword_weighted_posts(with_parsed_time(posts), keyword, stop, keep=["text", hour]).select("text", "local_hour")
+    return predict(model, matching).groupBy("local_hour").agg(
+        F.count("*").alias("posts"), *[F.count_if(F.col("predicted") == s).alias(s) for s in SENTIMENTS]
+    )
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """Share of rows whose prediction equals the label (one row, column accuracy)."""
     return predictions.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"))
