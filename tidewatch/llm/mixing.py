@@ -15,6 +15,7 @@ Without labelled rows there are no domains and every rate is one.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,6 +29,10 @@ from tidewatch.llm.common import Lookup, strings
 #: A word tells domains apart once it occurs in this many labelled documents; the most frequent ones are kept.
 LEAST_WORD_DOCS = 5
 WORDS_KEPT = 50_000
+#: Characters whose shares make a text's style.
+CAPITALS = string.ascii_uppercase.encode()
+LETTERS = string.ascii_letters.encode()
+MARKS = b"!%$#*&|"
 STEPS = 50
 #: Share of the token total by which domains may miss their targets before the steps end.
 TOLERANCE = 1e-4
@@ -42,18 +47,18 @@ class DomainModel:
     """Softmax regression on a text's style and on the words that are typical of one domain."""
 
     domains: list[str]
-    evidence: dict[str, np.ndarray]
+    words: dict[str, int]  # each typical word's row of the evidence; row 0 is for all others
+    evidence: np.ndarray
     coefficients: np.ndarray | None = None
     centre: np.ndarray | None = None
     scale: np.ndarray | None = None
     rows: Lookup = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        nothing = np.zeros(len(self.domains), np.float32)
-        self.rows = Lookup(lambda part: self.evidence.get(word_form(part), nothing))
+        self.rows = Lookup(lambda part: self.words.get(word_form(part), 0))
 
     def __reduce__(self) -> tuple:
-        return DomainModel, (self.domains, self.evidence, self.coefficients, self.centre, self.scale)
+        return DomainModel, (self.domains, self.words, self.evidence, self.coefficients, self.centre, self.scale)
 
     def features(self, text: str | None) -> tuple[int, np.ndarray]:
         """A text's number of words, and its features."""
@@ -61,12 +66,12 @@ class DomainModel:
         parts = text.split()
         if not parts:
             return 0, np.zeros(4 + 2 * len(self.domains))
-        found = {p: self.rows[p] for p in set(parts)}
-        evidence = np.sort(np.stack(list(found.values())), axis=0)[-3:]
-        letters = sum(map(str.isalpha, text[:: max(1, len(text) // 2_000)])) + 1
-        capitals = sum(map(str.isupper, text[:: max(1, len(text) // 2_000)]))
-        marks = sum(map(text.count, "!%$#*&|"))
-        style = [math.log(len(parts)), len(found) / len(parts) ** 0.9, capitals / letters, math.log1p(100 * marks / len(text))]
+        different = set(parts)
+        evidence = self.evidence[np.fromiter(map(self.rows.__getitem__, different), np.int32, len(different))]
+        evidence = np.sort(evidence, axis=0)[-3:]
+        raw = text.encode()
+        capitals, letters, marks = (len(raw) - len(raw.translate(None, kind)) for kind in (CAPITALS, LETTERS, MARKS))
+        style = [math.log(len(parts)), len(different) / len(parts) ** 0.9, capitals / (letters + 1), math.log1p(100 * marks / len(text))]
         return len(parts), np.concatenate([style, evidence[-1], evidence.mean(axis=0)])
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -89,7 +94,7 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
     sizes = {r.domain: r["count"] for r in rows.filter(place < share).groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if not domains:
-        return DomainModel([], {})
+        return DomainModel([], {}, np.zeros((1, 0), np.float32))
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,7 +107,8 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
     seen, total = frequent[domains].to_numpy(float), np.array([sizes[d] / 2 for d in domains])
     inside = (seen + 0.5) / (total + 1)
     outside = (seen.sum(axis=1, keepdims=True) - seen + 0.5) / (total.sum() - total + 1)
-    model = DomainModel(domains, dict(zip(frequent.word, np.log(inside / outside).astype(np.float32), strict=True)))
+    evidence = np.vstack([np.zeros(len(domains)), np.log(inside / outside)]).astype(np.float32)
+    model = DomainModel(domains, {word: row for row, word in enumerate(frequent.word, 1)}, evidence)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
