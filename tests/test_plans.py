@@ -13,7 +13,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from tidewatch.plans import jobs
+from tidewatch.plans import jobs, trends
 
 ONE_SCAN = [
     "word_counts",
@@ -109,8 +109,9 @@ def test_user_top_hashtags_reads_narrow_columns_and_limits_per_user(spark):
 def test_sentiment_mix_scores_tagged_posts_in_the_jvm(spark):
     plan = _plan(jobs.sentiment_by_hashtag(spark, data_dir("sf0.001")))
     scans = _posts_scans(plan)
-    assert len(scans) == 1
-    assert "StringContains(text,#)" in scans[0]
+    # once to rank the hashtags, once to score the posts that carry a top one
+    assert len(scans) == 2
+    assert all("StringContains(text,#)" in scan for scan in scans)
     assert not re.search(r"EvalPython|ArrowEvalPython|PythonUDF|BatchEvalPython", plan)
 
 
@@ -118,3 +119,12 @@ def test_hour_anomalies_read_their_checkpointed_cells(spark):
     plan = _plan(jobs.hashtag_hour_anomalies(spark, data_dir("sf0.001")))
     assert _posts_scans(plan) == []
     assert not re.search(r"EvalPython|ArrowEvalPython|PythonUDF|BatchEvalPython", plan)
+
+
+def test_daily_profiles_build_histograms_after_ranking(spark):
+    posts = jobs._posts(spark, data_dir("sf0.001"))
+    plan = _plan(trends.daily_hashtag_profiles(posts, ["the"]))
+    tree = plan.split("\n\n")[0]
+    assert len(re.findall(r"WindowGroupLimit \(\d+\)", tree)) == 2
+    counted, *_ = [b for b in re.split(r"\n(?=\(\d+\) )", plan) if "HashAggregate" in b.split("\n")[0]]
+    assert "partial_count(1)" in counted and "CASE WHEN" not in counted.split("Functions")[-1]

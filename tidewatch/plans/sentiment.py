@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch import session
-from tidewatch.functions.text import EDGE_CHARS
+from tidewatch.functions.text import EDGE_CHARS, TOKEN_SEPARATOR
+from tidewatch.operators import aggregates as A
 from tidewatch.operators import ranking as R
 from tidewatch.operators import tokens as TK
 from tidewatch.operators.filters import with_parsed_time
@@ -111,13 +112,17 @@ def sentiment_by_hashtag(posts: DataFrame, stop: Iterable[str], model: PipelineM
 
     Columns: batch, rank, hashtag, count, positive, negative, neutral; count
     is the hashtag's occurrences in the batch and the last three split them
-    by the predicted sentiment of the post they occur in.  Only posts holding
-    '#' are scored; the three counts come from one aggregation with
-    map-side combining, and the ranking keeps k rows per batch in every task
-    before its shuffle.
+    by the predicted sentiment of the post they occur in.  The hashtags are
+    ranked first, so that only posts carrying one of them are scored, each
+    once; reading the posts a second time costs far less than scoring them all.
     """
     tagged = posts.where(F.col("batch").isNotNull() & F.col("text").contains("#")).select("batch", "text")
-    occ = TK.hashtag_rows(predict(model, tagged), stop, keep=["batch", "predicted"])
+    used = A.count_by(TK.hashtag_rows(tagged, stop, keep=["batch"]), ["batch", "hashtag"])
+    # One row of k hashtags for each collection day, so broadcasting it is safe.
+    top = R.top_k_per_group(used, ["batch"], "hashtag", k).groupBy("batch").agg(F.collect_list("hashtag").alias("_top"))
+    found = F.filter(F.split("text", TOKEN_SEPARATOR, -1), lambda token: F.array_contains("_top", token))
+    carrying = tagged.join(F.broadcast(top), "batch").select("batch", "text", found.alias("hashtags")).where(F.size("hashtags") > 0)
+    occ = predict(model, carrying).select("batch", "predicted", F.explode("hashtags").alias("hashtag"))
     counts = occ.groupBy("batch", "hashtag").agg(
         F.count(F.lit(1)).alias("count"),
         *[F.count_if(F.col("predicted") == F.lit(s)).alias(s) for s in SENTIMENTS],

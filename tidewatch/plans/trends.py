@@ -192,10 +192,10 @@ def top_k_per_batch(posts: DataFrame, stop: Iterable[str], k: int = 10) -> DataF
 def daily_hashtag_profiles(posts: DataFrame, stop: Iterable[str], k: int = 10) -> DataFrame:
     """For each batch, its top k hashtags with a 24-hour histogram per day label.
 
-    One aggregation builds a histogram per (batch, hashtag, day label); a
-    window sums a hashtag's labels into its batch total; a second window
-    ranks hashtags within the batch.  The rank filter lets Spark cut each
-    batch to its top rows in every task before the shuffle by batch.
+    Occurrences are counted by hour; a window sums a hashtag's hours into its
+    batch total; a second window ranks hashtags within the batch.  The rank
+    filter lets Spark cut each batch to its top rows in every task before the
+    shuffle by batch, and only those rows are laid out as histograms.
     """
     occ = TK.hashtag_rows(
         with_parsed_time(posts).where(F.col("batch").isNotNull()),
@@ -206,13 +206,11 @@ def daily_hashtag_profiles(posts: DataFrame, stop: Iterable[str], k: int = 10) -
             temporal.hour_of_day("local_ts").alias("hour"),
         ],
     )
-    cells = occ.groupBy("batch", "hashtag", "day_label").agg(
-        A.hour_slots(F.col("hour")).alias("hours"), F.count(F.lit(1)).alias("_n")
-    )
+    cells = A.count_by(occ, ["batch", "hashtag", "day_label", "hour"], "_n")
     totals = cells.withColumn("_total", F.sum("_n").over(Window.partitionBy("batch", "hashtag")))
     by_total = Window.partitionBy("batch").orderBy(F.col("_total").desc(), F.col("hashtag").asc())
     ranked = totals.withColumn("rank", F.dense_rank().over(by_total)).where(F.col("rank") <= k)
-    return ranked.select("batch", "rank", "hashtag", "day_label", "hours")
+    return A.hourly_histogram(ranked, ["batch", "rank", "hashtag", "day_label"], weight="_n")
 
 
 def top_words_per_hour(posts: DataFrame, stop: Iterable[str], k: int = 10) -> DataFrame:
