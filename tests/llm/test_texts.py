@@ -172,6 +172,16 @@ def test_rates_meet_the_targets(spark):
     assert members.select(mixing.fit_rates(members, empty.domains, {}).alias("r")).distinct().first().r == 1
 
 
+def test_labelled_texts_are_chosen_by_key(spark):
+    docs = _docs(spark, [(i, f"text {i}") for i in range(2_000)] + [(5_000, None)])
+    named = [(i, "calm") for i in range(1_000)] + [(3, "angry"), (4, None), (5_000, "calm"), (9_999, "calm"), (None, "calm")]
+    labels = spark.createDataFrame(named, "doc_id long, domain string")
+    rows = mixing.labelled_texts(docs, labels).collect()
+    assert len(rows) == 1_000 and [r.domain for r in rows if r.text == "text 3"] == ["angry"]
+    assert 100 < mixing.labelled_texts(docs, labels, sample_rows=200).count() < 300
+    assert mixing.labelled_texts(docs, labels.limit(0)).count() == 0
+
+
 def test_predictable_texts_score_higher(spark):
     phrase = "over the hills and far away we go".split()
     rng = random.Random(4)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import Lookup, strings
+from tidewatch.llm.common import Lookup, saved, strings
 
 #: A word tells domains apart once it occurs in this many labelled documents; the most frequent ones are kept.
 LEAST_WORD_DOCS = 5
@@ -82,6 +82,19 @@ class DomainModel:
         return x / x.sum(axis=1, keepdims=True)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``domain`` of about ``sample_rows`` of the documents that ``labels`` (``key``, ``domain``) name.
+
+    Keys are matched and chosen before any text is read, so that texts are never shuffled.  Of several domains for one
+    document the first by name counts.
+    """
+    named = labels.select(key, "domain").dropna().groupBy(key).agg(F.min("domain").alias("domain"))
+    present = saved(named.join(docs.filter("text is not null").select(key), key, "left_semi"))
+    share = min(1.0, sample_rows / max(1, present.count()))
+    chosen = present.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000 < share)
+    return saved(docs.select(key, "text").join(F.broadcast(chosen), key).select("text", "domain"))  # about sample_rows keys
+
+
 def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: str = "domain", sample_rows: int = 20_000) -> DomainModel:
     """Fits the classifier on about ``sample_rows`` of the labelled rows, chosen by a hash of their text.
 

@@ -91,8 +91,7 @@ DOMAIN_WEIGHTS = {"sound": 0.93, "poor": 0.05, "toxic": 0.02}
 def document_domains(docs: DataFrame, labels: DataFrame) -> mixing.DomainModel:
     """The classifier of sound, poor and toxic documents, fitted on those that people have labelled."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "sound")
-    named = labels.select(F.col("doc_id").alias("labelled_id"), domain.alias("domain"))
-    return mixing.fit_domains(docs.select("doc_id", "text").join(named, F.col("doc_id") == F.col("labelled_id")))
+    return mixing.fit_domains(mixing.labelled_texts(docs, labels.select("doc_id", domain.alias("domain"))))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
