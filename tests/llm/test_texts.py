@@ -157,6 +157,14 @@ def test_articles_without_what_surrounds_them():
     assert [articles.main_text(p) for p in (None, "", "<p", "<nav>x</nav>")][0::3] == ["", ""]
 
 
+def test_articles_that_only_tease_other_stories_are_left_out():
+    lines = [f"The harbour was quiet on day {i}, and the boats stayed in." for i in range(12)]
+    story = "<h1>Harbour</h1>" + "".join(f"<p>{line}</p>" for line in lines)
+    card = "<article><h3><a href=/x>Other story</a></h3><p>A short teaser, nothing more.</p></article>"
+    for page in (f"{card * 2}<div>{story}</div>{card * 4}", f"<main>{card * 3}<div>{story}</div></main>", f"<div>{card}</div><article>{story}</article>"):
+        assert articles.main_text(f"<body>{page}</body>") == "\n".join(["Harbour", *lines])
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(3)
     kinds = {"calm": "quiet lake evening light", "rude": "shout noise angry fight"}

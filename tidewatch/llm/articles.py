@@ -4,7 +4,9 @@ Every piece of text lies on a path of tags from the root to its leaf.  For each
 path of a page the text outside links and its punctuation are added up, and the
 ratio of both to the number of pieces is smoothed with the paths next to it.
 The ratios of all paths within one container are fused, and containers near the
-best one hold the content.  Menus, headers, footers, sidebars, notices,
+best one hold the content.  An article or main element makes its containers weigh
+up to twice as much, or less if it is small beside the page's other text, as the
+teaser of another story is.  Menus, headers, footers, sidebars, notices,
 adverts, forms and comments weigh nothing, by their tags or their class names.
 
 Defined results: a null or empty page, or one without content, gives an empty
@@ -55,10 +57,12 @@ PAGE_EDGES = frozenset({"header", "footer", "masthead"})
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Containers are content from this share of the best one's ratio on.
 LEAST_SHARE = 0.1
+#: Weight of the containers in the page's largest article or main element; those in none weigh one.
+ARTICLE_WEIGHT = 2.0
 
 
 class _Open:
-    """An open element."""
+    """An open element; ``article`` is the nearest article or main element, 0 if there is none."""
 
     __slots__ = ("tag", "path", "container", "other", "article", "link")
 
@@ -68,7 +72,7 @@ class _Open:
 
 def _enter(parent: _Open, tag: str, attributes: str, paths: dict, element: int) -> _Open:
     names = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", found.lower())} if "=" in attributes else set()
-    article = parent.article or (element if tag in ("article", "main") else 0)
+    article = element if tag in ("article", "main") else parent.article
     other = parent.other or tag in OTHER_TAGS or bool(names & OTHER_NAMES) or not article and (tag == "header" or bool(names & PAGE_EDGES))
     path = paths.setdefault((parent.path, tag), len(paths) + 1)
     return _Open(tag, path, element if tag in CONTAINERS else parent.container, other, article, parent.link or tag == "a")
@@ -84,6 +88,9 @@ def main_text(page: str | None) -> str:
     pieces: list[str] = []
     blocks: list[tuple[_Open, str]] = []
     ratios: dict[tuple[int, int], list[int]] = {}
+    articles: dict[int, int] = {}  # of each container
+    around: dict[int, int] = {}  # each article element's next one outwards
+    sizes: defaultdict[int, int] = defaultdict(int)  # text outside links by nearest article element
 
     def leave(tags: set[str] | frozenset[str]) -> None:
         while opened[-1].tag not in tags:
@@ -100,9 +107,12 @@ def main_text(page: str | None) -> str:
         if not here.other and raw:
             pieces.append(text := unescape(raw) if "&" in raw else raw)
             if not text.isspace():
-                ratio = ratios.setdefault((here.container, here.path), [0, 0, here.article])
+                ratio = ratios.setdefault((here.container, here.path), [0, 0])
                 ratio[0] += 1
-                ratio[1] += 0 if here.link else len(text) + 10 * len(PUNCTUATION.findall(text))
+                articles[here.container] = here.article
+                if not here.link:
+                    ratio[1] += len(text) + 10 * len(PUNCTUATION.findall(text))
+                    sizes[here.article] += len(text)
 
     at = 0
     for number, markup in enumerate(MARKUP.finditer(page), 1):
@@ -125,17 +135,24 @@ def main_text(page: str | None) -> str:
                 leave({opened[-1].tag})
             if tag not in VOID_TAGS:
                 opened.append(_enter(opened[-1], tag, markup[4], paths, number))
+                if opened[-1].article == number:
+                    around[number] = opened[-2].article
                 counts[tag] += 1
     add(page[at:])
     end_block(opened[-1])
 
-    if any(article for _, _, article in ratios.values()):  # it holds all of the content
-        return "\n".join(text for within, text in blocks if within.article)
-    keys, density = list(ratios), [size / pieces for pieces, size, _ in ratios.values()]
+    keys, density = list(ratios), [size / pieces for pieces, size in ratios.values()]
     fused: defaultdict[int, float] = defaultdict(float)
     for i, (container, _) in enumerate(keys):
         near = density[max(0, i - 1) : i + 2]
         fused[container] += (density[i] + sum(near) / len(near)) / 2
+    largest = max(sizes.values(), default=0) or 1
+    for article in reversed(around):  # inner ones first
+        if around[article]:
+            sizes[around[article]] += sizes[article]
+    for container, article in articles.items():
+        if article:
+            fused[container] *= ARTICLE_WEIGHT * min(1.0, sizes[article] / largest)
     least = LEAST_SHARE * max(fused.values(), default=0)
     return "\n".join(text for within, text in blocks if fused[within.container] >= least)
 
