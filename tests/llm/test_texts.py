@@ -165,6 +165,20 @@ def test_articles_that_only_tease_other_stories_are_left_out():
         assert articles.main_text(f"<body>{page}</body>") == "\n".join(["Harbour", *lines])
 
 
+def test_names_never_discard_what_holds_the_article():
+    lines = [f"The harbour was quiet on day {i}, and the boats stayed in." for i in range(12)]
+    story = "<h1>Harbour</h1>" + "".join(f"<p>{line}</p>" for line in lines)
+    aside = "<div class='sidebar'><p>Read this too, it is short.</p></div><p class=share>Share it, now.</p>"
+    for page in (
+        f"<body class='has-sidebar'>{aside}<div>{story}</div></body>",
+        f"<body><div id=content-with-sidebar>{aside}<div>{story}</div></div><footer>Imprint</footer></body>",
+        f"<body>{aside}<article class='share-enabled'>{story}{aside}</article></body>",
+        f"<body><div class='share-enabled'>{story}</div>{aside}</body>",
+        f"<body><div>{story}</div><div class=comments>{'<p>I was there too, and I saw no boat at all.</p>' * 30}</div></body>",
+    ):
+        assert articles.main_text(page) == "\n".join(["Harbour", *lines]), page[:60]
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(3)
     kinds = {"calm": "quiet lake evening light", "rude": "shout noise angry fight"}

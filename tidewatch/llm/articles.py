@@ -6,8 +6,9 @@ ratio of both to the number of pieces is smoothed with the paths next to it.
 The ratios of all paths within one container are fused, and containers near the
 best one hold the content.  An article or main element makes its containers weigh
 up to twice as much, or less if it is small beside the page's other text, as the
-teaser of another story is.  Menus, headers, footers, sidebars, notices,
-adverts, forms and comments weigh nothing, by their tags or their class names.
+teaser of another story is.  Menus, headers, footers and forms weigh nothing by
+their tags.  Elements named like a sidebar, notice, advert or comments weigh
+little, unless nearly all of the page's text is in them.
 
 Defined results: a null or empty page, or one without content, gives an empty
 text; repeated rows give equal texts; an empty table gives no rows.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from heapq import heapify, heappop, heappush
 from html import unescape
 
 import pandas as pd
@@ -45,7 +47,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 #: Tags that end when another of the same group begins beside them.
 ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("body div section td main article".split())
-#: Tags, and words in class, id or role, of what isn't the article.
+#: Tags of what isn't the article, and words in class, id or role that make it unlikely.
 OTHER_TAGS = frozenset("head title nav aside form button select textarea menu dialog footer".split())
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
@@ -55,6 +57,12 @@ OTHER_NAMES = frozenset(
 #: These belong to the article when they stand in it.
 PAGE_EDGES = frozenset({"header", "footer", "masthead"})
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Tags of the page and its content, whatever their names say.
+CONTENT_TAGS = frozenset("html body main article".split())
+#: What a name of the kinds above leaves of a ratio.
+NAMED_WEIGHT = 0.02
+#: A name doesn't count if the text outside named elements is less than this share of the text in the element.
+LEAST_OUTSIDE = 0.2
 #: Containers are content from this share of the best one's ratio on.
 LEAST_SHARE = 0.1
 #: Weight of the containers in the page's largest article or main element; those in none weigh one.
@@ -62,20 +70,39 @@ ARTICLE_WEIGHT = 2.0
 
 
 class _Open:
-    """An open element; ``article`` is the nearest article or main element, 0 if there is none."""
+    """An open element; ``article`` is the nearest article or main element, ``named`` the nearest unlikely one, 0 if there is none."""
 
-    __slots__ = ("tag", "path", "container", "other", "article", "link")
+    __slots__ = ("tag", "path", "container", "other", "article", "named", "link")
 
-    def __init__(self, tag, path, container, other, article, link):
-        self.tag, self.path, self.container, self.other, self.article, self.link = tag, path, container, other, article, link
+    def __init__(self, tag, path, container, other, article, named, link):
+        self.tag, self.path, self.container, self.other, self.article, self.named, self.link = tag, path, container, other, article, named, link
 
 
 def _enter(parent: _Open, tag: str, attributes: str, paths: dict, element: int) -> _Open:
     names = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", found.lower())} if "=" in attributes else set()
     article = element if tag in ("article", "main") else parent.article
-    other = parent.other or tag in OTHER_TAGS or bool(names & OTHER_NAMES) or not article and (tag == "header" or bool(names & PAGE_EDGES))
+    other = parent.other or tag in OTHER_TAGS or not article and tag == "header"
+    unlikely = tag not in CONTENT_TAGS and bool(names & OTHER_NAMES or not article and names & PAGE_EDGES)
     path = paths.setdefault((parent.path, tag), len(paths) + 1)
-    return _Open(tag, path, element if tag in CONTAINERS else parent.container, other, article, parent.link or tag == "a")
+    container = element if unlikely or tag in CONTAINERS else parent.container
+    return _Open(tag, path, container, other, article, element if unlikely else parent.named, parent.link or tag == "a")
+
+
+def _unlikely(sizes: dict[int, int], around: dict[int, int]) -> set[int]:
+    """The named elements whose names count.  ``sizes`` has the text by nearest named element, ``around`` the next one outwards."""
+    whole, inside = defaultdict(int, sizes), defaultdict(list)
+    for element in reversed(around):  # inner ones first
+        whole[around[element]] += whole[element]
+        inside[around[element]].append(element)
+    outside, left, reached = sizes.get(0, 0), set(around), [(-whole[e], e) for e in inside[0]]
+    heapify(reached)
+    while reached and outside < LEAST_OUTSIDE * -reached[0][0]:
+        element = heappop(reached)[1]
+        left.remove(element)
+        outside += sizes.get(element, 0)
+        for inner in inside[element]:
+            heappush(reached, (-whole[inner], inner))
+    return left
 
 
 def main_text(page: str | None) -> str:
@@ -83,36 +110,38 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     paths: dict = {}
-    opened = [_Open("", 0, 0, False, 0, False)]
+    opened = [_Open("", 0, 0, False, 0, 0, False)]
     counts: defaultdict[str, int] = defaultdict(int)
-    pieces: list[str] = []
-    blocks: list[tuple[_Open, str]] = []
+    pieces: list[tuple[int, str]] = []  # each with its container
+    blocks: list[list[tuple[int, str]]] = []
     ratios: dict[tuple[int, int], list[int]] = {}
-    articles: dict[int, int] = {}  # of each container
-    around: dict[int, int] = {}  # each article element's next one outwards
-    sizes: defaultdict[int, int] = defaultdict(int)  # text outside links by nearest article element
+    # The article element and the named one of each container, the next one outwards of each, and the text outside links by nearest one.
+    articles, around, sizes = {}, {}, defaultdict(int)
+    named, named_around, named_sizes = {}, {}, defaultdict(int)
 
     def leave(tags: set[str] | frozenset[str]) -> None:
         while opened[-1].tag not in tags:
             counts[opened.pop().tag] -= 1
         counts[opened.pop().tag] -= 1
 
-    def end_block(within: _Open) -> None:
-        if text := " ".join("".join(pieces).split()):
-            blocks.append((within, text))
-        pieces.clear()
+    def end_block() -> None:
+        if pieces:
+            blocks.append(pieces.copy())
+            pieces.clear()
 
     def add(raw: str) -> None:
         here = opened[-1]
         if not here.other and raw:
-            pieces.append(text := unescape(raw) if "&" in raw else raw)
+            text = unescape(raw) if "&" in raw else raw
+            pieces.append((here.container, text))
             if not text.isspace():
                 ratio = ratios.setdefault((here.container, here.path), [0, 0])
                 ratio[0] += 1
-                articles[here.container] = here.article
+                articles[here.container], named[here.container] = here.article, here.named
                 if not here.link:
                     ratio[1] += len(text) + 10 * len(PUNCTUATION.findall(text))
                     sizes[here.article] += len(text)
+                    named_sizes[here.named] += len(text)
 
     at = 0
     for number, markup in enumerate(MARKUP.finditer(page), 1):
@@ -122,9 +151,9 @@ def main_text(page: str | None) -> str:
             continue
         tag = markup[3].lower()
         if tag in BLOCK_TAGS:
-            end_block(opened[-1])
+            end_block()
         elif tag == "br":
-            pieces.append(" ")
+            pieces.append((opened[-1].container, " "))
         if markup[2]:
             if counts[tag]:
                 leave({tag})
@@ -137,15 +166,26 @@ def main_text(page: str | None) -> str:
                 opened.append(_enter(opened[-1], tag, markup[4], paths, number))
                 if opened[-1].article == number:
                     around[number] = opened[-2].article
+                if opened[-1].named == number:
+                    named_around[number] = opened[-2].named
                 counts[tag] += 1
     add(page[at:])
-    end_block(opened[-1])
+    end_block()
 
-    keys, density = list(ratios), [size / pieces for pieces, size in ratios.values()]
+    unlikely = _unlikely(named_sizes, named_around)
+    for element, outer in named_around.items():  # outer ones first
+        if outer in unlikely:
+            unlikely.add(element)
     fused: defaultdict[int, float] = defaultdict(float)
-    for i, (container, _) in enumerate(keys):
-        near = density[max(0, i - 1) : i + 2]
-        fused[container] += (density[i] + sum(near) / len(near)) / 2
+    likely: list[tuple[int, float]] = []
+    for (container, _), (count, size) in ratios.items():
+        if named[container] in unlikely:
+            fused[container] += NAMED_WEIGHT * size / count
+        else:
+            likely.append((container, size / count))
+    for i, (container, density) in enumerate(likely):
+        near = [d for _, d in likely[max(0, i - 1) : i + 2]]
+        fused[container] += (density + sum(near) / len(near)) / 2
     largest = max(sizes.values(), default=0) or 1
     for article in reversed(around):  # inner ones first
         if around[article]:
@@ -154,7 +194,8 @@ def main_text(page: str | None) -> str:
         if article:
             fused[container] *= ARTICLE_WEIGHT * min(1.0, sizes[article] / largest)
     least = LEAST_SHARE * max(fused.values(), default=0)
-    return "\n".join(text for within, text in blocks if fused[within.container] >= least)
+    lines = (" ".join("".join(text for container, text in block if fused[container] >= least).split()) for block in blocks)
+    return "\n".join(filter(None, lines))
 
 
 def article_text(page: Column) -> Column:
