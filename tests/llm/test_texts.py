@@ -213,3 +213,20 @@ def test_predictable_texts_score_higher(spark):
     assert rows[1_000].log_likelihood > rows[1_001].log_likelihood
     assert (rows[1_002].n_words, rows[1_002].log_likelihood, rows[1_003].per_word) == (0, 0.0, None)
     assert pseudo_likelihood.score(_docs(spark, [])).count() == 0
+
+
+def test_rare_words_score_higher_than_gibberish(spark, monkeypatch):
+    """Made-up words: 1,600 frequent ones, rare ones that 8 texts share, and gibberish that occurs once."""
+    rng = random.Random(5)
+    frequent = [f"f{i}" for i in range(1_600)] * 20
+    rng.shuffle(frequent)
+    texts = [(i, " ".join(frequent[i * 40 : i * 40 + 40])) for i in range(800)]
+    texts += [(1_000 + i, " ".join(rng.sample([f"rare{j}" for j in range(40)], 40))) for i in range(8)]
+    texts += [(2_000 + i, " ".join(f"junk{i}x{j}" for j in range(40))) for i in range(8)]
+    scores = []
+    for common in (pseudo_likelihood.COMMON, 1_610):  # counts that every task gets, and counts joined by word
+        monkeypatch.setattr(pseudo_likelihood, "COMMON", common)
+        rows = {r.doc_id: r.per_word for r in pseudo_likelihood.score(_docs(spark, texts)).collect()}
+        assert min(rows[1_000 + i] for i in range(8)) > max(rows[2_000 + i] for i in range(8)) + 1
+        scores.append([rows[i] for i, _ in texts])
+    assert scores[0] == pytest.approx(scores[1], abs=0.05)

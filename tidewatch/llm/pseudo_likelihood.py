@@ -4,8 +4,10 @@ A small network reads two words before and two after a masked word and gives
 the masked word's probability, first of its class and then within the class.
 Its vocabulary comes from the word counts of all documents, and every document
 takes part in training: tasks train on masked words of their own documents and
-the weights are averaged after each round.  A document's score is the sum of
-the conditional log-probabilities of all its words.
+the weights are averaged after each round.  The most frequent words have ids of
+their own in it; all others share ids, and the number of times that each of them
+occurs in all documents gives its probability among the words of its id.  A
+document's score is the sum of the conditional log-probabilities of all its words.
 
 Defined results: a null or empty text has no words and a score of 0; repeated
 rows score alike; an empty table gives no rows.
@@ -13,13 +15,15 @@ rows score alike; an empty table gives no rows.
 
 from __future__ import annotations
 
-import zlib
+import hashlib
+import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.common import Lookup, saved, strings
@@ -28,6 +32,8 @@ CLASSES, CLASS_WORDS = 32, 64
 VOCABULARY = CLASSES * CLASS_WORDS
 #: Ids of the most frequent words; other words share the rest by a hash.
 FREQUENT = 1_536
+#: Most frequent words whose counts every task gets; those of all others are joined by word.
+COMMON = 100_000
 AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 8, 16
 #: Positions computed together.
@@ -62,6 +68,12 @@ class WindowNetwork:
             at += int(np.prod(shape))
         return views
 
+    def start_from(self, counts: np.ndarray) -> None:
+        """Lets each id be as likely as its count says, whatever its neighbours are, until training tells more."""
+        by_class = counts.reshape(CLASSES, CLASS_WORDS)
+        self.weights["words_bias"][:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        self.weights["classes_bias"][:] = np.log(by_class.sum(axis=1) / by_class.sum())
+
     def _forward(self, ids: np.ndarray, positions: np.ndarray, gradients: dict[str, np.ndarray] | None = None) -> np.ndarray:
         """Log-probability of the word at each position; adds to ``gradients`` if given."""
         w = self.weights
@@ -126,8 +138,8 @@ def _joined(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.flatnonzero(ids != VOCABULARY), np.array([len(x) for x in each], np.int64)
 
 
-def frequent_words(docs: DataFrame, text_column: str = "text") -> list[str]:
-    """The most frequent words of all texts, lower-cased, in order."""
+def common_words(docs: DataFrame, text_column: str = "text") -> dict[str, int]:
+    """The most frequent words of all texts, lower-cased, in order, and how often they occur."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
@@ -140,7 +152,11 @@ def frequent_words(docs: DataFrame, text_column: str = "text") -> list[str]:
         yield pd.DataFrame({"word": strings(seen), "n": list(seen.values())})
 
     counts = docs.select(F.col(text_column).alias("text")).mapInPandas(count, "word string, n long")
-    return [row.word for row in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    return {row.word: row.n for row in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON).collect()}
+
+
+def _hash(word: str) -> int:
+    return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2, masked_every: int = 8) -> DataFrame:
@@ -148,16 +164,39 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     A training round masks one word in ``masked_every`` of every document, others in each round.
     """
-    known = {word: i for i, word in enumerate(frequent_words(docs, text_column))}
-
-    @F.pandas_udf("binary")
-    def word_ids(texts: pd.Series) -> pd.Series:
-        of = Lookup(lambda w: known[w] if w in known else FREQUENT + zlib.crc32(w.encode()) % (VOCABULARY - FREQUENT))
-        return pd.Series([np.fromiter(map(of.__getitem__, (t or "").lower().split()), "<u2").tobytes() for t in texts])
-
-    encoded = saved(docs.select(F.col(id_column), word_ids(F.col(text_column)).alias("ids")))
     context = docs.sparkSession.sparkContext
-    weights = context.broadcast(WindowNetwork().flat)
+    common = context.broadcast(common_words(docs, text_column))  # bounded by COMMON
+
+    @F.pandas_udf("ids binary, logs double, others array<long>")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        first = {word: i for i, word in enumerate(islice(common.value, FREQUENT))}
+
+        def entry(word: str) -> tuple[int, float, int | None]:
+            if word in first:
+                return first[word], 0.0, None
+            hashed = _hash(word)
+            shared = FREQUENT + hashed % (VOCABULARY - FREQUENT)
+            return (shared, math.log(common.value[word]), None) if word in common.value else (shared, 0.0, hashed)
+
+        of, rows = Lookup(entry), []
+        for text in texts:
+            ids, logs, others = zip(*map(of.__getitem__, text.lower().split()), strict=True) if text and not text.isspace() else ((), (), ())
+            rows.append((np.array(ids, "<u2").tobytes(), math.fsum(logs), [h for h in others if h is not None]))
+        return pd.DataFrame(rows, columns=["ids", "logs", "others"])
+
+    encoded = saved(docs.select(F.col(id_column), F.monotonically_increasing_id().alias("row"), encode(F.col(text_column)).alias("e")).select(id_column, "row", "e.*"))
+
+    def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = sum((np.bincount(np.frombuffer(b"".join(batch.ids), "<u2"), minlength=VOCABULARY) for batch in batches), np.zeros(VOCABULARY, np.int64))
+        yield pd.DataFrame({"id": np.arange(VOCABULARY), "n": n})
+
+    totals = np.ones(VOCABULARY)
+    for found in encoded.select("ids").mapInPandas(count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        totals[found.id] = max(found.n, 1)
+    sharing = np.where(np.arange(VOCABULARY) < FREQUENT, 0.0, np.log(totals))
+    network = WindowNetwork()
+    network.start_from(totals)
+    weights = context.broadcast(network.flat)
     for number in range(rounds):
 
         def train(batches: Iterator[pd.DataFrame], start=weights, first=number * masked_every // rounds) -> Iterator[pd.DataFrame]:
@@ -179,10 +218,13 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     @F.pandas_udf("n_words long, log_likelihood double")
     def evaluate(texts: pd.Series) -> pd.DataFrame:
         ids, positions, lengths = _joined(texts)
-        sums = np.concatenate([[0.0], np.cumsum(WindowNetwork(weights.value).log_probabilities(ids, positions), dtype=float)])
+        sums = np.concatenate([[0.0], np.cumsum(WindowNetwork(weights.value).log_probabilities(ids, positions) - sharing[ids[positions]], dtype=float)])
         ends = np.cumsum(lengths)
         return pd.DataFrame({"n_words": lengths, "log_likelihood": sums[ends] - sums[ends - lengths]})
 
-    return encoded.select(id_column, evaluate("ids").alias("score")).select(
-        id_column, "score.*", F.expr("try_divide(score.log_likelihood, score.n_words)").alias("per_word")
-    )
+    others = encoded.select("row", F.explode("others").alias("word"))
+    counted = others.select("row", F.log(F.count("*").over(Window.partitionBy("word"))).alias("log"))
+    by_row = counted.groupBy("row").agg(F.sum("log").alias("other_logs"))
+    likelihood = F.col("score.log_likelihood") + F.col("logs") + F.coalesce("other_logs", F.lit(0.0))
+    scored = encoded.select(id_column, "row", "logs", evaluate("ids").alias("score")).join(by_row, "row", "left")
+    return scored.select(id_column, "score.n_words", likelihood.alias("log_likelihood")).withColumn("per_word", F.expr("try_divide(log_likelihood, n_words)"))
