@@ -230,3 +230,9 @@ def test_rare_words_score_higher_than_gibberish(spark, monkeypatch):
         assert min(rows[1_000 + i] for i in range(8)) > max(rows[2_000 + i] for i in range(8)) + 1
         scores.append([rows[i] for i, _ in texts])
     assert scores[0] == pytest.approx(scores[1], abs=0.05)
+
+
+@pytest.mark.parametrize(("rounds", "masked_every"), [(2, 8), (3, 8), (8, 8), (1, 4)])
+def test_every_word_is_masked_once(rounds, masked_every):
+    firsts = [first for number in range(rounds) for first in pseudo_likelihood.masked_steps(number, rounds, masked_every)]
+    assert sorted(firsts) == list(range(masked_every))

@@ -159,10 +159,15 @@ def _hash(word: str) -> int:
     return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def masked_steps(number: int, rounds: int, masked_every: int) -> range:
+    """The first words that a round masks; all rounds together begin at each of ``masked_every`` words."""
+    return range(number % masked_every, masked_every, rounds)
+
+
 def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2, masked_every: int = 8) -> DataFrame:
     """Each row's id, ``n_words``, ``log_likelihood`` (the sum over its words) and ``per_word`` (null without words).
 
-    A training round masks one word in ``masked_every`` of every document, others in each round.
+    Training masks one word in ``masked_every`` at a time; the rounds share these steps, so that every word is masked once.
     """
     context = docs.sparkSession.sparkContext
     common = context.broadcast(common_words(docs, text_column))  # bounded by COMMON
@@ -199,13 +204,14 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     weights = context.broadcast(network.flat)
     for number in range(rounds):
 
-        def train(batches: Iterator[pd.DataFrame], start=weights, first=number * masked_every // rounds) -> Iterator[pd.DataFrame]:
+        def train(batches: Iterator[pd.DataFrame], start=weights, steps=masked_steps(number, rounds, masked_every)) -> Iterator[pd.DataFrame]:
             network, trained = WindowNetwork(start.value), 0
             for batch in batches:
                 ids, positions, _ = _joined(batch.ids)
-                masked = np.random.default_rng(first).permutation(positions[first::masked_every])
-                network.train(ids, masked)
-                trained += len(masked)
+                for first in steps:
+                    masked = np.random.default_rng(first).permutation(positions[first::masked_every])
+                    network.train(ids, masked)
+                    trained += len(masked)
             yield pd.DataFrame({"weights": [(network.flat * np.float32(trained)).tobytes()], "trained": [trained]})
 
         parts = encoded.select("ids").mapInPandas(train, "weights binary, trained long").rdd
