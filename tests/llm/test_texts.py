@@ -145,6 +145,23 @@ def test_personal_data_and_the_names_that_reveal_it(spark):
     assert privacy.find_personal_data(_docs(spark, [])).count() == 0
 
 
+def test_names_in_templates_copies_and_many_documents_are_revealing(spark):
+    """Made-up people and addresses."""
+    rng = random.Random(6)
+    plain = [f"w{a}{b}{c}" for a in "abcdefgh" for b in "aeiou" for c in "klmnprst"]
+
+    def words(n):
+        return " ".join(rng.choices(plain, [1 / (i + 1) for i in range(len(plain))], k=n))
+
+    texts = [f"{words(20)}. Yours, Quillhaven q@mail.example, {words(5)}" for _ in range(4)]  # a fixed template
+    texts += [f"{words(9)} Marrowby m@mail.example {words(9)}" for _ in range(3)] * 5  # copies
+    texts += [f"{words(9)} Osterlund o@mail.example {words(9)}" for _ in range(300)]  # a frequent name
+    texts += [f"harbour master Tolvanen r@mail.example keeps gate {i}" for i in range(9)]  # one passage
+    texts += [words(20) for _ in range(12_000)] + ["Ask Quillhaven, Marrowby, Osterlund and Tolvanen"]
+    found = privacy.find_personal_data(_docs(spark, enumerate(texts))).filter(F.col("doc_id") == len(texts) - 1).first()
+    assert [s.value for s in found.spans] == ["Quillhaven", "Marrowby", "Osterlund"]
+
+
 def test_articles_without_what_surrounds_them():
     page = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body><header><h2>Site</h2></header>
     <nav><a href=/>Home</a></nav><script>var a="</p>";</script><div class="cookie-notice">We use cookies.</div>

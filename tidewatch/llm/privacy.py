@@ -95,27 +95,25 @@ def base_spans(text: Column) -> Column:
 def revealing_terms(docs: DataFrame, spans: DataFrame, least_contexts: int = 3, least_share: float = 0.5, least_bits: float = 5.0) -> DataFrame | None:
     """``(id, terms)``: the terms to remove from each document; None if there is no such term.
 
-    ``docs`` has ``(id, text)``, ``spans`` has ``(id, span, near)`` for each
-    value found, ``near`` being the terms around it.  A term reveals a value
-    that it stands beside in ``least_contexts`` different contexts, that goes
-    with at least ``least_share`` of the documents with the term, and that the
-    term makes likelier by ``least_bits`` bits.  Contexts count as one if the
-    same of their other terms has the lowest hash, so that near copies of a
-    passage count about once.
+    ``docs`` has ``(id, text)``, ``spans`` has ``(row, letters, span, near)`` for
+    each value found: ``row`` tells rows of documents apart, ``letters`` is a hash
+    of all letters of the text, ``near`` are the terms around the value.  A term
+    reveals a value that it stands beside in ``least_contexts`` documents whose
+    letters differ, that it stands beside in at least ``least_share`` of the
+    documents with the term, and that the term makes likelier by ``least_bits``
+    bits.  Copies count in each of these numbers of documents, but are no further
+    evidence, nor are those that differ in numbers alone.
     """
-    others = F.transform(F.array_except("near", F.array("term")), lambda word: F.xxhash64(word))
-    context = spans.select(F.lower("span.value").alias("value"), "near", F.explode(F.array_distinct("near")).alias("term")).select(
-        "value", "term", F.coalesce(F.array_min(others), F.lit(0)).alias("context")
-    )
-    together = context.groupBy("term", "value").agg(F.count_distinct("context").alias("contexts"))
+    beside = spans.select("row", "letters", F.lower("span.value").alias("value"), F.explode(F.array_distinct("near")).alias("term")).distinct()
+    together = beside.groupBy("term", "value").agg(F.count_distinct("letters").alias("contexts"), F.count("*").alias("together"))
     candidates = saved(together.filter(F.col("contexts") >= least_contexts))
     if candidates.isEmpty():
         return None
     words = docs.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     counted = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    values = spans.select("id", F.lower("span.value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+    values = spans.select("row", F.lower("span.value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     everything = docs.agg(F.count("*").alias("docs"))
-    share = F.col("contexts") / F.col("with_term")
+    share = F.col("together") / F.col("with_term")
     flagged = stored(
         candidates.join(counted, "term")
         .join(values, "value")
@@ -139,11 +137,13 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         return F.regexp_extract_all(F.lower(part), F.lit(TERM), F.lit(0))
 
     span = F.col("span")
-    found = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.explode(base_spans(text)).alias("span"))
+    letters = F.xxhash64(F.regexp_replace(F.lower(text), r"\P{L}++", ""))
+    each = docs.select(F.monotonically_increasing_id().alias("row"), letters.alias("letters"), text.alias("text"), base_spans(text).alias("found"))
+    found = each.select("row", "letters", "text", F.explode("found").alias("span"))
     first = F.greatest(span["start"] - NEAR_CHARACTERS, F.lit(0))
     before = F.reverse(F.slice(F.reverse(words(F.col("text").substr(first + 1, span["start"] - first))), 1, NEAR_TERMS))
     after = F.slice(words(F.col("text").substr(span["end"] + 1, F.lit(NEAR_CHARACTERS))), 1, NEAR_TERMS)
-    near = saved(found.select("id", "span", F.concat(before, after).alias("near")))
+    near = saved(found.select("row", "letters", "span", F.concat(before, after).alias("near")))
     terms = revealing_terms(docs.select(F.col(id_column).alias("id"), text.alias("text")), near)
     if terms is None:
         return based
