@@ -40,11 +40,11 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each domain gets its share of the tokens.
 
-    Sound documents have a rate of one or more, so each of them stays.
+    Documents that are most likely sound have a rate of one or more, so each of them stays.
     """
     model = document_domains(docs, read_table(spark, data_dir, "labels"))
     members = mixing.memberships(F.col("text"), model, docs).alias("m")
-    rate = mixing.fit_rates(saved(docs.select(members).select("m.*")), model.domains, DOMAIN_WEIGHTS)
+    rate = mixing.fit_rates(saved(docs.select(members).select("m.*")), model.domains, DOMAIN_WEIGHTS, kept="sound")
     # Judging each text once more costs less than shuffling all texts to join them with their rates.
     times = F.array_repeat(F.lit(0), mixing.repeats(rate, F.col("doc_id")))
     return docs.select("*", members).select("*", "m.*").select(*docs.columns, F.explode(times).alias("time")).drop("time")

@@ -26,3 +26,12 @@ def test_stages_take_effect(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "none" / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_mixing_keeps_every_sound_document(spark, tmp_path):
+    """Made-up texts, 99 in 100 of them sound."""
+    kinds = ["quiet lake evening light hill".split(), "shout noise angry fight mud".split()]
+    rows = [(i, " ".join(random.Random(i).choices(kinds[i % 100 == 0], k=40)), "en", "s", 0) for i in range(3_000)]
+    spark.createDataFrame([(r[0], int(r[0] % 100 != 0), 0) for r in rows], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path)).select("doc_id").collect()}
+    assert kept >= {r[0] for r in rows if r[0] % 100}

@@ -153,9 +153,12 @@ def memberships(text: Column, model: DomainModel, docs: DataFrame) -> Column:
     return of(text)
 
 
-def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float]) -> Column:
+def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float], kept: str | None = None) -> Column:
     """The rate of a row of ``members`` (``tokens``, ``p``) as an expression; the token total stays what it is.
 
+    Rows that most likely belong to the domain ``kept`` have a rate of one at least; the token total grows if these rows
+    hold more than the domain's share of it.
+
     Least squares of the domains' token totals, weighted by the inverse of how domains overlap, which makes a step of
     length one right.  Starting from a rate of one changes the documents as little as the targets allow.
     """
@@ -166,14 +169,22 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float])
     overlap = members.agg(*(F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)).alias(f"s{i}_{j}") for i in k for j in k)).first()
     inverse = np.linalg.pinv(np.array(overlap, float).reshape(len(domains), -1))
     total = members.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    target = total * np.array([weights.get(d, 0.0) for d in domains]) / (sum(weights.get(d, 0.0) for d in domains) or 1)
+    shares = np.array([weights.get(d, 0.0) for d in domains]) / (sum(weights.get(d, 0.0) for d in domains) or 1)
+    least = F.lit(0.0)
+    if kept in domains:
+        at = domains.index(kept)
+        stays = p[at] >= F.array_max("p")
+        least = F.when(stays, 1.0).otherwise(0.0)
+        staying = members.filter(stays).agg(F.coalesce(F.sum(F.col("tokens") * p[at]), F.lit(0.0))).first()[0]
+        total = max(total, staying / shares[at]) if shares[at] else total
+    target = total * shares
     rate = F.lit(1.0)
     for _ in range(STEPS):
         now = np.array(members.agg(*(F.coalesce(F.sum(rate * F.col("tokens") * p[i]), F.lit(0.0)) for i in k)).first(), float)
         if np.abs(now - target).max() <= TOLERANCE * max(total, 1):
             break
         step = inverse @ (now - target)
-        rate = F.greatest(F.lit(0.0), rate - sum((p[i] * float(step[i]) for i in k), F.lit(0.0)))
+        rate = F.greatest(least, rate - sum((p[i] * float(step[i]) for i in k), F.lit(0.0)))
     return rate
 
 
