@@ -39,6 +39,18 @@ def test_links_equal_brute_force(spark, vectors):
     assert embedding_links.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_are_found_between_vectors_with_a_large_common_part(spark):
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=(1_000, 32))
+    turned = 0.8 * base + 0.6 * rng.normal(size=base.shape)
+    x = np.concatenate([base, turned]) + 4 * np.ones(32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = int((x @ x.T >= 0.98).sum()) - len(x)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = embedding_links.similar_vectors(table).agg(F.sum("n_links")).first()[0]
+    assert links > 1_000 and 0.995 * links <= found <= links
+
+
 def test_neighbours_equal_brute_force(vectors):
     rows, table = vectors
     ids, _, cosines = _cosines(rows)

@@ -47,11 +47,19 @@ def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 50, seed: int =
     return mean, np.hstack(found)[:, :bits]
 
 
-def table_shape(vectors: int, least_cosine: float, recall: float) -> tuple[int, int]:
-    """Bits for each table, so that buckets stay small, and tables, so that pairs at the limit meet with the wanted recall."""
+def table_shape(vectors: int, least_cosine: float, recall: float, norms: np.ndarray) -> tuple[int, int]:
+    """Bits for each table, so that buckets stay small, and tables, so that pairs at the limit meet with the wanted recall.
+
+    ``norms`` are lengths of unit vectors without their mean.  Taking the mean off leaves a pair's distance as it is but
+    shortens both vectors, which widens the angle between them; vectors near the mean have right angles at most.
+    """
     width = max(4, math.ceil(math.log2(max(vectors, 1) / BLOCK_ROWS + 1)))
-    same_bits = (1 - math.acos(least_cosine) / math.pi) ** width
-    return width, math.ceil(math.log(1 - recall) / math.log(1 - same_bits))
+    cosines = 1 - (1 - least_cosine) / np.maximum(norms**2, 1 - least_cosine)
+    same_bits = (1 - np.arccos(cosines) / math.pi) ** width
+    tables = 1
+    while np.mean((1 - same_bits) ** tables) > 1 - recall:
+        tables += 1
+    return width, tables
 
 
 def similar_vectors(
@@ -72,7 +80,7 @@ def similar_vectors(
         return table.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"))
     share = min(1.0, sample_rows / n)
     sample = unit(matrix(different.filter(F.rand(seed=1) < share).select("vector").toPandas().vector)) if n > 1 else unit(matrix(different.select("vector").toPandas().vector))
-    width, tables = table_shape(n, least_cosine, recall)
+    width, tables = table_shape(n, least_cosine, recall, np.linalg.norm(sample - sample.mean(axis=0), axis=1))
     mean, directions = learn_rotations(sample, width * tables)
     weights = 1 << np.arange(width)
 
