@@ -19,8 +19,11 @@ from tidewatch.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a language: those that hold no letter."""
-    found = language.identify(docs, language.train(docs))
+    """Drops documents without a language: those that hold no letter, also if no document tells its language."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.filter(F.col("language.lang") != language.UNKNOWN).select(docs.columns)
 
 

@@ -35,3 +35,9 @@ def test_mixing_keeps_every_sound_document(spark, tmp_path):
     spark.createDataFrame([(r[0], int(r[0] % 100 != 0), 0) for r in rows], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     kept = {r.doc_id for r in corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path)).select("doc_id").collect()}
     assert kept >= {r[0] for r in rows if r[0] % 100}
+
+
+def test_texts_stay_when_no_language_is_known(spark, tmp_path):
+    rows = [(1, "quiet lake", None, "s", 10), (2, "12 !", None, "s", 4), (3, None, None, "s", 0), (4, "\u6e56", None, "s", 1)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
