@@ -22,7 +22,7 @@ from tidewatch.operators import filters as FL
 from tidewatch.operators import ranking as R
 from tidewatch.operators import sketches as SK
 from tidewatch.operators import tokens as TK
-from tidewatch.plans import accounts, ingest, keywords, origins, sentiment, trends
+from tidewatch.plans import accounts, ingest, keywords, origins, sentiment, spread, trends
 from tidewatch.sinks import files
 from tidewatch.sources import dumps, stop_words, tables, watch_terms
 
@@ -396,6 +396,22 @@ def hashtag_first_movers(spark: SparkSession, data_dir: str, k: int = 10, accoun
     return origins.hashtag_first_movers(_posts(spark, data_dir), stop_set(spark, data_dir), k, accounts)
 
 
+def hashtag_reshare_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hashtag spread through reshares."""
+    retweets = tables.read_tweet_links(spark, data_dir, "retweet")
+    return spread.hashtag_reshare_spread(tables.read_posts(spark, data_dir), retweets, stop_set(spark, data_dir))
+
+
+def discussion_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that set off discussions, with how many replies and accounts each drew."""
+    return spread.discussion_threads(_posts(spark, data_dir), tables.read_tweet_links(spark, data_dir, "reply"))
+
+
+def influential_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accounts with their influence, in which a reshare by an influential account counts for more."""
+    return spread.influential_accounts(tables.read_posts(spark, data_dir), tables.read_tweet_links(spark, data_dir, "retweet"))
+
+
 def rising_words(
     spark: SparkSession, data_dir: str, before=DEFAULT_DUMPS[:2], after=DEFAULT_DUMPS[2:], lists=("english", "twitter_extra"), k: int = 10
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +29,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept under ``spark.checkpoint.dir``; later plans start there."""
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def source_tag(data_dir: object, *parameters: object) -> str:
     """A short stable tag for an input and a job's parameters, so that their outputs never mix."""
     source = data_dir.rstrip("/") if isinstance(data_dir, str) else repr(data_dir)

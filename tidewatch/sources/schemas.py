@@ -136,3 +136,12 @@ TWEET_LABELS_SCHEMA = T.StructType(
         T.StructField("labeled_at", T.TimestampType()),
     ]
 )
+
+TWEET_LINKS_SCHEMA = T.StructType(
+    [
+        T.StructField("tweet_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("source_id", T.LongType()),
+        T.StructField("source_user_id", T.LongType()),
+    ]
+)

@@ -2,7 +2,7 @@
 
 The jobs in :mod:`tidewatch.plans.jobs` read their inputs from such a folder:
 ``tweets`` (the posts table), ``stop_lines``, ``watch_terms``,
-``stream_messages`` and ``tweet_labels``.
+``stream_messages``, ``tweet_labels`` and ``tweet_links``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.operators.partitioning import spread_input
 from tidewatch.sources import schemas
@@ -60,3 +61,9 @@ def read_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_tweet_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TWEET_LABELS_SCHEMA).parquet(table_path(data_dir, "tweet_labels"))
+
+
+def read_tweet_links(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The links of one kind, ``retweet`` or ``reply``: tweet_id, source_id, source_user_id."""
+    links = spark.read.schema(schemas.TWEET_LINKS_SCHEMA).parquet(table_path(data_dir, "tweet_links"))
+    return links.where(F.col("kind") == kind).drop("kind")
