@@ -41,3 +41,15 @@ def test_texts_stay_when_no_language_is_known(spark, tmp_path):
     rows = [(1, "quiet lake", None, "s", 10), (2, "12 !", None, "s", 4), (3, None, None, "s", 0), (4, "\u6e56", None, "s", 1)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_columns_of_any_name_come_through(spark, tmp_path):
+    names = ["language", "tokens", "m", "p", "time", "spans", "others", "rows", "first", "dotted.name"]
+    schema = COLUMNS + "".join(f", `{n}` string" for n in names)
+    rows = [(i, f"quiet lake {i} a{i}@b.example", "en", "s", 0, *names) for i in range(30)]
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns, name
+        assert {tuple(r)[5:] for r in got.collect()} == {tuple(names)}, name

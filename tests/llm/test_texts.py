@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -106,11 +108,48 @@ def test_languages_are_told_apart(spark):
     own = {"aa": "kalo mira tenu sovi", "bb": "strach bleng wurst knopf"}
     rows = [(" ".join(rng.choices(own[lang].split(), k=20)), lang) for lang in own for _ in range(20)]
     model = language.train(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
-    # Known words, unseen words with known n-grams, and texts without a language.
-    tested = ["Mira, kalo!", "wurstknopf", "12 3!", "", None]
-    got = [r.language.lang for r in language.identify(spark.createDataFrame([(t,) for t in tested], "text string"), model).collect()]
-    assert got == ["aa", "bb", "und", "und", "und"]
-    assert language.train(spark.createDataFrame([], "text string, lang string")).predict("mira") == ("und", 0.0)
+    # Known words, unseen words with known n-grams, and texts without a letter: number signs are none.
+    tested = ["Mira, kalo!", "wurstknopf", "12 3!", "\u00bd \u00b2", "", None, "kalo " * 250_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(tested)], "lang int, text string")
+    got = docs.select("lang", language.prediction(F.col("text"), model, docs).alias("p")).orderBy("lang").collect()
+    assert [r.p.lang for r in got] == ["aa", "bb", "und", "und", "und", "und", "aa"]
+    assert language.train(spark.createDataFrame([], "text string, lang string")).predict(["mira"]) == [("und", 0.0)]
+
+
+def test_language_scores_equal_a_plain_computation(spark):
+    rng = random.Random(7)
+    alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "\u0431\u0432\u0433ab"}
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(60)] for lang, letters in alphabets.items()}
+    rows = [(" ".join(rng.choices(words[lang], k=30)), lang) for lang in words for _ in range(15)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    counts = [{lang: Counter() for lang in words} for _ in range(2)]
+    for text, lang in rows:
+        for word in text.split():
+            counts[0][lang][word] += 1
+            marked = f"<{word}>"
+            counts[1][lang].update(marked[i : i + n] for n in range(1, 5) for i in range(len(marked) - n + 1))
+    known = [set().union(*table.values()) for table in counts]
+
+    def frequency(table, lang, term):
+        return math.log((counts[table][lang][term] + 0.5) / (counts[table][lang].total() + 0.5 * len(known[table]) + 0.5))
+
+    def word_score(word, lang):
+        if word in known[0]:
+            return frequency(0, lang, word)
+        marked = f"<{word}>"
+        for n in range(4, 0, -1):
+            found = [g for g in (marked[i : i + n] for i in range(len(marked) - n + 1)) if g in known[1]]
+            if found:
+                return sum(frequency(1, lang, g) for g in found) / len(found)
+        return 0.0
+
+    for _ in range(60):
+        tested = ["".join(rng.choices("abcdefghijklz\u0431", k=rng.randint(1, 7))) for _ in range(4)] + rng.choices(words["aa"], k=1)
+        sums = {lang: sum(word_score(w, lang) for w in tested) for lang in words}
+        best = max(sums, key=sums.get)
+        ((lang, score),) = model.predict([" ".join(tested)])
+        assert score == pytest.approx(1 / sum(math.exp(s - sums[best]) for s in sums.values()), abs=1e-3)
+        assert lang == best or sums[best] - sums[lang] < 1e-3
 
 
 def test_personal_data_and_the_names_that_reveal_it(spark):
@@ -145,6 +184,14 @@ def test_personal_data_and_the_names_that_reveal_it(spark):
     assert privacy.find_personal_data(_docs(spark, [])).count() == 0
 
 
+def test_places_in_a_text_with_many_matches(spark):
+    """Made-up addresses, more than one block of them."""
+    text = " \u00e9 ".join(f"u{i}@h{i}.example" for i in range(3_000))
+    row = privacy.find_personal_data(_docs(spark, [(1, text)])).select("spans", privacy.without_spans(F.col("text"), F.col("spans")).alias("clean")).first()
+    assert [(s.start, s.end) for s in row.spans if s.kind == "email"] == [m.span() for m in re.finditer(r"[^ ]+@[^ ]+", text)]
+    assert row.clean == re.sub(r"[^ ]+@[^ ]+", "[EMAIL]", text)
+
+
 def test_names_in_templates_copies_and_many_documents_are_revealing(spark):
     """Made-up people and addresses."""
     rng = random.Random(6)
@@ -196,6 +243,23 @@ def test_names_never_discard_what_holds_the_article():
         assert articles.main_text(page) == "\n".join(["Harbour", *lines]), page[:60]
 
 
+def test_articles_keep_headlines_tables_and_short_sections():
+    story = "".join(f"<p>The harbour was quiet on day {i}, and the boats stayed in, one by one.</p>" for i in range(6))
+    cells = "<table><tr><td>1</td><td>Oak</td></tr><tr><td>2</td><td>Elm</td></tr></table>"
+    inside = f"<div><h1>Harbour</h1></div><div>By Ann</div><div>{story}</div>{cells}<section><h2>Open?</h2><p>No.</p></section>"
+    menu = "<div><a href=1>Home</a> <a href=2>News</a></div>"
+    for page in (f"<body>{menu}<article>{inside}</article>{menu}</body>", f"<body>{menu}<div><div><p>All quiet here, with light rain.</p></div>{inside}</div>{menu}</body>"):
+        lines = articles.main_text(page).split("\n")
+        assert [x for x in lines if "quiet" not in x] == ["Harbour", "By Ann", "1", "Oak", "2", "Elm", "Open?", "No."]
+
+
+def test_pages_of_unclosed_markup():
+    assert articles.main_text("<p>One, two.</p>" + "<script " * 200_000).startswith("One, two.")
+    assert articles.main_text("<p>One, two.</p><script>if (a > b) run(); more") == "One, two."
+    assert articles.main_text("<p>One, two.</p><!-- a > b, more") == "One, two."
+    assert articles.main_text("<p>One, two.</p><p>Three") == "One, two.\nThree"
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(3)
     kinds = {"calm": "quiet lake evening light", "rude": "shout noise angry fight"}

@@ -51,10 +51,13 @@ def test_links_are_found_between_vectors_with_a_large_common_part(spark):
     assert links > 1_000 and 0.995 * links <= found <= links
 
 
-def test_neighbours_equal_brute_force(vectors):
+@pytest.mark.parametrize("block_rows", [neighbours.BLOCK_ROWS, 7])
+def test_neighbours_equal_brute_force(vectors, monkeypatch, block_rows):
     rows, table = vectors
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 3 if block_rows == 7 else neighbours.BLOCK_QUERIES)
     ids, _, cosines = _cosines(rows)
-    got = neighbours.nearest(table, F.col("vec_id") % 10 == 0, k=5, recall=1.0).collect()
+    got = neighbours.nearest(table, F.col("vec_id") % 10 == 0, k=5, recall=1.0, leaf_sample=5 if block_rows == 7 else 50).collect()
     for at, i in enumerate(ids):
         if i % 10 == 0:
             order = sorted((-round(cosines[at, j], 12), b) for j, b in enumerate(ids) if b != i)[:5]

@@ -3,8 +3,8 @@
 Every piece of text lies on a path of tags from the root to its leaf.  For each
 path of a page the text outside links and its punctuation are added up, and the
 ratio of both to the number of pieces is smoothed with the paths next to it.
-The ratios of all paths within one container are fused, and containers near the
-best one hold the content.  An article or main element makes its containers weigh
+The ratios of all paths within one container are fused, containers near the best
+one hold the content, and all else in the element around them belongs to it.  An article or main element makes its containers weigh
 up to twice as much, or less if it is small beside the page's other text, as the
 teaser of another story is.  Menus, headers, footers and forms weigh nothing by
 their tags.  Elements named like a sidebar, notice, advert or comments weigh
@@ -29,8 +29,8 @@ from tidewatch.llm.common import strings
 
 #: Comments, elements whose content isn't text, declarations, and tags with quoted attributes or, failing that, any.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    r"""<!--.*?(-->|\Z)
+    |<(script|style|noscript|template|iframe|svg)\b[^>]*>.*?(</\2\s*>|\Z)
     |<[!?][^>]*>
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*>)""",
     re.S | re.I | re.X,
@@ -105,6 +105,34 @@ def _unlikely(sizes: dict[int, int], around: dict[int, int]) -> set[int]:
     return left
 
 
+def _beside(dense: set[int], fused: dict[int, float], containers: dict[int, tuple[int, str]], articles: dict[int, int]) -> set[int]:
+    """All containers in the element that holds the story, such as those of its headline, table cells and short sections.
+
+    That is the article or main element around the densest container or, if there is none, the innermost element around
+    all dense ones, unless only the whole page is.  Articles inside it are other stories.
+    """
+    if not dense:
+        return set()
+    best = max(dense, key=fused.__getitem__)
+    article = articles.get(best, 0)
+    together = {c for c in articles if articles[c] == article}
+    if article:
+        return together
+
+    def outwards(container: int) -> list[int]:
+        found = []
+        while container and containers[container][1] != "body":
+            found.append(container)
+            container = containers[container][0]
+        return found
+
+    shared = outwards(best)
+    for container in dense & together:
+        around = set(outwards(container))
+        shared = [c for c in shared if c in around]
+    return {c for c in together if shared and shared[0] in outwards(c)}
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one to a line, in page order."""
     if not page:
@@ -115,6 +143,7 @@ def main_text(page: str | None) -> str:
     pieces: list[tuple[int, str]] = []  # each with its container
     blocks: list[list[tuple[int, str]]] = []
     ratios: dict[tuple[int, int], list[int]] = {}
+    containers: dict[int, tuple[int, str]] = {}  # the next one outwards of each, and its tag
     # The article element and the named one of each container, the next one outwards of each, and the text outside links by nearest one.
     articles, around, sizes = {}, {}, defaultdict(int)
     named, named_around, named_sizes = {}, {}, defaultdict(int)
@@ -143,18 +172,18 @@ def main_text(page: str | None) -> str:
                     sizes[here.article] += len(text)
                     named_sizes[here.named] += len(text)
 
-    at = 0
-    for number, markup in enumerate(MARKUP.finditer(page), 1):
+    at, last = 0, page.rfind(">") + 1  # no markup begins and ends after that
+    for number, markup in enumerate(MARKUP.finditer(page, 0, last), 1):
         add(page[at : markup.start()])
-        at = markup.end()
-        if not markup[3]:
+        at = len(page) if "" in (markup[1], markup[3]) else markup.end()  # a comment or script without an end takes the rest
+        if not markup[5]:
             continue
-        tag = markup[3].lower()
+        tag = markup[5].lower()
         if tag in BLOCK_TAGS:
             end_block()
         elif tag == "br":
             pieces.append((opened[-1].container, " "))
-        if markup[2]:
+        if markup[4]:
             if counts[tag]:
                 leave({tag})
         else:
@@ -163,7 +192,9 @@ def main_text(page: str | None) -> str:
             if opened[-1].tag in ENDED_BY_NEXT.get(tag, ()):
                 leave({opened[-1].tag})
             if tag not in VOID_TAGS:
-                opened.append(_enter(opened[-1], tag, markup[4], paths, number))
+                opened.append(_enter(opened[-1], tag, markup[6], paths, number))
+                if opened[-1].container == number:
+                    containers[number] = (opened[-2].container, tag)
                 if opened[-1].article == number:
                     around[number] = opened[-2].article
                 if opened[-1].named == number:
@@ -194,7 +225,10 @@ def main_text(page: str | None) -> str:
         if article:
             fused[container] *= ARTICLE_WEIGHT * min(1.0, sizes[article] / largest)
     least = LEAST_SHARE * max(fused.values(), default=0)
-    lines = (" ".join("".join(text for container, text in block if fused[container] >= least).split()) for block in blocks)
+    unlinked = {container for (container, _), (_, size) in ratios.items() if size}  # smoothing must not lift menus
+    dense = {c for c in unlinked if fused[c] >= least}
+    kept = dense | {c for c in _beside(dense, fused, containers, articles) if named.get(c, 0) not in unlikely}
+    lines = (" ".join("".join(text for container, text in block if container in kept).split()) for block in blocks)
     return "\n".join(filter(None, lines))
 
 

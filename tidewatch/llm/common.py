@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import ensure_checkpoint_dir
@@ -33,6 +35,35 @@ def strings(values: Iterable[str]) -> pd.Series:
     return pd.Series(list(values), dtype=object)
 
 
+def hashes(terms: Collection[str]) -> np.ndarray:
+    """The 64-bit hash of each term, signed as Spark's ``long``."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms)).view(np.int64)
+
+
+class TermValues:
+    """Values of terms by ``compute``, which gets many new terms at once; starts anew when it holds ``most`` terms."""
+
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], most: int = 500_000):
+        self.compute, self.most = compute, most
+        self.rows: dict[str, int] = {}
+        self.values: np.ndarray | None = None
+
+    def of(self, terms: list[str]) -> np.ndarray:
+        """A row for each of at most ``most`` terms."""
+        rows = list(map(self.rows.get, terms))
+        if None in rows:
+            if len(self.rows) + len(terms) > self.most:
+                self.rows.clear()
+            new, first = list({t for t in terms if t not in self.rows}), len(self.rows)
+            values = self.compute(new)
+            if self.values is None:
+                self.values = np.zeros((self.most, *values.shape[1:]), values.dtype)
+            self.values[first : first + len(new)] = values
+            self.rows.update(zip(new, range(first, first + len(new)), strict=True))
+            rows = list(map(self.rows.__getitem__, terms))
+        return self.values[rows]
+
+
 class Lookup(dict):
     """Computes the value of a missing key and keeps it; starts anew when it holds ``most`` keys, about 100 MB."""
 

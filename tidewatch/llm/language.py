@@ -5,29 +5,38 @@ unseen word scores by its n-grams of the greatest length of which any is
 known.  A text's language is the one with the greatest sum over its words.
 
 Defined results: a null text, or one without a letter, is ``und`` with score
-0; an empty table gives no rows; without labelled rows every text is ``und``.
+0; repeated rows score alike; an empty table gives no rows; without labelled
+rows every text is ``und``.  Columns of any name pass through.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import strings
+from tidewatch.llm.common import TermValues, hashes, strings
 
 UNKNOWN = "und"
 #: Longest n-gram tried for an unseen word; a mark stands for each end of the word.
 LONGEST_GRAM = 4
-#: Unseen words whose scores a worker keeps before it starts anew.
-CACHED_WORDS = 500_000
-#: Letters alone, as runs.
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Parts of texts scored together.
+PARTS_AT_ONCE = 100_000
+#: Letters, and number signs such as those of fractions, as runs.
+RUNS = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    """The longest runs of letters alone."""
+    runs = RUNS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -35,102 +44,133 @@ def grams(word: str, length: int) -> list[str]:
     return [marked[i : i + length] for i in range(len(marked) - length + 1)]
 
 
+class TermFrequencies:
+    """Log frequencies of terms by language; only languages in which a term occurs take room.
+
+    ``rows`` has a row for each term and language: ``term`` (its hash), ``language`` (its number) and ``n``.
+    """
+
+    def __init__(self, rows: pd.DataFrame, languages: int):
+        rows = rows.sort_values(["term", "language"])
+        self.terms, first = np.unique(rows.term.to_numpy(np.int64), return_index=True)
+        self.starts = np.append(first, len(rows)).astype(np.int64)
+        self.of = rows.language.to_numpy(np.int32)
+        n = rows.n.to_numpy(float) + 0.5
+        totals = np.bincount(self.of, n - 0.5, languages) + 0.5 * len(self.terms) + 0.5
+        self.absent = np.log(0.5 / totals).astype(np.float32)
+        self.above = (np.log(n / totals[self.of]) - self.absent[self.of]).astype(np.float32)
+
+    def scores(self, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which terms are known, and each known one's log frequency in every language."""
+        wanted = hashes(terms)
+        at = np.minimum(np.searchsorted(self.terms, wanted), max(len(self.terms) - 1, 0))
+        known = self.terms[at] == wanted if len(self.terms) else np.zeros(len(terms), bool)
+        starts, ends = self.starts[at[known]], self.starts[at[known] + 1]
+        out = np.tile(self.absent, (len(starts), 1))
+        row = np.repeat(np.arange(len(starts)), ends - starts)
+        entry = np.arange(len(row)) + np.repeat(starts - np.concatenate([[0], np.cumsum(ends - starts)[:-1]]), ends - starts) if len(row) else row
+        out[row, self.of[entry]] += self.above[entry]
+        return known, out
+
+
 class LanguageModel:
-    """Log frequencies of words and n-grams by language, and the scores of texts."""
+    """The log frequencies of words and n-grams, and the scores of texts."""
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], pieces: dict[str, np.ndarray]):
+    def __init__(self, languages: list[str], words: TermFrequencies | None = None, pieces: TermFrequencies | None = None):
         self.languages, self.words, self.pieces = languages, words, pieces
-        self.rows: dict[str, int] = {}
-        self.scores = np.zeros((CACHED_WORDS + 1, len(languages)), np.float32)
-
-    def __getstate__(self) -> tuple:
-        return self.languages, self.words, self.pieces
+        self.parts = TermValues(self._part_scores)
 
-    def __setstate__(self, state: tuple) -> None:
-        self.__init__(*state)
+    def __reduce__(self) -> tuple:
+        return LanguageModel, (self.languages, self.words, self.pieces)
 
-    def word_scores(self, word: str) -> np.ndarray:
-        if word in self.words:
-            return self.words[word]
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        out = np.zeros((len(words), len(self.languages)), np.float32)
+        known, found = self.words.scores(words)
+        out[known] = found
+        left = np.flatnonzero(~known)
         for length in range(LONGEST_GRAM, 0, -1):
-            known = [self.pieces[g] for g in grams(word, length) if g in self.pieces]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def _row(self, part: str) -> int:
-        row = self.rows[part] = len(self.rows)
-        self.scores[row] = sum((self.word_scores(w) for w in LETTERS.findall(part)), np.zeros(len(self.languages), np.float32))
-        return row
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTERS.search(text):
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
-        parts = text.lower().split()
-        for first in range(0, len(parts), 100_000):
-            some = parts[first : first + 100_000]
-            if len(self.rows) + len(some) > CACHED_WORDS:
-                self.rows.clear()
-            known = self.rows
-            rows = [known[p] if p in known else self._row(p) for p in some]
-            total += self.scores[rows].sum(axis=0, dtype=float)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
-
-
-def train(
-    docs: DataFrame,
-    text_column: str = "text",
-    language_column: str = "lang",
-    rows_per_language: int = 5_000,
-    words_kept: int = 200_000,
-    grams_kept: int = 100_000,
-) -> LanguageModel:
+            if not len(left):
+                break
+            parts = [grams(words[i], length) for i in left]
+            owner = np.repeat(np.arange(len(left)), [len(p) for p in parts])
+            known, found = self.pieces.scores([g for p in parts for g in p])
+            owner = owner[known]
+            sums, n = np.zeros((len(left), len(self.languages)), np.float32), np.bincount(owner, minlength=len(left))
+            np.add.at(sums, owner, found)
+            out[left[n > 0]] = sums[n > 0] / n[n > 0, None]
+            left = left[n == 0]
+        return out
+
+    def _part_scores(self, parts: list[str]) -> np.ndarray:
+        """Each part's sum over its words by language, and its number of words."""
+        words = [letter_runs(p) for p in parts]
+        owner = np.repeat(np.arange(len(parts)), [len(w) for w in words])
+        out = np.zeros((len(parts), len(self.languages) + 1), np.float32)
+        np.add.at(out[:, :-1], owner, self.word_scores([w for found in words for w in found]))
+        out[:, -1] = np.bincount(owner, minlength=len(parts))
+        return out
+
+    def predict(self, texts: Collection[str | None]) -> list[tuple[str, float]]:
+        totals = np.zeros((len(texts), len(self.languages) + 1))
+        parts, owners, starts = [], [], []
+        for i, text in enumerate(texts if self.languages else ()):
+            own = text.lower().split() if text else []
+            for first in range(0, len(own), PARTS_AT_ONCE):
+                owners.append(i)
+                starts.append(len(parts))
+                parts += own[first : first + PARTS_AT_ONCE]
+                if len(parts) >= PARTS_AT_ONCE:
+                    np.add.at(totals, owners, np.add.reduceat(self.parts.of(parts), starts, axis=0, dtype=float))
+                    parts, owners, starts = [], [], []
+        if parts:
+            np.add.at(totals, owners, np.add.reduceat(self.parts.of(parts), starts, axis=0, dtype=float))
+        found = []
+        for *total, words in totals:
+            best = int(np.argmax(total)) if words else 0
+            found.append((self.languages[best], float(1 / np.exp(np.array(total) - total[best]).sum())) if words else (UNKNOWN, 0.0))
+        return found
+
+
+def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang", rows_per_language: int = 5_000) -> LanguageModel:
     """A model of the labelled rows of ``docs``.
 
-    ``rows_per_language`` bounds the sample of texts learned from (about so
-    many for each language, chosen by a hash of the text); ``words_kept`` and
-    ``grams_kept`` bound the model that every task gets.
+    ``rows_per_language`` bounds the sample of texts learned from: about so many
+    for each language, chosen by a hash of the text.  All their words and n-grams
+    are kept, so the model, too, is bounded by it.
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).filter("lang is not null and text is not null")
     sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([])
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))))
-    sample = labelled.filter((F.xxhash64("text") % 1_000_000 + 1_000_000) % 1_000_000 < share[F.col("lang")] * 1_000_000)
+    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    languages = sorted(sizes)
+    number = {lang: i for i, lang in enumerate(languages)}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang").text:
-                words = Counter(w for text in texts for w in LETTERS.findall(text.lower()))
+                words = Counter(w for text in texts for w in letter_runs(text.lower()))
                 pieces: Counter = Counter()
                 for word, n in words.items():
                     for length in range(1, LONGEST_GRAM + 1):
                         for gram in grams(word, length):
                             pieces[gram] += n
                 for is_word, found in ((True, words), (False, pieces)):
-                    yield pd.DataFrame({"lang": lang, "is_word": is_word, "term": strings(found), "n": list(found.values())})
+                    yield pd.DataFrame({"language": number[lang], "is_word": is_word, "term": hashes(found), "n": list(found.values())})
 
-    counts = sample.mapInPandas(count, "lang string, is_word boolean, term string, n long").groupBy("is_word", "term", "lang").agg(F.sum("n").alias("n"))
-    by_term = counts.groupBy("is_word", "term").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    languages = sorted(sizes)
-    tables = []
-    for is_word, most in ((True, words_kept), (False, grams_kept)):
-        wanted = by_term.filter(F.col("is_word") == is_word).filter("total > 1").orderBy(F.desc("total"), "term").limit(most)
-        rows = wanted.select("term", *(F.coalesce(F.col("by_lang")[lang], F.lit(0)).alias(f"n{i}") for i, lang in enumerate(languages))).toPandas()
-        n = rows.drop(columns="term").to_numpy(float) + 0.5
-        tables.append(dict(zip(rows.term, np.log(n / n.sum(axis=0)).astype(np.float32), strict=True)))
-    return LanguageModel(languages, *tables)
+    counts = sample.mapInPandas(count, "language int, is_word boolean, term long, n long").groupBy("is_word", "term", "language").agg(F.sum("n").alias("n"))
+    rows = counts.toArrow().to_pandas()
+    return LanguageModel(languages, *(TermFrequencies(rows[rows.is_word == is_word], len(languages)) for is_word in (True, False)))
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``language``, a struct of the predicted ``lang`` and its ``score`` from 0 to 1."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by words_kept and grams_kept
+def prediction(text: Column, model: LanguageModel, docs: DataFrame) -> Column:
+    """A struct of a text's predicted ``lang`` and its ``score`` from 0 to 1."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the rows it was trained on
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        of = shared.value
-        return pd.DataFrame([of.predict(t) for t in texts], columns=["lang", "score"])
+        found = shared.value.predict(texts)
+        return pd.DataFrame({"lang": strings(lang for lang, _ in found), "score": [score for _, score in found]})
 
-    return docs.withColumn("language", predict(F.col(text_column)))
+    return predict(text)

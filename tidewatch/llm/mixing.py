@@ -24,11 +24,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import Lookup, saved, strings
+from tidewatch.llm.common import Lookup, hashes, saved
 
-#: A word tells domains apart once it occurs in this many labelled documents; the most frequent ones are kept.
+#: A word tells domains apart once it occurs in this many labelled documents.
 LEAST_WORD_DOCS = 5
-WORDS_KEPT = 50_000
 #: Characters whose shares make a text's style.
 CAPITALS = string.ascii_uppercase.encode()
 LETTERS = string.ascii_letters.encode()
@@ -47,7 +46,7 @@ class DomainModel:
     """Softmax regression on a text's style and on the words that are typical of one domain."""
 
     domains: list[str]
-    words: dict[str, int]  # each typical word's row of the evidence; row 0 is for all others
+    words: np.ndarray  # hashes of typical words, sorted; the evidence has a row for each, and a last one for all others
     evidence: np.ndarray
     coefficients: np.ndarray | None = None
     centre: np.ndarray | None = None
@@ -55,7 +54,12 @@ class DomainModel:
     rows: Lookup = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self.rows = Lookup(lambda part: self.words.get(word_form(part), 0))
+        self.rows = Lookup(self._row)
+
+    def _row(self, part: str) -> int:
+        wanted = hashes([word_form(part)])[0]
+        row = int(np.searchsorted(self.words, wanted))
+        return row if row < len(self.words) and self.words[row] == wanted else len(self.words)
 
     def __reduce__(self) -> tuple:
         return DomainModel, (self.domains, self.words, self.evidence, self.coefficients, self.centre, self.scale)
@@ -107,21 +111,21 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
     sizes = {r.domain: r["count"] for r in rows.filter(place < share).groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if not domains:
-        return DomainModel([], {}, np.zeros((1, 0), np.float32))
+        return DomainModel([], np.zeros(0, np.int64), np.zeros((1, 0), np.float32))
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for domain, texts in batch.groupby("domain").text:
-                yield pd.DataFrame({"word": strings(w for t in texts for w in {word_form(p) for p in t.split()}), "domain": domain})
+                yield pd.DataFrame({"word": hashes([w for t in texts for w in {word_form(p) for p in t.split()}]), "domain": domain})
 
-    counts = for_words.mapInPandas(words, "word string, domain string").groupBy("word").pivot("domain", domains).count().fillna(0)
+    counts = for_words.mapInPandas(words, "word long, domain string").groupBy("word").pivot("domain", domains).count().fillna(0)
     every = sum((F.col(f"`{d}`") for d in domains), F.lit(0))
-    frequent = counts.filter(every >= LEAST_WORD_DOCS).orderBy(F.desc(every), "word").limit(WORDS_KEPT).toPandas()
+    frequent = counts.filter(every >= LEAST_WORD_DOCS).toArrow().to_pandas().sort_values("word")  # bounded by sample_rows
     seen, total = frequent[domains].to_numpy(float), np.array([sizes[d] / 2 for d in domains])
     inside = (seen + 0.5) / (total + 1)
     outside = (seen.sum(axis=1, keepdims=True) - seen + 0.5) / (total.sum() - total + 1)
-    evidence = np.vstack([np.zeros(len(domains)), np.log(inside / outside)]).astype(np.float32)
-    model = DomainModel(domains, {word: row for row, word in enumerate(frequent.word, 1)}, evidence)
+    evidence = np.vstack([np.log(inside / outside), np.zeros(len(domains))]).astype(np.float32)
+    model = DomainModel(domains, frequent.word.to_numpy(np.int64), evidence)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
@@ -142,7 +146,7 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
 
 def memberships(text: Column, model: DomainModel, docs: DataFrame) -> Column:
     """A text's ``tokens`` (words) and the probability ``p`` of each domain, in the model's order."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by WORDS_KEPT
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the rows it was fitted on
 
     @F.pandas_udf("tokens long, p array<double>")
     def of(texts: pd.Series) -> pd.DataFrame:

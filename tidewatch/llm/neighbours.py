@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and every row is put in one of its
 leaves.  A query visits leaves in the order in which a priority queue of tree
 nodes yields them.  How many it visits is calibrated: some queries are compared
 with all rows, and visits widen until the wanted share of their true neighbours
-is reached.  Large leaves are searched in blocks.
+is reached.  Neighbouring leaves share a block of rows, a large leaf has several,
+and each block is searched once for all queries that visit any leaf in it.
 
 Defined results: a vector that is null, zero or holds a null or non-finite
 component neither asks nor answers; equal scores go to the smaller id; a query
@@ -24,8 +25,11 @@ from tidewatch.llm.common import saved
 from tidewatch.llm.vectors import matrix, unit, usable
 
 BRANCHES = 8
-#: Rows of a leaf, and queries at it, that one task compares.
-BLOCK_ROWS = 4_000
+#: Rows of a block, queries that one task searches it for, and queries and candidates compared at once.
+BLOCK_ROWS = 16_384
+BLOCK_QUERIES = 4_096
+QUERIES_AT_ONCE = 256
+CANDIDATES_AT_ONCE = 65_536
 #: Scores computed by matrix product are this close to the exact ones.
 ROUNDING = 1e-9
 
@@ -88,22 +92,32 @@ def _direction(rows: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
     return total / length if length > 1e-12 else otherwise
 
 
+def _first_copies(ids: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` smallest ids of each different row; no others can be among the nearest."""
+    order = np.argsort(ids, kind="stable")
+    seen = pd.DataFrame({"row": [row.tobytes() for row in rows[order]]}).groupby("row").cumcount()
+    return order[seen.to_numpy() < most]
+
+
 def best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's ``k`` nearest rows by exact cosine, ties to the smaller id, itself left out."""
-    out = []
-    rows, queries = unit(rows), unit(queries)
-    for query_id, query, near in zip(query_ids, queries, queries @ rows.T, strict=True):
-        near[ids == query_id] = -np.inf
-        if len(ids) > k:
-            limit = np.partition(near, len(near) - k)[-k]
-            chosen = np.flatnonzero(near >= limit - ROUNDING)
-        else:
-            chosen = np.arange(len(ids))
-        chosen = chosen[np.isfinite(near[chosen])]
-        exact = (rows[chosen] * query).sum(axis=1)  # the same sum for equal vectors, wherever they stand
-        order = np.lexsort((ids[chosen], -exact))[:k]
-        out.append(pd.DataFrame({"query_id": query_id, "id": ids[chosen][order], "score": exact[order]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
+    kept = _first_copies(ids, rows, k + 1)
+    ids, rows, queries = ids[kept], unit(rows[kept]), unit(queries)
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        asking, asking_ids = queries[first : first + QUERIES_AT_ONCE], query_ids[first : first + QUERIES_AT_ONCE]
+        near = asking @ rows.T
+        near[asking_ids[:, None] == ids] = -np.inf
+        limit = np.partition(near, len(ids) - k, axis=1)[:, len(ids) - k, None] if len(ids) > k else -2.0
+        query, row = np.nonzero(near >= np.maximum(limit - ROUNDING, -2.0))
+        # The same sum for equal vectors, wherever they stand.
+        parts = [slice(i, i + CANDIDATES_AT_ONCE) for i in range(0, len(row), CANDIDATES_AT_ONCE)]
+        exact = np.concatenate([np.zeros(0), *((rows[row[p]] * asking[query[p]]).sum(axis=1) for p in parts)])
+        order = np.lexsort((ids[row], -exact, query))
+        query, row, exact = query[order], row[order], exact[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        out.append((asking_ids[query[best]], ids[row[best]], exact[best]))
+    return pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -161,42 +175,42 @@ def nearest(
     needed = np.sort([order[q][leaf] + 1 for q, leaf in true_leaf.itertuples(index=False)])
     visited = int(needed[max(0, int(np.ceil(recall * len(needed))) - 1)]) if len(needed) else 1
 
-    @F.pandas_udf("array<int>")
-    def leaves_to_visit(vectors: pd.Series) -> pd.Series:
+    # Leaves are numbered so that neighbours follow one another; those that begin in the same block share it.
+    parts = np.maximum(1, np.ceil(in_leaf / BLOCK_ROWS)).astype(np.int64)
+    begun = (np.cumsum(in_leaf) - in_leaf) // BLOCK_ROWS
+    own = np.append(True, (np.diff(begun) > 0) | (parts[1:] > 1) | (parts[:-1] > 1))  # whether a leaf begins a new block
+    first_block = np.cumsum(np.where(own, np.append(1, parts[:-1]), 0)) - 1
+
+    @F.pandas_udf("array<long>")
+    def blocks_to_visit(vectors: pd.Series) -> pd.Series:
         out = []
         for vector in unit(matrix(vectors)):
-            chosen, seen = [], 0
+            chosen, seen, leaves = set(), 0, 0
             for leaf in tree.visits(vector):
-                if len(chosen) >= visited and seen > k:  # the query itself is one of those seen
+                if leaves >= visited and seen > k:  # the query itself is one of those seen
                     break
-                chosen.append(leaf)
-                seen += in_leaf[leaf]
-            out.append(chosen)
+                chosen.update(range(first_block[leaf], first_block[leaf] + parts[leaf]))
+                leaves, seen = leaves + 1, seen + in_leaf[leaf]
+            out.append(sorted(chosen))
         return pd.Series(out)
 
-    # A leaf's rows and its queries are dealt into blocks, and each pair of blocks is a group.
-    asked = saved(queries.select("id", "vector", F.explode(leaves_to_visit("vector")).alias("leaf")))
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
-    blocks = blocks.join(asked.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_blocks")), "leaf")
+    @F.pandas_udf("long")
+    def block_of(leaf: pd.Series, ids_hash: pd.Series) -> pd.Series:
+        return pd.Series(first_block[leaf] + ids_hash.to_numpy() % parts[leaf])
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(blocks, "leaf").select(
-            *(F.col(c).alias(c) for c in ("id", "vector", "leaf")),  # new columns, as both sides stem from one table
-            F.pmod(F.xxhash64("id"), own).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
-        )
-
-    keys = ["leaf", "row_blocks", "query_blocks"]
+    asked = saved(queries.select("id", "vector", F.explode(blocks_to_visit("vector")).alias("block")))
+    shares = asked.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("shares"))
+    answering = placed.select("id", "vector", block_of("leaf", F.xxhash64("id")).alias("block")).join(shares, "block")
+    asking = asked.join(shares, "block").select(
+        *(F.col(c).alias(c) for c in ("id", "vector", "block")),  # new columns, as both sides stem from one table
+        F.pmod(F.xxhash64("id"), "shares").alias("share"),
+    )
+    answering = answering.select("id", "vector", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
 
     def search(asking: pd.DataFrame, answering: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(answering):
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         return best_of(asking.id.to_numpy(), matrix(asking.vector), answering.id.to_numpy(), matrix(answering.vector), k)
 
-    found = (
-        dealt(asked, "query_blocks", "row_blocks")
-        .groupBy(keys)
-        .cogroup(dealt(placed.select("id", "vector", "leaf"), "row_blocks", "query_blocks").groupBy(keys))
-        .applyInPandas(search, found_type)
-    )
+    found = asking.groupBy("block", "share").cogroup(answering.groupBy("block", "share")).applyInPandas(search, found_type)
     return _ranked(found, k).select(result)

@@ -9,6 +9,7 @@ wherever it stands.
 
 Defined results: a null text counts as empty and has no spans; rows may share
 an id; spans count code points and exclude their end; an empty table gives no rows.
+A column named ``spans`` is replaced by the spans found; all others pass through.
 """
 
 from __future__ import annotations
@@ -33,6 +34,36 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+#: Values summed up together, so that a sum over the first n of many takes few steps.
+BLOCK = 256
+
+
+def _with_blocks(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Whole numbers, at least one, together with what ``combine`` makes of each block of them."""
+
+    def both(values: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda b: F.aggregate(F.slice(values, b * BLOCK + 1, F.lit(BLOCK)), F.lit(0), combine))
+        return F.struct(values.alias("values"), blocks.alias("blocks"))
+
+    return _bound(values, both)
+
+
+def _of_first(blocked: Column, n: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of the first ``n`` values."""
+    whole = F.floor(n / BLOCK).cast("int")
+    before = F.aggregate(F.slice(blocked["blocks"], F.lit(1), whole), F.lit(0), combine)
+    return F.aggregate(F.slice(blocked["values"], whole * BLOCK + 1, n - whole * BLOCK), before, combine)
+
+
+def _add(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def _greater(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -62,23 +93,20 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 def find_spans(text: Column, kind: str, pattern: Column, valid: Callable[[Column], Column]) -> Column:
     """Leftmost non-overlapping matches that are valid; their places follow from the text between matches."""
 
-    def total(lengths: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(lengths, F.lit(1), n), F.lit(0), lambda a, b: a + b)
-
     def located(parts: Column) -> Column:
         hits = F.filter(F.transform(parts["found"], lambda v, i: F.struct(i.alias("i"), v.alias("value"))), lambda hit: valid(hit["value"]))
-        lengths = F.struct(F.transform(parts["found"], F.length).alias("found"), F.transform(parts["between"], F.length).alias("between"))
+        # From the start of one match to the start of the next.
+        found = F.concat(F.array(F.lit("")), parts["found"])
+        steps = F.zip_with(found, parts["between"], lambda match, after: F.length(match) + F.length(after))
 
-        def placed(sizes: Column) -> Column:
+        def placed(steps: Column) -> Column:
             def span(hit: Column) -> Column:
-                start = total(sizes["between"], hit["i"] + 1) + total(sizes["found"], hit["i"])
-                return F.struct(
-                    F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(hit["value"])).alias("end"), hit["value"].alias("value")
-                )
+                start = _of_first(steps, hit["i"] + 1, _add)
+                return _bound(start, lambda at: F.struct(F.lit(kind).alias("kind"), at.alias("start"), (at + F.length(hit["value"])).alias("end"), hit["value"].alias("value")))
 
             return F.transform(hits, span)
 
-        return F.when(F.size(hits) > 0, _bound(lengths, placed)).otherwise(F.array().cast(SPAN_TYPE))
+        return F.when(F.size(hits) > 0, _bound(_with_blocks(steps, _add), placed)).otherwise(F.array().cast(SPAN_TYPE))
 
     parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
     return _bound(parts, located)
@@ -166,10 +194,15 @@ def without_spans(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; spans that overlap give one mark."""
 
     def cut(ordered: Column) -> Column:
+        return _bound(_with_blocks(F.transform(ordered, lambda s: s["end"]), _greater), lambda ends: joined(ordered, ends))
+
+    def joined(ordered: Column, ends: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:
-            done = F.aggregate(F.slice(ordered, F.lit(1), i), F.lit(0), lambda end, s: F.greatest(end, s["end"]))
-            kept = F.concat(text.substr(done + 1, span["start"] - done), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, kept).otherwise("")
+            def after(done: Column) -> Column:
+                kept = F.concat(text.substr(done + 1, span["start"] - done), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+                return F.when(span["start"] >= done, kept).otherwise("")
+
+            return _bound(_of_first(ends, i, _greater), after)
 
         last = F.aggregate(ordered, F.lit(0), lambda end, s: F.greatest(end, s["end"]))
         return F.concat(F.array_join(F.transform(ordered, piece), ""), text.substr(last + 1, F.length(text)))

@@ -15,7 +15,6 @@ rows score alike; an empty table gives no rows.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -23,10 +22,11 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import Lookup, saved, strings
+from tidewatch.llm.common import TermValues, saved, strings
 
 CLASSES, CLASS_WORDS = 32, 64
 VOCABULARY = CLASSES * CLASS_WORDS
@@ -38,6 +38,9 @@ AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 8, 16
 #: Positions computed together.
 POSITIONS = 8_192
+#: A word's id, the log of its count if its id is shared, and whether that count is still to be joined, by the hash.
+ENTRY = np.dtype([("id", "<u2"), ("log", "f8"), ("rare", "?"), ("hash", "i8")])
+WORDS_AT_ONCE = 100_000
 #: Different words a task counts before it passes their counts on.
 COUNTED_WORDS = 500_000
 
@@ -138,8 +141,8 @@ def _joined(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.flatnonzero(ids != VOCABULARY), np.array([len(x) for x in each], np.int64)
 
 
-def common_words(docs: DataFrame, text_column: str = "text") -> dict[str, int]:
-    """The most frequent words of all texts, lower-cased, in order, and how often they occur."""
+def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """How often each ``word`` occurs in all texts, lower-cased."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
@@ -152,11 +155,35 @@ def common_words(docs: DataFrame, text_column: str = "text") -> dict[str, int]:
         yield pd.DataFrame({"word": strings(seen), "n": list(seen.values())})
 
     counts = docs.select(F.col(text_column).alias("text")).mapInPandas(count, "word string, n long")
-    return {row.word: row.n for row in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON).collect()}
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def common_words(counts: DataFrame) -> dict[str, int]:
+    """The most frequent words in order, and how often they occur: at most ``COMMON``, whatever the number of partitions.
+
+    Words are counted by size class first, so that only whole classes are fetched.  If the top classes are too small
+    or too large for that, the words of the next class are ranked on the executors.
+    """
+    size = F.floor(8 * F.log2("n"))
+    fetched, least = 0, None
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a few hundred at most
+        if fetched + row["count"] > COMMON and fetched >= FREQUENT:
+            break
+        fetched, least = fetched + row["count"], row["size"]
+        if fetched > COMMON:
+            break
+    if least is None:
+        return {}
+    wanted = counts.filter(size >= least)
+    if fetched > COMMON:
+        wanted = saved(wanted.orderBy(F.desc("n"), "word").limit(COMMON))
+    rows = wanted.toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
+    return dict(zip(rows.word, map(int, rows.n), strict=True))
 
 
 def _hash(word: str) -> int:
-    return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+    """Spark's ``xxhash64`` of a word."""
+    return int(np.uint64(xxhash.xxh64_intdigest(word, 42)).astype(np.int64))
 
 
 def masked_steps(number: int, rounds: int, masked_every: int) -> range:
@@ -170,23 +197,29 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     Training masks one word in ``masked_every`` at a time; the rounds share these steps, so that every word is masked once.
     """
     context = docs.sparkSession.sparkContext
-    common = context.broadcast(common_words(docs, text_column))  # bounded by COMMON
+    counts = saved(word_counts(docs, text_column))
+    common = context.broadcast(common_words(counts))  # bounded by COMMON
 
     @F.pandas_udf("ids binary, logs double, others array<long>")
     def encode(texts: pd.Series) -> pd.DataFrame:
         first = {word: i for i, word in enumerate(islice(common.value, FREQUENT))}
 
-        def entry(word: str) -> tuple[int, float, int | None]:
-            if word in first:
-                return first[word], 0.0, None
-            hashed = _hash(word)
-            shared = FREQUENT + hashed % (VOCABULARY - FREQUENT)
-            return (shared, math.log(common.value[word]), None) if word in common.value else (shared, 0.0, hashed)
-
-        of, rows = Lookup(entry), []
+        def entries(words: list[str]) -> np.ndarray:
+            out = np.zeros(len(words), ENTRY)
+            for i, word in enumerate(words):
+                if word in first:
+                    out[i] = first[word], 0.0, False, 0
+                else:
+                    hashed, n = _hash(word), common.value.get(word)
+                    out[i] = FREQUENT + hashed % (VOCABULARY - FREQUENT), math.log(n or 1), n is None, hashed
+            return out
+
+        known, rows = TermValues(entries), []
         for text in texts:
-            ids, logs, others = zip(*map(of.__getitem__, text.lower().split()), strict=True) if text and not text.isspace() else ((), (), ())
-            rows.append((np.array(ids, "<u2").tobytes(), math.fsum(logs), [h for h in others if h is not None]))
+            words = text.lower().split() if text else []
+            parts = [known.of(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+            found = np.concatenate(parts) if parts else np.zeros(0, ENTRY)
+            rows.append((found["id"].tobytes(), found["log"].sum(), found["hash"][found["rare"]]))
         return pd.DataFrame(rows, columns=["ids", "logs", "others"])
 
     encoded = saved(docs.select(F.col(id_column), F.monotonically_increasing_id().alias("row"), encode(F.col(text_column)).alias("e")).select(id_column, "row", "e.*"))
@@ -229,7 +262,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         return pd.DataFrame({"n_words": lengths, "log_likelihood": sums[ends] - sums[ends - lengths]})
 
     others = encoded.select("row", F.explode("others").alias("word"))
-    counted = others.select("row", F.log(F.count("*").over(Window.partitionBy("word"))).alias("log"))
+    counted = others.join(counts.select(F.xxhash64("word").alias("word"), F.log("n").alias("log")), "word")
     by_row = counted.groupBy("row").agg(F.sum("log").alias("other_logs"))
     likelihood = F.col("score.log_likelihood") + F.col("logs") + F.coalesce("other_logs", F.lit(0.0))
     scored = encoded.select(id_column, "row", "logs", evaluate("ids").alias("score")).join(by_row, "row", "left")

@@ -9,7 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.llm import articles, embedding_links, language, mixing, neighbours, packing, privacy, pseudo_likelihood, simhash, urls
+from tidewatch.llm import (
+    articles,
+    embedding_links,
+    filter_audit,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    privacy,
+    pseudo_likelihood,
+    repeats,
+    search,
+    simhash,
+    urls,
+)
 from tidewatch.llm.common import read_table, saved
 
 
@@ -30,9 +44,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of them; the rest measure its accuracy."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     model = language.train(docs.filter("not held_out"))
-    return language.identify(docs.select("doc_id", "held_out", "text"), model).select(
-        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score")
-    )
+    found = docs.select("doc_id", "held_out", language.prediction(F.col("text"), model, docs).alias("language"))
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
 
 
 #: Hosts and paths judged by hand; the longest that fits a url decides.
@@ -102,3 +115,25 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rate = mixing.fit_rates(members, model.domains, DOMAIN_WEIGHTS)
     shares = [F.col("p")[i].alias(f"p_{domain}") for i, domain in enumerate(model.domains)]
     return members.select("doc_id", "tokens", *shares, rate.alias("rate"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from the documents of every source, in each order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 400 bytes that occur more than once, and a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
