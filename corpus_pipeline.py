@@ -13,44 +13,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import language, mixing, packing, privacy, simhash
-from tidewatch.llm.common import read_table, saved
+from tidewatch.llm.common import read_table, saved, stored
 from tidewatch.llm.queries import DOMAIN_WEIGHTS, document_domains
 from tidewatch.session import checkpoint_root
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and all others in one struct, whose names then can't clash with those that a stage adds."""
+    return docs.select(*used, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in used)).alias("others"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    return rows.select(*(F.col(c) if c in used else F.col("others")[c].alias(c) for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a language: those that hold no letter, also if no document tells its language."""
+    """Drops documents without a language: those that hold no letter, also if no document tells its language.
+
+    A null or empty text holds none.  Repeated rows stay repeated.
+    """
     model = language.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return found.filter(F.col("language.lang") != language.UNKNOWN).select(docs.columns)
+    return docs.filter(language.prediction(F.col("text"), model, docs)["lang"] != language.UNKNOWN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the smallest id of each group of near-duplicates, once if its row is repeated.
+
+    Texts without words form a group.  Only the ids to drop are joined with the texts, so a text travels only if its id
+    occurs more than once or if these ids are too many to broadcast.
+    """
+    groups = stored(simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows")))
+    once = docs.join(groups.filter("doc_id <> first or rows > 1").select("doc_id"), "doc_id", "left_anti")
+    again = docs.join(groups.filter("doc_id = first and rows > 1").select("doc_id"), "doc_id", "left_semi")
+    return once.unionByName(again.dropDuplicates(["doc_id"])).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Puts the kind of data in the place of all personal data and the terms that reveal it."""
-    found = privacy.find_personal_data(docs)
+    """Puts the kind of data in the place of all personal data and the terms that reveal it.
+
+    Every document stays; a null text stays null.
+    """
+    found = privacy.find_personal_data(packed(docs, "doc_id", "text", "n_chars"))
     text = privacy.without_spans(F.col("text"), F.col("spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return unpacked(cleaned, docs.columns, "doc_id", "text", "n_chars")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each domain gets its share of the tokens.
 
-    Documents that are most likely sound have a rate of one or more, so each of them stays.
+    Documents that are most likely sound have a rate of one or more, so each of them stays.  Repeated rows are used
+    equally often; without labelled rows every document is used once.
     """
     model = document_domains(docs, read_table(spark, data_dir, "labels"))
     members = mixing.memberships(F.col("text"), model, docs).alias("m")
     rate = mixing.fit_rates(saved(docs.select(members).select("m.*")), model.domains, DOMAIN_WEIGHTS, kept="sound")
     # Judging each text once more costs less than shuffling all texts to join them with their rates.
     times = F.array_repeat(F.lit(0), mixing.repeats(rate, F.col("doc_id")))
-    return docs.select("*", members).select("*", "m.*").select(*docs.columns, F.explode(times).alias("time")).drop("time")
+    judged = packed(docs, "doc_id", "text").select("*", members).select("doc_id", "text", "others", "m.*")
+    return unpacked(judged.select("*", F.explode(times)), docs.columns, "doc_id", "text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
