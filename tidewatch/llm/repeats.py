@@ -16,17 +16,19 @@ all others follows from the sample:
   strings.  That happens at the edges of repeated passages only, and once for
   each different hull, however many copies it has.
 
-All comparisons are counts of 128-bit digests by Spark, which spill to disk and
-merge copies before they are shuffled.
+All comparisons are counts of digests by Spark, which spill to disk and merge
+copies before they are shuffled.  A hull counts as equal only if the 64-bit
+digests of both core and hull are.
 
 Defined results: a null text counts as empty; texts shorter than ``length`` stay
-whole; rows that repeat are texts of their own, so both lose what they share;
+whole; rows that repeat are places of their own, so both lose what they share;
 an empty table gives no rows.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,15 +36,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import saved, stored
+from tidewatch.llm.common import stored
 
 #: Bytes whose hash decides which suffixes are sampled.
 GRAM = 8
-#: Strings of a range after the first split; the next one gives single strings.
-RANGE = 26
+#: Strings of a range after each split but the last, which gives single strings.
+RANGES = (26, 5)
 #: Bytes of a long text that are sampled together.
 CHUNK = 1 << 20
-NODE = "row long, at long, offset int, core long, hull binary, start long, stop long"
+#: Ranges described together.
+NODES_AT_ONCE = 200_000
+#: What identifies a row: digests of its id and text.
+ROW = ["row", "check"]
+NODE = "row long, check long, at long, offset long, core long, hull long, start long, stop long"
 
 
 def sampled_suffixes(raw: bytes, length: int) -> np.ndarray:
@@ -73,80 +79,97 @@ def sampled_suffixes(raw: bytes, length: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
-def _nodes(row: int, raw: memoryview, before: int, size: int, at: int, ranges: list[tuple[int, int]], length: int) -> Iterator[tuple]:
-    """A row of ``NODE`` for each range of offsets, from a string's start to the sampled suffix at ``at``.
+def _digests(raws: list[bytes], of: np.ndarray, starts: np.ndarray, stops: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    digest = xxhash.xxh3_64_intdigest
+    places = zip(of.tolist(), starts.tolist(), stops.tolist(), seeds.tolist(), strict=True)
+    return np.fromiter((digest(raws[i][a:b], seed) for i, a, b, seed in places), np.uint64, len(of)).view(np.int64)
 
-    ``raw`` begins at byte ``before`` of a text of ``size`` bytes.
+
+def _nodes(texts: pd.DataFrame, of: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> pd.DataFrame:
+    """A row of ``NODE`` for each range of offsets, ``low`` to ``high``, from a string's start to the sampled suffix at ``at``.
+
+    ``of`` numbers the row of ``texts`` (``ROW``, ``raw``, ``before``, ``size``), which holds a text of ``size`` bytes from
+    byte ``before`` on.
     """
-    for low, high in ranges:
-        least, most = max(low, at + length - size), min(high, at)
-        if least > most:
-            continue
-        core = raw[at - low - before : at - high + length - before]
-        start, stop = at - most, at - least + length
-        # The offsets take part, so that a place never counts twice for one hull.
-        hull = xxhash.xxh3_128_digest(raw[start - before : stop - before], most << 20 | least)
-        yield row, at, low, np.uint64(xxhash.xxh3_64_intdigest(core, low)).astype(np.int64), hull, start, stop
+    raws, size, before = texts.raw.tolist(), texts["size"].to_numpy(np.int64), texts.before.to_numpy(np.int64)
+    least, most = np.maximum(low, at + length - size[of]), np.minimum(high, at)
+    of, at, low, high, least, most = (x[least <= most] for x in (of, at, low, high, least, most))
+    shift, start, stop = before[of], at - most, at - least + length
+    core = _digests(raws, of, at - low - shift, at - high + length - shift, low)
+    # The offsets take part, so that a place never counts twice for one hull.
+    hull = core if (low == high).all() else _digests(raws, of, start - shift, stop - shift, most << 20 | least)
+    rows = {c: texts[c].to_numpy(np.int64)[of] for c in ROW}
+    return pd.DataFrame({**rows, "at": at, "offset": low, "core": core, "hull": hull, "start": start, "stop": stop})
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in NODE.split(", ")])
+def _several(nodes: DataFrame) -> DataFrame:
+    """The cores that more than one row has."""
+    return stored(nodes.groupBy("core").count().where("count > 1").select("core"))
 
 
 def _judged(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes whose hull occurs again, and one node of each different hull of cores that have several."""
-    classes = saved(nodes.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "offset")).alias("one")))
-    repeated = nodes.join(classes.where("n > 1").select("hull"), "hull", "left_semi").select("row", "start", "stop")
-    several = classes.groupBy("core").count().where("count > 1").select("core")
-    return repeated, classes.join(several, "core", "left_semi").select("one.*")
+    """Where hulls lie that occur again, and one node of each different hull of cores that have several."""
+    shared = stored(nodes.join(_several(nodes), "core", "left_semi"))
+    one = [F.first(c).alias(c) for c in (*ROW, "at", "offset")]  # all from the same node
+    classes = stored(shared.groupBy("core", "hull").agg(F.count("*").alias("n"), *one))
+    repeated = shared.join(classes.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi").select(*ROW, "start", "stop")
+    return repeated, classes.join(_several(classes), "core", "left_semi").select(*ROW, "at", "offset")
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``row``, ``start`` and ``stop`` of strings that cover all repeated bytes of ``texts`` (``row``, ``raw``); they may overlap."""
+    """``start`` and ``stop`` of strings that cover all repeated bytes of ``texts`` (``ROW`` and ``raw``); they may overlap."""
     widest = length - length // 2
-    splits = [(low, min(low + RANGE - 1, widest)) for low in range(0, widest + 1, RANGE)]
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for row, raw in zip(batch.row, batch.raw, strict=True):
-                view = memoryview(raw)
-                for at in sampled_suffixes(raw, length).tolist():
-                    rows += _nodes(row, view, 0, len(raw), at, [(0, widest)], length)
-                if len(rows) > CHUNK // 8:
-                    yield _frame(rows)
-                    rows = []
-            yield _frame(rows)
+            batch["before"], batch["size"] = 0, batch.raw.map(len)
+            places = [sampled_suffixes(raw, length) for raw in batch.raw]
+            of, at = np.repeat(np.arange(len(batch)), list(map(len, places))), np.concatenate([np.zeros(0, np.int64), *places])
+            for i in range(0, len(at), NODES_AT_ONCE):
+                some = slice(i, i + NODES_AT_ONCE)
+                low = np.zeros(len(at[some]), np.int64)
+                yield _nodes(batch, of[some], at[some], low, low + widest, length)
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for row, raw, places in zip(batch.row, batch.raw, batch.places, strict=True):
+            for *row, raw, places in zip(batch.row, batch.check, batch.raw, batch.places, strict=True):
                 for at in places:
                     before = max(0, at - widest)
-                    rows.append((row, at, before, len(raw), raw[before : at + length]))
-                if len(rows) > CHUNK // 64:
-                    yield pd.DataFrame(rows, columns=["row", "at", "before", "size", "raw"])
+                    rows.append((*row, at, before, len(raw), raw[before : at + length]))
+                if len(rows) > NODES_AT_ONCE // 10:
+                    yield pd.DataFrame(rows, columns=[*ROW, "at", "before", "size", "raw"])
                     rows = []
-            yield pd.DataFrame(rows, columns=["row", "at", "before", "size", "raw"])
+            yield pd.DataFrame(rows, columns=[*ROW, "at", "before", "size", "raw"])
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first in range(0, len(batch), 1_000):
-                rows = []
-                for row in batch[first : first + 1_000].itertuples(index=False):
-                    low = row.offset
-                    ranges = splits if low < 0 else [(i, i) for i in range(low, min(low + RANGE, widest + 1))]
-                    rows += _nodes(row.row, memoryview(row.raw), row.before, row.size, row.at, ranges, length)
-                yield _frame(rows)
+    def split(width: int, step: int):
+        """Splits ranges of ``width`` offsets, given by their lowest one, into ranges of ``step``."""
+
+        def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            steps = np.arange(0, width, step)
+            for batch in batches:
+                for i in range(0, len(batch), NODES_AT_ONCE // len(steps)):
+                    some = batch[i : i + NODES_AT_ONCE // len(steps)]
+                    of, last = np.repeat(np.arange(len(some)), len(steps)), np.minimum(some.offset.to_numpy(np.int64) + width - 1, widest)
+                    low = some.offset.to_numpy(np.int64)[of] + np.tile(steps, len(some))
+                    inside = low <= last[of]
+                    of, low = of[inside], low[inside]
+                    yield _nodes(some, of, some["at"].to_numpy(np.int64)[of], low, np.minimum(low + step - 1, last[of]), length)
+
+        return each
 
     long_enough = texts.where(F.length("raw") >= length)
-    whole, undecided = _judged(saved(long_enough.mapInPandas(sample, NODE)))
-    places = undecided.groupBy("row").agg(F.collect_list("at").alias("places"))
-    near = saved(long_enough.join(places, "row").mapInPandas(around, "row long, at long, before long, size long, raw binary"))
-    ranges, undecided = _judged(saved(near.withColumn("offset", F.lit(-1)).mapInPandas(split, NODE)))
-    single, _ = _judged(saved(near.join(undecided, ["row", "at"]).mapInPandas(split, NODE)))
-    return whole.unionByName(ranges).unionByName(single)
+    whole, undecided = _judged(stored(long_enough.mapInPandas(sample, NODE)))
+    places = stored(undecided.groupBy(*ROW).agg(F.collect_list("at").alias("places")))
+    context = "row long, check long, at long, before long, size long, raw binary"
+    near = stored(long_enough.join(places, ROW).select(*ROW, "raw", "places").mapInPandas(around, context))
+    found, wanted, width = [whole], near.withColumn("offset", F.lit(0)), widest + 1
+    for step in RANGES:
+        repeated, undecided = _judged(stored(wanted.mapInPandas(split(width, step), NODE)))
+        found.append(repeated)
+        wanted, width = near.join(undecided, [*ROW, "at"]), step
+    single = stored(wanted.mapInPandas(split(width, 1), NODE).select(*ROW, "core", "start", "stop"))
+    return reduce(DataFrame.unionByName, found, single.join(_several(single), "core", "left_semi").drop("core"))
 
 
 def _merged(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
@@ -161,10 +184,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
 
     Kept bytes are binary, as a run may begin or end inside a character.
     """
-    raw = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("key"), raw.alias("raw")))
-    spans = repeated_spans(texts.select("row", "raw"), length)
-    by_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    key, text = F.col(id_column), F.coalesce(F.col(text_column), F.lit(""))
+    texts = docs.select(key.alias("key"), F.xxhash64(key, text).alias("row"), F.xxhash64(text, key).alias("check"), text.cast("binary").alias("raw"))
+    spans = repeated_spans(texts.drop("key"), length)
+    by_row = stored(spans.groupBy(*ROW).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
     @F.pandas_udf("removed array<struct<start:long,stop:long>>, kept binary")
     def cut(raws: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -177,5 +200,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
             rows.append(([{"start": a, "stop": b} for a, b in removed], kept))
         return pd.DataFrame(rows, columns=["removed", "kept"])
 
-    cleaned = texts.join(by_row, "row", "left").select("key", F.length("raw").cast("long").alias("n_bytes"), cut("raw", "spans").alias("cut"))
+    cleaned = texts.join(by_row, ROW, "left").select("key", F.length("raw").cast("long").alias("n_bytes"), cut("raw", "spans").alias("cut"))
     return cleaned.select(F.col("key").alias(id_column), "n_bytes", "cut.removed", "cut.kept")
