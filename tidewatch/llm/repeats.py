@@ -102,18 +102,19 @@ def _nodes(texts: pd.DataFrame, of: np.ndarray, at: np.ndarray, low: np.ndarray,
     return pd.DataFrame({**rows, "at": at, "offset": low, "core": core, "hull": hull, "start": start, "stop": stop})
 
 
-def _several(nodes: DataFrame) -> DataFrame:
-    """The cores that more than one row has."""
-    return stored(nodes.groupBy("core").count().where("count > 1").select("core"))
-
-
 def _judged(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where hulls lie that occur again, and one node of each different hull of cores that have several."""
-    shared = stored(nodes.join(_several(nodes), "core", "left_semi"))
+    """Where hulls lie that occur again, and one node of each different hull of cores that have several.
+
+    Most repeated cores have one hull, so counting by core settles their nodes; only the others are compared by hull.
+    """
+    cores = nodes.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("low"), F.max("hull").alias("high"))
+    shared = nodes.join(stored(cores.where("n > 1").select("core", (F.col("low") != F.col("high")).alias("open"))), "core")
+    open_ = stored(shared.where("open").drop("open"))
     one = [F.first(c).alias(c) for c in (*ROW, "at", "offset")]  # all from the same node
-    classes = stored(shared.groupBy("core", "hull").agg(F.count("*").alias("n"), *one))
-    repeated = shared.join(classes.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi").select(*ROW, "start", "stop")
-    return repeated, classes.join(_several(classes), "core", "left_semi").select(*ROW, "at", "offset")
+    classes = stored(open_.groupBy("core", "hull").agg(F.count("*").alias("n"), *one))
+    again = open_.join(classes.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi")
+    spans = [*ROW, "start", "stop"]
+    return shared.where("not open").select(spans).unionByName(again.select(spans)), classes.select(*ROW, "at", "offset")
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -168,15 +169,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         repeated, undecided = _judged(stored(wanted.mapInPandas(split(width, step), NODE)))
         found.append(repeated)
         wanted, width = near.join(undecided, [*ROW, "at"]), step
-    single = stored(wanted.mapInPandas(split(width, 1), NODE).select(*ROW, "core", "start", "stop"))
-    return reduce(DataFrame.unionByName, found, single.join(_several(single), "core", "left_semi").drop("core"))
+    single, _ = _judged(stored(wanted.mapInPandas(split(width, 1), NODE)))
+    return reduce(DataFrame.unionByName, found, single)
 
 
-def _merged(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
+def _merged(starts: np.ndarray, stops: np.ndarray) -> list[dict[str, int]]:
     order = np.argsort(starts, kind="stable")
     starts, stops = starts[order], np.maximum.accumulate(stops[order])
     first = np.append(True, starts[1:] > stops[:-1])
-    return list(zip(starts[first].tolist(), stops[np.append(first[1:], True)].tolist(), strict=True))
+    return [{"start": a, "stop": b} for a, b in zip(starts[first].tolist(), stops[np.append(first[1:], True)].tolist(), strict=True)]
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -187,18 +188,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     key, text = F.col(id_column), F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(key.alias("key"), F.xxhash64(key, text).alias("row"), F.xxhash64(text, key).alias("check"), text.cast("binary").alias("raw"))
     spans = repeated_spans(texts.drop("key"), length)
-    by_row = stored(spans.groupBy(*ROW).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-
-    @F.pandas_udf("removed array<struct<start:long,stop:long>>, kept binary")
-    def cut(raws: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = []
-        for raw, spans in zip(raws, found, strict=True):
-            places = np.array([(s["start"], s["stop"]) for s in spans], np.int64) if spans is not None else np.zeros((0, 2), np.int64)
-            removed = _merged(places[:, 0], places[:, 1]) if len(places) else []
-            edges = [0, *(edge for run in removed for edge in run), len(raw)]
-            kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            rows.append(([{"start": a, "stop": b} for a, b in removed], kept))
-        return pd.DataFrame(rows, columns=["removed", "kept"])
-
-    cleaned = texts.join(by_row, ROW, "left").select("key", F.length("raw").cast("long").alias("n_bytes"), cut("raw", "spans").alias("cut"))
-    return cleaned.select(F.col("key").alias(id_column), "n_bytes", "cut.removed", "cut.kept")
+
+    @F.pandas_udf("array<struct<start:long,stop:long>>")
+    def runs(starts: pd.Series, stops: pd.Series) -> pd.Series:
+        return pd.Series([_merged(np.asarray(a), np.asarray(b)) for a, b in zip(starts, stops, strict=True)])
+
+    by_row = spans.groupBy(*ROW).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    removed = stored(by_row.select(*ROW, runs("spans.start", "spans.stop").alias("removed")))
+
+    @F.pandas_udf("binary")
+    def without(raws: pd.Series, removed: pd.Series) -> pd.Series:
+        kept = []
+        for raw, found in zip(raws, removed, strict=True):
+            edges = [0, *(edge for run in found for edge in (run["start"], run["stop"])), len(raw)]
+            kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+        return pd.Series(kept, dtype=object)
+
+    none = F.array().cast("array<struct<start:long,stop:long>>")
+    found = texts.join(removed, ROW, "left").withColumn("removed", F.coalesce("removed", none))
+    return found.select(F.col("key").alias(id_column), F.length("raw").cast("long").alias("n_bytes"), "removed", without("raw", "removed").alias("kept"))
