@@ -46,3 +46,22 @@ def user_top_hashtags(
     counts = A.count_by(occ, ["user_id", "hashtag"])
     ranked = R.top_k_per_group(counts.join(heavy, "user_id"), ["user_id"], "hashtag", k)
     return ranked.select("user_id", "posts", "rank", "hashtag", "count")
+
+
+def home_countries(posts: DataFrame) -> DataFrame:
+    """The country that most posts of each account name (ties: the first in code point order); accounts without any have no row."""
+    named = posts.where(F.col("country").isNotNull()).select("user_id", "country", "tweet_id").distinct()
+    counts = named.groupBy("user_id", "country").agg(F.count("*").alias("posts"))
+    return counts.groupBy("user_id").agg(F.min(F.struct((-F.col("posts")).alias("order"), "country"))["country"].alias("home"))
+
+
+def located_posts(posts: DataFrame) -> DataFrame:
+    """Every post row with its own country or else its author's home, and ``origin``, which of the two it is.
+
+    Only rows without a country are joined with the homes.
+    """
+    rows = posts.select("tweet_id", "source_file", "user_id", "country")
+    own = rows.where(F.col("country").isNotNull()).withColumn("origin", F.lit("post"))
+    placed = rows.where(F.col("country").isNull()).drop("country").join(home_countries(posts), "user_id", "left")
+    origin = F.when(F.col("home").isNotNull(), "author").alias("origin")
+    return own.unionByName(placed.select("tweet_id", "source_file", "user_id", F.col("home").alias("country"), origin))

@@ -22,7 +22,7 @@ from tidewatch.operators import filters as FL
 from tidewatch.operators import ranking as R
 from tidewatch.operators import sketches as SK
 from tidewatch.operators import tokens as TK
-from tidewatch.plans import accounts, ingest, keywords, origins, sentiment, spread, trends
+from tidewatch.plans import accounts, annotators, bursts, ingest, keywords, origins, phrases, sentiment, spellings, spread, trends
 from tidewatch.sinks import files
 from tidewatch.sources import dumps, stop_words, tables, watch_terms
 
@@ -412,6 +412,33 @@ def influential_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.influential_accounts(tables.read_posts(spark, data_dir), tables.read_tweet_links(spark, data_dir, "retweet"))
 
 
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag was used far more than usual, and how strongly."""
+    return bursts.hashtag_bursts(_posts(spark, data_dir), stop_set(spark, data_dir))
+
+
+def annotator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each annotator takes one sentiment for another; writes every labelled post's probabilities."""
+    rates, posts = annotators.annotator_reliability(tables.read_tweet_labels(spark, data_dir))
+    posts.write.mode("overwrite").parquet(f"{session.job_dir(spark, 'annotator_reliability', data_dir)}/posts")
+    return rates
+
+
+def trending_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two or three words that occur together more often than chance allows."""
+    return phrases.trending_phrases(tables.read_posts(spark, data_dir), stop_set(spark, data_dir))
+
+
+def hashtag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag with the spelling that stands for it."""
+    return spellings.hashtag_spellings(hashtag_counts(spark, data_dir))
+
+
+def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with their own country or the one their author usually posts from."""
+    return accounts.located_posts(_posts(spark, data_dir))
+
+
 def rising_words(
     spark: SparkSession, data_dir: str, before=DEFAULT_DUMPS[:2], after=DEFAULT_DUMPS[2:], lists=("english", "twitter_extra"), k: int = 10
 ) -> DataFrame:

@@ -33,12 +33,14 @@ HOLD_OUT_MODULUS = 5
 FEATURES = 1 << 16
 
 
+def clean_labels(labels: DataFrame) -> DataFrame:
+    """All labels that name a sentiment, as ``label``."""
+    return labels.withColumn("label", F.lower(F.btrim(F.col("sentiment"), F.lit(EDGE_CHARS)))).where(F.col("label").isin(*SENTIMENTS))
+
+
 def current_labels(labels: DataFrame) -> DataFrame:
     """One valid label per post: the latest by labeled_at, then label_id."""
-    cleaned = labels.select(
-        "tweet_id", "label_id", "labeled_at", F.lower(F.btrim(F.col("sentiment"), F.lit(EDGE_CHARS))).alias("label")
-    ).where(F.col("label").isin(*SENTIMENTS))
-    latest = cleaned.groupBy("tweet_id").agg(
+    latest = clean_labels(labels).groupBy("tweet_id").agg(
         F.max_by("label", F.struct("labeled_at", "label_id")).alias("label")
     )
     return latest
