@@ -52,8 +52,11 @@ NODE = "row long, check long, at long, offset long, core long, hull long, start
 
 
 def sampled_suffixes(raw: bytes, length: int) -> np.ndarray:
-    """Where the sampled suffixes of a text start: for each string of ``length`` bytes, the first lowest hash in its first half."""
-    half, found = length // 2, []
+    """The sampled suffixes of a text: for each string of ``length`` bytes, the one with the first lowest hash in its first half.
+
+    Columns: where the suffix starts, and the least and greatest offset to it from the strings that chose it.
+    """
+    half, found = length // 2, [np.zeros((0, 3), np.int64)]
     span = length - half + 1  # starts of grams that one string chooses from
     gram = min(GRAM, half)
     for first in range(0, len(raw) - length + 1, CHUNK):
@@ -75,8 +78,12 @@ def sampled_suffixes(raw: bytes, length: int) -> np.ndarray:
         up = np.minimum.accumulate(blocks, axis=1).ravel()
         down = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         lowest = np.minimum(down[: n - span + 1], up[span - 1 : n]) & np.uint64(0xFFFFFFFF)
-        found.append(first + lowest[np.append(True, lowest[1:] != lowest[:-1])].astype(np.int64))
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        edges = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1], [True]]))
+        at = lowest[edges[:-1]].astype(np.int64)
+        found.append(np.stack([first + at, at - edges[1:] + 1, at - edges[:-1]], axis=1))
+    found = np.concatenate(found)
+    new = np.append(True, found[1:, 0] != found[:-1, 0])[: len(found)]  # chunks may end between strings that share a suffix
+    return np.stack([found[new, 0], found[np.append(new[1:], True)[: len(found)], 1], found[new, 2]], axis=1)
 
 
 def _digests(raws: list[bytes], of: np.ndarray, starts: np.ndarray, stops: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -85,14 +92,15 @@ def _digests(raws: list[bytes], of: np.ndarray, starts: np.ndarray, stops: np.nd
     return np.fromiter((digest(raws[i][a:b], seed) for i, a, b, seed in places), np.uint64, len(of)).view(np.int64)
 
 
-def _nodes(texts: pd.DataFrame, of: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> pd.DataFrame:
+def _nodes(texts: pd.DataFrame, of: np.ndarray, at: np.ndarray, low, high, least, most, length: int) -> pd.DataFrame:
     """A row of ``NODE`` for each range of offsets, ``low`` to ``high``, from a string's start to the sampled suffix at ``at``.
 
+    The core belongs to the whole range, the hull to its offsets from ``least`` to ``most``, as far as the text reaches.
     ``of`` numbers the row of ``texts`` (``ROW``, ``raw``, ``before``, ``size``), which holds a text of ``size`` bytes from
     byte ``before`` on.
     """
     raws, size, before = texts.raw.tolist(), texts["size"].to_numpy(np.int64), texts.before.to_numpy(np.int64)
-    least, most = np.maximum(low, at + length - size[of]), np.minimum(high, at)
+    least, most = np.maximum(least, at + length - size[of]), np.minimum(most, at)
     of, at, low, high, least, most = (x[least <= most] for x in (of, at, low, high, least, most))
     shift, start, stop = before[of], at - most, at - least + length
     core = _digests(raws, of, at - low - shift, at - high + length - shift, low)
@@ -102,19 +110,18 @@ def _nodes(texts: pd.DataFrame, of: np.ndarray, at: np.ndarray, low: np.ndarray,
     return pd.DataFrame({**rows, "at": at, "offset": low, "core": core, "hull": hull, "start": start, "stop": stop})
 
 
-def _judged(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where hulls lie that occur again, and one node of each different hull of cores that have several.
+def _shared(nodes: DataFrame) -> DataFrame:
+    """The nodes whose core another one has too."""
+    return nodes.join(stored(nodes.groupBy("core").count().where("count > 1").select("core")), "core", "left_semi")
 
-    Most repeated cores have one hull, so counting by core settles their nodes; only the others are compared by hull.
-    """
-    cores = nodes.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("low"), F.max("hull").alias("high"))
-    shared = nodes.join(stored(cores.where("n > 1").select("core", (F.col("low") != F.col("high")).alias("open"))), "core")
-    open_ = stored(shared.where("open").drop("open"))
-    one = [F.first(c).alias(c) for c in (*ROW, "at", "offset")]  # all from the same node
-    classes = stored(open_.groupBy("core", "hull").agg(F.count("*").alias("n"), *one))
-    again = open_.join(classes.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi")
-    spans = [*ROW, "start", "stop"]
-    return shared.where("not open").select(spans).unionByName(again.select(spans)), classes.select(*ROW, "at", "offset")
+
+def _judged(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where hulls lie that occur again, and one node of each different hull of cores that have several."""
+    shared = stored(_shared(nodes))
+    one = [F.first(c).alias(c) for c in (*ROW, "at", "offset", "start", "stop")]  # all from the same node
+    classes = stored(shared.groupBy("core", "hull").agg(F.count("*").alias("n"), *one))
+    repeated = shared.join(classes.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi")
+    return repeated.select(*ROW, "start", "stop"), _shared(classes)
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -125,23 +132,24 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             batch["before"], batch["size"] = 0, batch.raw.map(len)
             places = [sampled_suffixes(raw, length) for raw in batch.raw]
-            of, at = np.repeat(np.arange(len(batch)), list(map(len, places))), np.concatenate([np.zeros(0, np.int64), *places])
-            for i in range(0, len(at), NODES_AT_ONCE):
-                some = slice(i, i + NODES_AT_ONCE)
-                low = np.zeros(len(at[some]), np.int64)
-                yield _nodes(batch, of[some], at[some], low, low + widest, length)
+            of, places = np.repeat(np.arange(len(batch)), list(map(len, places))), np.concatenate([np.zeros((0, 3), np.int64), *places])
+            for i in range(0, len(of), NODES_AT_ONCE):
+                at, least, most = places[i : i + NODES_AT_ONCE].T
+                low = np.zeros(len(at), np.int64)
+                yield _nodes(batch, of[i : i + NODES_AT_ONCE], at, low, low + widest, least, most, length)
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for *row, raw, places in zip(batch.row, batch.check, batch.raw, batch.places, strict=True):
-                for at in places:
+                for place in places:
+                    at, least, most = place["at"], place["at"] + length - place["stop"], place["at"] - place["start"]
                     before = max(0, at - widest)
-                    rows.append((*row, at, before, len(raw), raw[before : at + length]))
+                    rows.append((*row, at, least, most, before, len(raw), raw[before : at + length]))
                 if len(rows) > NODES_AT_ONCE // 10:
-                    yield pd.DataFrame(rows, columns=[*ROW, "at", "before", "size", "raw"])
+                    yield pd.DataFrame(rows, columns=[*ROW, "at", "least", "most", "before", "size", "raw"])
                     rows = []
-            yield pd.DataFrame(rows, columns=[*ROW, "at", "before", "size", "raw"])
+            yield pd.DataFrame(rows, columns=[*ROW, "at", "least", "most", "before", "size", "raw"])
 
     def split(width: int, step: int):
         """Splits ranges of ``width`` offsets, given by their lowest one, into ranges of ``step``."""
@@ -153,24 +161,26 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     some = batch[i : i + NODES_AT_ONCE // len(steps)]
                     of, last = np.repeat(np.arange(len(some)), len(steps)), np.minimum(some.offset.to_numpy(np.int64) + width - 1, widest)
                     low = some.offset.to_numpy(np.int64)[of] + np.tile(steps, len(some))
-                    inside = low <= last[of]
-                    of, low = of[inside], low[inside]
-                    yield _nodes(some, of, some["at"].to_numpy(np.int64)[of], low, np.minimum(low + step - 1, last[of]), length)
+                    high = np.minimum(low + step - 1, last[of])
+                    # Only ranges with offsets of the suffix's own strings; others have a suffix of theirs.
+                    own = (low <= high) & (low <= some.most.to_numpy(np.int64)[of]) & (high >= some.least.to_numpy(np.int64)[of])
+                    of, low, high = of[own], low[own], high[own]
+                    yield _nodes(some, of, some["at"].to_numpy(np.int64)[of], low, high, low, high, length)
 
         return each
 
     long_enough = texts.where(F.length("raw") >= length)
     whole, undecided = _judged(stored(long_enough.mapInPandas(sample, NODE)))
-    places = stored(undecided.groupBy(*ROW).agg(F.collect_list("at").alias("places")))
-    context = "row long, check long, at long, before long, size long, raw binary"
+    places = stored(undecided.groupBy(*ROW).agg(F.collect_list(F.struct("at", "start", "stop")).alias("places")))
+    context = "row long, check long, at long, least long, most long, before long, size long, raw binary"
     near = stored(long_enough.join(places, ROW).select(*ROW, "raw", "places").mapInPandas(around, context))
     found, wanted, width = [whole], near.withColumn("offset", F.lit(0)), widest + 1
     for step in RANGES:
         repeated, undecided = _judged(stored(wanted.mapInPandas(split(width, step), NODE)))
         found.append(repeated)
-        wanted, width = near.join(undecided, [*ROW, "at"]), step
-    single, _ = _judged(stored(wanted.mapInPandas(split(width, 1), NODE)))
-    return reduce(DataFrame.unionByName, found, single)
+        wanted, width = near.join(undecided.select(*ROW, "at", "offset"), [*ROW, "at"]), step
+    single = stored(wanted.mapInPandas(split(width, 1), NODE).select(*ROW, "core", "start", "stop"))
+    return reduce(DataFrame.unionByName, found, _shared(single).drop("core"))
 
 
 def _merged(starts: np.ndarray, stops: np.ndarray) -> list[dict[str, int]]:
