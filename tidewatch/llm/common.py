@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Iterable
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,9 @@ def strings(values: Iterable[str]) -> pd.Series:
     return pd.Series(list(values), dtype=object)
 
 
-def hashes(terms: Collection[str]) -> np.ndarray:
+def hashes(terms: Collection[str], seed: int = 0) -> np.ndarray:
     """The 64-bit hash of each term, signed as Spark's ``long``."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms)).view(np.int64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, terms, repeat(seed)), np.uint64, len(terms)).view(np.int64)
 
 
 class TermValues:

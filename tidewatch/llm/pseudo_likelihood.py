@@ -15,18 +15,16 @@ rows score alike; an empty table gives no rows.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import TermValues, saved, strings
+from tidewatch.llm.common import TermValues, hashes, saved, strings
 
 CLASSES, CLASS_WORDS = 32, 64
 VOCABULARY = CLASSES * CLASS_WORDS
@@ -41,6 +39,8 @@ POSITIONS = 8_192
 #: A word's id, the log of its count if its id is shared, and whether that count is still to be joined, by the hash.
 ENTRY = np.dtype([("id", "<u2"), ("log", "f8"), ("rare", "?"), ("hash", "i8")])
 WORDS_AT_ONCE = 100_000
+#: That of Spark's ``xxhash64``, by which counts are joined.
+HASH_SEED = 42
 #: Different words a task counts before it passes their counts on.
 COUNTED_WORDS = 500_000
 
@@ -181,11 +181,6 @@ def common_words(counts: DataFrame) -> dict[str, int]:
     return dict(zip(rows.word, map(int, rows.n), strict=True))
 
 
-def _hash(word: str) -> int:
-    """Spark's ``xxhash64`` of a word."""
-    return int(np.uint64(xxhash.xxh64_intdigest(word, 42)).astype(np.int64))
-
-
 def masked_steps(number: int, rounds: int, masked_every: int) -> range:
     """The first words that a round masks; all rounds together begin at each of ``masked_every`` words."""
     return range(number % masked_every, masked_every, rounds)
@@ -205,21 +200,34 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         first = {word: i for i, word in enumerate(islice(common.value, FREQUENT))}
 
         def entries(words: list[str]) -> np.ndarray:
-            out = np.zeros(len(words), ENTRY)
-            for i, word in enumerate(words):
-                if word in first:
-                    out[i] = first[word], 0.0, False, 0
-                else:
-                    hashed, n = _hash(word), common.value.get(word)
-                    out[i] = FREQUENT + hashed % (VOCABULARY - FREQUENT), math.log(n or 1), n is None, hashed
+            out, n = np.zeros(len(words), ENTRY), np.array([common.value.get(w, 0) for w in words], np.int64)
+            own = np.array([first.get(w, -1) for w in words], np.int64)
+            out["hash"] = hashes(words, HASH_SEED)
+            out["id"] = np.where(own >= 0, own, FREQUENT + out["hash"] % (VOCABULARY - FREQUENT))
+            out["log"] = np.where(own >= 0, 0.0, np.log(np.maximum(n, 1)))
+            out["rare"] = n == 0
             return out
 
         known, rows = TermValues(entries), []
+
+        def add(texts: list[list[str]]) -> None:
+            words = list(chain.from_iterable(texts))
+            found = np.concatenate([np.zeros(0, ENTRY), *(known.of(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE))])
+            edges = np.cumsum([0, *map(len, texts)])
+            ids, logs = np.ascontiguousarray(found["id"]), np.append(0.0, np.cumsum(found["log"]))
+            rare = np.flatnonzero(found["rare"])
+            others, own = found["hash"][rare], np.searchsorted(rare, edges)
+            for i in range(len(texts)):
+                rows.append((ids[edges[i] : edges[i + 1]].tobytes(), logs[edges[i + 1]] - logs[edges[i]], others[own[i] : own[i + 1]]))
+
+        waiting, size = [], 0
         for text in texts:
-            words = text.lower().split() if text else []
-            parts = [known.of(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
-            found = np.concatenate(parts) if parts else np.zeros(0, ENTRY)
-            rows.append((found["id"].tobytes(), found["log"].sum(), found["hash"][found["rare"]]))
+            waiting.append(text.lower().split() if text else [])
+            size += len(waiting[-1])
+            if size >= WORDS_AT_ONCE:
+                add(waiting)
+                waiting, size = [], 0
+        add(waiting)
         return pd.DataFrame(rows, columns=["ids", "logs", "others"])
 
     encoded = saved(docs.select(F.col(id_column), F.monotonically_increasing_id().alias("row"), encode(F.col(text_column)).alias("e")).select(id_column, "row", "e.*"))
