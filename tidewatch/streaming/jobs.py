@@ -22,6 +22,7 @@ from tidewatch.sources.tables import read_stop_lines
 from tidewatch.sources import stop_words
 from tidewatch.streaming import aggregates as SA
 from tidewatch.streaming import changelog
+from tidewatch.streaming import lifetimes
 from tidewatch.streaming import messages as M
 from tidewatch.streaming import surges
 from tidewatch.streaming.hours import run_by_hour
@@ -131,6 +132,22 @@ def stream_post_volume_by_hour(spark: SparkSession, data_dir: str, files_per_bat
     return run_by_hour(stream, folder, SA.volume_hours, "window_start timestamp, posts bigint").select("window_start", "posts")
 
 
+def stream_deletion_delays(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """How long posts stood before they were deleted, whichever of post and notice arrived first."""
+    folder = _folder(spark, "stream_deletion_delays", data_dir)
+    events = lifetimes.life_events(M.classify_messages(_table_stream(spark, data_dir, files_per_batch)))
+    changelog.run_to_changelog(events, f"{folder}/changes", f"{folder}/checkpoint")
+    return lifetimes.deletion_delays(spark.read.schema(events.schema).parquet(f"{folder}/changes"))
+
+
+def stream_posting_sessions(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The spells in which each account posts without a break of more than 30 minutes, late posts included."""
+    folder = _folder(spark, "stream_posting_sessions", data_dir)
+    posts = M.post_messages(M.classify_messages(_table_stream(spark, data_dir, files_per_batch))).select("tweet_id", "user_id", "ts")
+    changelog.run_to_changelog(posts, f"{folder}/changes", f"{folder}/checkpoint")
+    return lifetimes.posting_sessions(spark.read.schema(posts.schema).parquet(f"{folder}/changes"))
+
+
 def stream_hashtag_surges(
     spark: SparkSession,
     data_dir: str,
