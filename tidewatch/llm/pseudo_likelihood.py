@@ -78,40 +78,44 @@ class WindowNetwork:
         self.weights["classes_bias"][:] = np.log(by_class.sum(axis=1) / by_class.sum())
 
     def _forward(self, ids: np.ndarray, positions: np.ndarray, gradients: dict[str, np.ndarray] | None = None) -> np.ndarray:
-        """Log-probability of the word at each position; adds to ``gradients`` if given."""
-        w = self.weights
-        positions = positions[np.argsort(ids[positions] // CLASS_WORDS, kind="stable")] if gradients is not None else positions
+        """Log-probability of the word at each position; adds to ``gradients`` if given.
+
+        Positions are sorted by the class of their word, so that each class is a slice; from the hidden layer on, they are columns.
+        """
+        w, order = self.weights, np.argsort(ids[positions] // CLASS_WORDS, kind="stable")
+        positions, columns = positions[order], np.arange(len(positions))
         around = ids[positions[:, None] + AROUND]
         inputs = w["embedding"][around].reshape(len(positions), -1)
-        hidden = np.tanh(inputs @ w["mixing"] + w["mixing_bias"])
+        hidden = np.ascontiguousarray(np.tanh(inputs @ w["mixing"] + w["mixing_bias"]).T)
         word_class, word = np.divmod(ids[positions], CLASS_WORDS)
-        rows = np.arange(len(positions))
-        of_class = _log_softmax(hidden @ w["classes"] + w["classes_bias"])
-        out = of_class[rows, word_class]
-        order = np.argsort(word_class, kind="stable")
-        edges = np.searchsorted(word_class[order], np.arange(CLASSES + 1))
-        back = np.zeros_like(hidden)
+        edges = np.searchsorted(word_class, np.arange(CLASSES + 1))
+        found, error = _softmax(w["classes"].T @ hidden + w["classes_bias"][:, None], word_class, columns)
+        if gradients is not None:
+            error[word_class, columns] -= 1
+            gradients["classes"] += hidden @ error.T
+            gradients["classes_bias"] += error.sum(axis=1)
+            back = w["classes"] @ error
         for k in range(CLASSES):
-            of = order[edges[k] : edges[k + 1]]
-            if not len(of):
+            of = slice(edges[k], edges[k + 1])
+            if of.start == of.stop:
                 continue
-            in_class = _log_softmax(hidden[of] @ w["words"][k] + w["words_bias"][k])
-            out[of] += in_class[np.arange(len(of)), word[of]]
+            at = word[of], columns[: of.stop - of.start]
+            in_class, error = _softmax(w["words"][k].T @ hidden[:, of] + w["words_bias"][k][:, None], *at)
+            found[of] += in_class
             if gradients is not None:
-                error = np.exp(in_class)
-                error[np.arange(len(of)), word[of]] -= 1
-                gradients["words"][k] += hidden[of].T @ error
-                gradients["words_bias"][k] += error.sum(axis=0)
-                back[of] = error @ w["words"][k].T
+                error[at] -= 1
+                gradients["words"][k] += hidden[:, of] @ error.T
+                gradients["words_bias"][k] += error.sum(axis=1)
+                back[:, of] += w["words"][k] @ error
         if gradients is not None:
-            error = np.exp(of_class)
-            error[rows, word_class] -= 1
-            gradients["classes"] += hidden.T @ error
-            gradients["classes_bias"] += error.sum(axis=0)
-            back = (back + error @ w["classes"].T) * (1 - hidden * hidden)
-            gradients["mixing"] += inputs.T @ back
-            gradients["mixing_bias"] += back.sum(axis=0)
-            np.add.at(gradients["embedding"], around.ravel(), (back @ w["mixing"].T).reshape(-1, WIDTH))
+            back *= 1 - hidden * hidden
+            gradients["mixing"] += (back @ inputs).T
+            gradients["mixing_bias"] += back.sum(axis=1)
+            to_inputs = (back.T @ w["mixing"].T).reshape(-1, WIDTH)
+            for i in range(WIDTH):
+                gradients["embedding"][:, i] += np.bincount(around.ravel(), to_inputs[:, i], VOCABULARY + 1)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def train(self, ids: np.ndarray, positions: np.ndarray, rate: float = 0.05) -> None:
@@ -128,9 +132,14 @@ class WindowNetwork:
         return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probabilities at the given places, and all probabilities; those of each column sum to 1."""
+    x -= x.max(axis=0)
+    wanted = x[rows, columns]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    x /= total
+    return wanted - np.log(total), x
 
 
 def _joined(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
