@@ -22,7 +22,7 @@ from tidewatch.operators import filters as FL
 from tidewatch.operators import ranking as R
 from tidewatch.operators import sketches as SK
 from tidewatch.operators import tokens as TK
-from tidewatch.plans import accounts, annotators, bursts, ingest, keywords, origins, phrases, sentiment, spellings, spread, trends
+from tidewatch.plans import accounts, annotators, bursts, ingest, keywords, origins, phrases, sentiment, spellings, spread, topics, trends
 from tidewatch.sinks import files
 from tidewatch.sources import dumps, stop_words, tables, watch_terms
 
@@ -434,6 +434,16 @@ def hashtag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.hashtag_spellings(hashtag_counts(spark, data_dir))
 
 
+def hashtag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags sorted into topics by which are used together."""
+    return topics.hashtag_topics(hashtag_cooccurrence_pairs(spark, data_dir), hashtag_counts(spark, data_dir))
+
+
+def hashtag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of three or more hashtags that posts use together again and again."""
+    return topics.hashtag_sets(extract_hashtags(spark, data_dir))
+
+
 def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with their own country or the one their author usually posts from."""
     return accounts.located_posts(_posts(spark, data_dir))

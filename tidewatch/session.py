@@ -8,6 +8,7 @@ shared by all executors.  The library never chooses a folder of its own.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,16 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like :func:`saved`, as a Parquet table, whose true size Spark knows.
+
+    Use it in loops of joins: a checkpoint passes on an estimate, which each join multiplies.
+    """
+    path = f"{ensure_checkpoint_dir(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def source_tag(data_dir: object, *parameters: object) -> str:
     """A short stable tag for an input and a job's parameters, so that their outputs never mix."""
     source = data_dir.rstrip("/") if isinstance(data_dir, str) else repr(data_dir)
