@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import TermValues, hashes, saved, strings
+from tidewatch.llm.common import hashes, saved, strings
 
 CLASSES, CLASS_WORDS = 32, 64
 VOCABULARY = CLASSES * CLASS_WORDS
@@ -190,6 +190,13 @@ def common_words(counts: DataFrame) -> dict[str, int]:
     return dict(zip(rows.word, map(int, rows.n), strict=True))
 
 
+def by_hash(words: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of ``words`` in order, with the rank of each word and the log of its count."""
+    found = hashes(words, HASH_SEED)
+    order = np.argsort(found)
+    return found[order], order, np.log(np.array(list(words.values()), float))[order]
+
+
 def masked_steps(number: int, rounds: int, masked_every: int) -> range:
     """The first words that a round masks; all rounds together begin at each of ``masked_every`` words."""
     return range(number % masked_every, masked_every, rounds)
@@ -202,26 +209,27 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """
     context = docs.sparkSession.sparkContext
     counts = saved(word_counts(docs, text_column))
-    common = context.broadcast(common_words(counts))  # bounded by COMMON
+    common = context.broadcast(by_hash(common_words(counts)))  # bounded by COMMON
 
     @F.pandas_udf("ids binary, logs double, others array<long>")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        first = {word: i for i, word in enumerate(islice(common.value, FREQUENT))}
+        known, ranks, known_logs = common.value
+        rows = []
 
         def entries(words: list[str]) -> np.ndarray:
-            out, n = np.zeros(len(words), ENTRY), np.array([common.value.get(w, 0) for w in words], np.int64)
-            own = np.array([first.get(w, -1) for w in words], np.int64)
+            out = np.zeros(len(words), ENTRY)
             out["hash"] = hashes(words, HASH_SEED)
-            out["id"] = np.where(own >= 0, own, FREQUENT + out["hash"] % (VOCABULARY - FREQUENT))
-            out["log"] = np.where(own >= 0, 0.0, np.log(np.maximum(n, 1)))
-            out["rare"] = n == 0
+            at = np.minimum(np.searchsorted(known, out["hash"]), len(known) - 1)
+            is_known = known[at] == out["hash"]
+            own = is_known & (ranks[at] < FREQUENT)
+            out["id"] = np.where(own, ranks[at], FREQUENT + out["hash"] % (VOCABULARY - FREQUENT))
+            out["log"] = np.where(is_known & ~own, known_logs[at], 0.0)
+            out["rare"] = ~is_known
             return out
 
-        known, rows = TermValues(entries), []
-
         def add(texts: list[list[str]]) -> None:
             words = list(chain.from_iterable(texts))
-            found = np.concatenate([np.zeros(0, ENTRY), *(known.of(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE))])
+            found = np.concatenate([np.zeros(0, ENTRY), *(entries(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE))])
             edges = np.cumsum([0, *map(len, texts)])
             ids, logs = np.ascontiguousarray(found["id"]), np.append(0.0, np.cumsum(found["log"]))
             rare = np.flatnonzero(found["rare"])
