@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -10,7 +11,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tidewatch import session
-from tidewatch.plans import jobs, spellings
+from tidewatch.plans import jobs, phrases, spellings
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 SENTIMENTS = ("positive", "negative", "neutral")
@@ -87,6 +88,19 @@ def test_phrases(spark, folder):
     assert got == want and (want or folder == "odd")
 
 
+def test_phrases_store_less_than_the_posts(spark):
+    """Made-up posts of rare words: only counts of pairs are kept, not every occurrence with its account."""
+    rows = [(u, " ".join(f"w{(u * 31 + k * k * 7) % 5_000}" for k in range(20))) for u in range(5_000)]
+
+    def stored() -> int:
+        root = session.checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+    before = stored()
+    phrases.trending_phrases(spark.createDataFrame(rows, "user_id long, text string"), []).count()
+    assert 0 < stored() - before < 2 * sum(len(text) for _, text in rows)
+
+
 def one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import text as T
-from tidewatch.session import saved
+from tidewatch.session import stored
+
+#: Tasks over which the accounts that use one phrase are dealt.
+SHARES = 8
 
 
 def word_places(text: str, stop: Iterable[str]) -> Column:
@@ -36,36 +39,61 @@ def _surprise(both: Column, first: Column, second: Column, total: Column) -> Col
     return F.when(both * total > first * second, 2 * sums)
 
 
+def phrase_counts(posts: DataFrame, stop: Iterable[str], least_accounts: int) -> DataFrame:
+    """``n`` occurrences and ``accounts`` of every pair ``x y`` (``z`` is null) and of triples that enough accounts use.
+
+    A pair also has its occurrences ``followed`` and ``preceded`` by a third word.  Each occurrence travels once, as a
+    triple; accounts are dealt into ``SHARES``, so that a phrase that all of them use is spread over tasks.
+    """
+    texts = posts.where(F.col("text").isNotNull()).groupBy("user_id", "text").agg(F.count("*").alias("n"))
+    places = texts.select("user_id", "n", word_places("text", stop).alias("w")).where(F.size("w") >= 2)
+    at = F.sequence(F.lit(1), F.size("w") - 1)
+
+    def run(i: Column) -> Column:
+        inside = F.when(i > 1, F.get("w", i - 2)).isNotNull()
+        return F.struct(*(F.get("w", i - 1 + k).alias(c) for k, c in enumerate("xyz")), inside.alias("inside"))
+
+    runs = F.filter(F.transform(at, run), lambda r: r["x"].isNotNull() & r["y"].isNotNull())
+    near = places.select("user_id", "n", F.explode(runs).alias("r")).select("user_id", "n", "r.*")
+    near = near.withColumn("share", F.pmod(F.hash("user_id"), F.lit(SHARES))).repartition("x", "y", "share")
+    pair = F.struct(F.lit(None).cast("string").alias("z"), F.when(F.col("z").isNotNull(), F.col("n")).otherwise(0).alias("followed"))
+    triple = F.struct("z", F.lit(0).cast("long").alias("followed"))
+    sizes = F.when(F.col("z").isNull(), F.array(pair)).otherwise(F.array(pair, triple))
+    preceded = F.when(F.col("inside"), F.col("n")).otherwise(0).alias("preceded")
+    each = near.select("x", "y", "share", "user_id", "n", preceded, F.explode(sizes).alias("s")).select("*", "s.*")
+    sums = [F.sum(c).alias(c) for c in ("n", "followed", "preceded")]
+    by_account = each.groupBy("x", "y", "z", "share", "user_id").agg(*sums)
+    counted = by_account.groupBy("x", "y", "z").agg(*sums, F.count("*").alias("accounts"))
+    return counted.where(F.col("z").isNull() | (F.col("accounts") >= least_accounts))
+
+
 def trending_phrases(posts: DataFrame, stop: Iterable[str], least_accounts: int = 5, least_score: float = 10.83) -> DataFrame:
     """Phrases that ``least_accounts`` accounts use, with their occurrences, accounts and score.
 
-    Occurrences are counted by phrase and account, then by phrase, so that an account that posts one text over and over
-    is one row.  The default least score is one that chance exceeds for one pair in a thousand.
+    The default least score is one that chance exceeds for one pair in a thousand.  What a triple is compared with
+    follows from the pairs: how often its first two words are followed by a word, and its last two preceded by one.
     """
-    places = posts.where(F.col("text").isNotNull()).select("user_id", word_places("text", stop).alias("w"))
-    at = F.sequence(F.lit(1), F.size("w") - 1)
-    runs = F.transform(at, lambda i: F.struct(*(F.get("w", i - 1 + k).alias(c) for k, c in enumerate("xyz"))))
-    near = places.where(F.size("w") >= 2).select("user_id", F.explode(F.filter(runs, lambda r: r["x"].isNotNull() & r["y"].isNotNull())).alias("r")).select("user_id", "r.*")
-    by_account = near.groupBy("x", "y", "z", "user_id").agg(F.count("*").alias("n"))
-    by_account = saved(by_account)
-
-    def counted(rows: DataFrame, *words: str) -> DataFrame:
-        return rows.groupBy(*words, "user_id").agg(F.sum("n").alias("n")).groupBy(*words).agg(F.sum("n").alias("n"), F.count("*").alias("accounts"))
-
-    def scored(phrases: DataFrame, first: list[str], second: list[str]) -> DataFrame:
-        total = phrases.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        wanted = phrases.where(F.col("accounts") >= least_accounts)
-        starts = phrases.groupBy(*first).agg(F.sum("n").alias("starting"))
-        ends = phrases.groupBy(*second).agg(F.sum("n").alias("ending"))
-        counts = [F.col(c).cast("double") for c in ("n", "starting", "ending")]
-        return wanted.join(starts, first).join(ends, second).withColumn("score", _surprise(*counts, F.lit(float(total))))
-
-    pairs = scored(saved(counted(by_account, "x", "y")), ["x"], ["y"])
-    triples = saved(counted(by_account.where("z is not null"), "x", "y", "z"))
-    keys = ["x", "y", "z", "n", "accounts"]
-    by_end, by_start = scored(triples, ["x", "y"], ["z"]), scored(triples, ["x"], ["y", "z"])
-    both = by_end.select(*keys, F.col("score").alias("one")).join(by_start.select("x", "y", "z", F.col("score").alias("other")), ["x", "y", "z"])
-    longer = both.where("one is not null and other is not null").withColumn("score", F.least("one", "other"))
+    phrases = stored(phrase_counts(posts, stop, least_accounts))
+    every = phrases.where("z is null").drop("z")
+    starts = every.groupBy("x").agg(F.sum("n").alias("starting"), F.sum("followed").alias("starting_three"))
+    ends = every.groupBy("y").agg(F.sum("n").alias("ending"), F.sum("preceded").alias("ending_three"))
+    total, total_three = (float(n or 0) for n in every.agg(F.sum("n"), F.sum("followed")).first())
+
+    def score(first: str, second: str, total: float) -> Column:
+        return _surprise(*(F.col(c).cast("double") for c in ("n", first, second)), F.lit(total))
+
+    # Each pair inside a triple is used by at least the accounts that use the triple.
+    wanted = every.where(F.col("accounts") >= least_accounts)
+    pairs = wanted.join(starts, "x").join(ends, "y").withColumn("score", score("starting", "ending", total))
+    triples = (
+        phrases.where("z is not null").select("x", "y", "z", "n", "accounts")
+        .join(wanted.select("x", "y", F.col("followed").alias("first_two")), ["x", "y"])
+        .join(wanted.select(F.col("x").alias("y"), F.col("y").alias("z"), F.col("preceded").alias("last_two")), ["y", "z"])
+        .join(starts, "x")
+        .join(ends.withColumnRenamed("y", "z"), "z")
+    )
+    by_end, by_start = score("first_two", "ending_three", total_three), score("starting_three", "last_two", total_three)
+    longer = triples.withColumn("score", F.when(by_end.isNotNull() & by_start.isNotNull(), F.least(by_end, by_start)))
 
     def shown(rows: DataFrame, *words: str) -> DataFrame:
         return rows.where(F.col("score") >= least_score).select(
