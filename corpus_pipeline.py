@@ -41,12 +41,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates, once if its row is repeated.
 
-    Texts without words form a group.  Only the ids to drop are joined with the texts, so a text travels only if its id
-    occurs more than once or if these ids are too many to broadcast.
+    Texts without words form a group.  Only the ids to drop and those that occur more than once are joined with the
+    texts, as tables of their own whose true size Spark knows, so texts travel only if these are too many to broadcast.
     """
-    groups = stored(simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows")))
-    once = docs.join(groups.filter("doc_id <> first or rows > 1").select("doc_id"), "doc_id", "left_anti")
-    again = docs.join(groups.filter("doc_id = first and rows > 1").select("doc_id"), "doc_id", "left_semi")
+    groups = saved(simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows")))
+    dropped = stored(groups.filter("doc_id <> first or rows > 1").select("doc_id"))
+    repeated = stored(groups.filter("doc_id = first and rows > 1").select("doc_id"))
+    once = docs.join(dropped, "doc_id", "left_anti")
+    again = docs.join(repeated, "doc_id", "left_semi")
     return once.unionByName(again.dropDuplicates(["doc_id"])).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -53,3 +53,18 @@ def test_columns_of_any_name_come_through(spark, tmp_path):
         got = stage(spark, docs, str(tmp_path))
         assert got.columns == docs.columns, name
         assert {tuple(r)[5:] for r in got.collect()} == {tuple(names)}, name
+
+
+def test_few_duplicates_do_not_move_the_texts(spark, tmp_path):
+    """Made-up texts, one in 100 a copy; ids of all of them would be too many to broadcast here, those to drop are not."""
+    words = "lake hill river stone cloud light evening quiet bird field".split()
+    rows = [(i, " ".join(random.Random(i % 9_900).choices(words, k=12)), "en", "s", 0) for i in range(10_000)]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2

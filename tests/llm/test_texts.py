@@ -103,6 +103,18 @@ def test_links_reach_the_last_bit(spark):
     assert sorted(got) == want
 
 
+def test_one_shuffle_serves_both_sides_of_the_fingerprint_join(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = simhash.fingerprint_links(spark.createDataFrame([(i, i * 0x9E3779B97F4A7) for i in range(50)], "id long, fingerprint long"))
+        links.collect()
+        plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ReusedExchange" in plan
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     own = {"aa": "kalo mira tenu sovi", "bb": "strach bleng wurst knopf"}

@@ -159,7 +159,7 @@ def pack(
     starts = in_parts.select("size_class", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("rows_before"))
     rests = (
         encoded.select(id_column, "part", "doc_tokens", "size_class", "row_in_class", F.col("rest").alias("content"), remainder)
-        .join(starts, ["size_class", "part"])
+        .join(F.broadcast(starts), ["size_class", "part"])  # at most one row for each length class and input partition
         .withColumn("rank", F.col("rows_before") + F.col("row_in_class"))
     )
     # At most one row for each length class and pattern, whatever the input's size.
@@ -167,7 +167,7 @@ def pack(
         slots, "size_class int, first_rank long, end_rank long, per_sequence long, first_sequence long"
     )
     fits = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
-    placed = saved(
+    placed = (
         rests.withColumnRenamed("size_class", "of_class")
         .join(F.broadcast(slot_table), (F.col("of_class") == F.col("size_class")) & fits, "left")
         .select(
@@ -194,7 +194,7 @@ def pack(
         (F.shiftleft(F.col("part") + 1, WHOLE_SEQUENCE_BITS) + F.col("first_block") + F.col("block")).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
     )
-    left_over = _laid_end_to_end(placed.filter("sequence_id is null"), sequences, sequence_tokens)
+    left_over = _laid_end_to_end(saved(placed.filter("sequence_id is null")), sequences, sequence_tokens)
     cut = F.col("length") < F.col("rest_length")
     recut = _cut_again(texts.drop("part"), left_over.filter(cut), tokenizer_path, end, id_column, keep, keep_type)
     return whole.unionByName(packed).unionByName(left_over.filter(~cut).select(columns)).unionByName(recut.select(columns))

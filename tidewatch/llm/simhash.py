@@ -70,35 +70,28 @@ def _variant_masks(max_bits: int) -> list[list[int]]:
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     """All pairs ``(a, b)`` of ids whose fingerprints differ in 1 to ``max_bits`` bits, each once.
 
-    ``fingerprints`` has one row ``(id, fingerprint)`` for each different fingerprint.
+    ``fingerprints`` has one row ``(id, fingerprint)`` for each different fingerprint.  A variant is the fingerprint and
+    the number of its blanked bit; what two must share follows from these.  One shuffle serves both sides of the join.
     """
     segments = _variant_masks(max_bits)
     masks = [sum(1 << bit for bit in bits) for bits in segments]
-    variants = [
-        F.struct(F.lit(bit).alias("blank"), F.col("fingerprint").bitwiseAND(F.lit(_signed(mask & ~(1 << bit)))).alias("rest"))
-        for bits, mask in zip(segments, masks)
-        for bit in bits
-    ]
-    index = fingerprints.select("id", "fingerprint", F.explode(F.array(*variants)).alias("variant")).select(
-        "id", "fingerprint", "variant.*"
-    )
+    kept = F.array(*(F.lit(_signed(mask & ~(1 << bit))) for bits, mask in zip(segments, masks) for bit in bits))
+    index = fingerprints.select("id", "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("blank"))
     a, b = index.alias("a"), index.alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     within = [F.bit_count(differing.bitwiseAND(F.lit(_signed(mask)))) for mask in masks]
     # A pair counts in the first segment that finds it; equal segments share all their variants and count in the first.
-    first_found = [
-        F.col("a.blank").between(bits[0], bits[-1])
-        & ((within[i] == 1) | (F.col("a.blank") == bits[0]))
-        & reduce(Column.__and__, [w > 1 for w in within[:i]], F.lit(True))
-        for i, bits in enumerate(segments)
-    ]
+    first_found = F.lit(False)
+    for i, bits in reversed(list(enumerate(segments))):
+        found = ((within[i] == 1) | (F.col("a.blank") == bits[0])) & reduce(Column.__and__, [w > 1 for w in within[:i]], F.lit(True))
+        first_found = F.when(F.col("a.blank") <= bits[-1], found).otherwise(first_found)
     return a.join(
         b,
         (F.col("a.blank") == F.col("b.blank"))
-        & (F.col("a.rest") == F.col("b.rest"))
+        & (F.col("a.fingerprint").bitwiseAND(F.get(kept, F.col("a.blank"))) == F.col("b.fingerprint").bitwiseAND(F.get(kept, F.col("b.blank"))))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
         & (F.bit_count(differing) <= max_bits)
-        & reduce(Column.__or__, first_found),
+        & first_found,
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
