@@ -101,6 +101,13 @@ def test_phrases_store_less_than_the_posts(spark):
     assert 0 < stored() - before < 2 * sum(len(text) for _, text in rows)
 
 
+def test_accounts_of_a_common_phrase_are_counted_once(spark):
+    """Made-up posts: each of 1,500 accounts uses one phrase in two texts, and 1,500 more posts share none."""
+    rows = [(u, f"calm grey harbour {u} {k}") for u in range(1_500) for k in range(2)] + [(u, f"a{u} b{u}") for u in range(1_500)]
+    got = {r.phrase: tuple(r)[1:4] for r in phrases.trending_phrases(spark.createDataFrame(rows, "user_id long, text string"), []).collect()}
+    assert got["calm grey"] == got["grey harbour"] == (2, 3_000, 1_500)
+
+
 def one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1

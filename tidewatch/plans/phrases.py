@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tidewatch.functions import text as T
 from tidewatch.session import stored
 
-#: Tasks over which the accounts that use one phrase are dealt.
-SHARES = 8
+#: Shares into which the accounts that use a common pair are dealt, and how many pairs are treated so.
+SHARES = 64
+COMMON_PAIRS = 1_000
 
 
 def word_places(text: str, stop: Iterable[str]) -> Column:
@@ -39,11 +40,10 @@ def _surprise(both: Column, first: Column, second: Column, total: Column) -> Col
     return F.when(both * total > first * second, 2 * sums)
 
 
-def phrase_counts(posts: DataFrame, stop: Iterable[str], least_accounts: int) -> DataFrame:
-    """``n`` occurrences and ``accounts`` of every pair ``x y`` (``z`` is null) and of triples that enough accounts use.
+def word_runs(posts: DataFrame, stop: Iterable[str]) -> DataFrame:
+    """Each pair of neighbours ``x y`` with the word ``z`` after it, if any, and whether a word stands before it.
 
-    A pair also has its occurrences ``followed`` and ``preceded`` by a third word.  Each occurrence travels once, as a
-    triple; accounts are dealt into ``SHARES``, so that a phrase that all of them use is spread over tasks.
+    An account that posts one text over and over has one row for all of them, with their number ``n``.
     """
     texts = posts.where(F.col("text").isNotNull()).groupBy("user_id", "text").agg(F.count("*").alias("n"))
     places = texts.select("user_id", "n", word_places("text", stop).alias("w")).where(F.size("w") >= 2)
@@ -54,8 +54,20 @@ def phrase_counts(posts: DataFrame, stop: Iterable[str], least_accounts: int) ->
         return F.struct(*(F.get("w", i - 1 + k).alias(c) for k, c in enumerate("xyz")), inside.alias("inside"))
 
     runs = F.filter(F.transform(at, run), lambda r: r["x"].isNotNull() & r["y"].isNotNull())
-    near = places.select("user_id", "n", F.explode(runs).alias("r")).select("user_id", "n", "r.*")
-    near = near.withColumn("share", F.pmod(F.hash("user_id"), F.lit(SHARES))).repartition("x", "y", "share")
+    return places.select("user_id", "n", F.explode(runs).alias("r")).select("user_id", "n", "r.*")
+
+
+def phrase_counts(posts: DataFrame, stop: Iterable[str], least_accounts: int) -> DataFrame:
+    """``n`` occurrences and ``accounts`` of every pair ``x y`` (``z`` is null) and of triples that enough accounts use.
+
+    A pair also has its occurrences ``followed`` and ``preceded`` by a third word.  Each occurrence travels once, to the
+    task that counts its first two words; pairs common in a hundredth of the posts are counted by several tasks.
+    """
+    some = posts.where(F.pmod(F.xxhash64("user_id", "text"), F.lit(100)) == 0)
+    common = word_runs(some, stop).groupBy("x", "y").count().where("count >= 10").orderBy(F.desc("count"), "x", "y").limit(COMMON_PAIRS)
+    share = F.when(F.col("common"), F.pmod(F.hash("user_id"), F.lit(SHARES))).alias("share")
+    near = word_runs(posts, stop).join(F.broadcast(common.select("x", "y", F.lit(True).alias("common"))), ["x", "y"], "left")
+    near = near.select("x", "y", "z", "inside", "user_id", "n", share).repartition("x", "y", "share")
     pair = F.struct(F.lit(None).cast("string").alias("z"), F.when(F.col("z").isNotNull(), F.col("n")).otherwise(0).alias("followed"))
     triple = F.struct("z", F.lit(0).cast("long").alias("followed"))
     sizes = F.when(F.col("z").isNull(), F.array(pair)).otherwise(F.array(pair, triple))
@@ -63,8 +75,11 @@ def phrase_counts(posts: DataFrame, stop: Iterable[str], least_accounts: int) ->
     each = near.select("x", "y", "share", "user_id", "n", preceded, F.explode(sizes).alias("s")).select("*", "s.*")
     sums = [F.sum(c).alias(c) for c in ("n", "followed", "preceded")]
     by_account = each.groupBy("x", "y", "z", "share", "user_id").agg(*sums)
-    counted = by_account.groupBy("x", "y", "z").agg(*sums, F.count("*").alias("accounts"))
-    return counted.where(F.col("z").isNull() | (F.col("accounts") >= least_accounts))
+    counted = by_account.groupBy("x", "y", "z", "share").agg(*sums, F.count("*").alias("accounts"))
+    enough = F.col("z").isNull() | (F.col("accounts") >= least_accounts)
+    counted = stored(counted.where(F.col("share").isNotNull() | enough))
+    shared = counted.where("share is not null").groupBy("x", "y", "z").agg(*sums, F.sum("accounts").alias("accounts")).where(enough)
+    return counted.where("share is null").drop("share").unionByName(shared)
 
 
 def trending_phrases(posts: DataFrame, stop: Iterable[str], least_accounts: int = 5, least_score: float = 10.83) -> DataFrame:
@@ -73,7 +88,7 @@ def trending_phrases(posts: DataFrame, stop: Iterable[str], least_accounts: int
     The default least score is one that chance exceeds for one pair in a thousand.  What a triple is compared with
     follows from the pairs: how often its first two words are followed by a word, and its last two preceded by one.
     """
-    phrases = stored(phrase_counts(posts, stop, least_accounts))
+    phrases = phrase_counts(posts, stop, least_accounts)
     every = phrases.where("z is null").drop("z")
     starts = every.groupBy("x").agg(F.sum("n").alias("starting"), F.sum("followed").alias("starting_three"))
     ends = every.groupBy("y").agg(F.sum("n").alias("ending"), F.sum("preceded").alias("ending_three"))
