@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -63,6 +64,19 @@ def test_packing_holds_every_id_once(spark, odd_texts):
     assert packing.pack(_docs(spark, []), TOKENIZER).count() == 0
 
 
+def test_packing_hands_on_few_ids_at_a_time(monkeypatch):
+    """One batch of texts, as Spark gives it to a task, has many times the ids that may be held together."""
+    monkeypatch.setattr(packing, "BYTES_AT_ONCE", 10_000)
+    batch = pd.DataFrame([(i, _text(i, 300), 0) for i in range(200)])
+    names = ["key", "part", "first_block", "blocks", "rest", "doc_tokens", "size_class", "row_in_class"]
+    frames = list(packing.encoded_rows(iter([batch, batch[:0], batch]), names, TOKENIZER, 128, b"\1\0\0\0", packing.token_ids))
+    assert max(4 * f.doc_tokens.iloc[:-1].sum() for f in frames) < 10_000
+    rows = pd.concat(frames, ignore_index=True)
+    assert rows.key.tolist() == 2 * list(range(200))
+    assert (rows.first_block == rows.blocks.map(len).cumsum().shift(fill_value=0)).all()
+    assert (rows.row_in_class == rows.groupby("size_class").cumcount()).all()
+
+
 def test_patterns_fit_and_use_no_more_than_there_is():
     demand = np.random.default_rng(0).integers(0, 50, 33)
     demand[0] = 0

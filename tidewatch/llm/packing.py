@@ -19,9 +19,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidewatch.llm.common import saved
 from tidewatch.llm.tokens import encoder
@@ -30,6 +32,10 @@ from tidewatch.llm.tokens import encoder
 LENGTH_STEP = 16
 #: A sequence that holds nothing but one document is numbered apart from the packed ones, by partition.
 WHOLE_SEQUENCE_BITS = 40
+#: Bytes of token ids after which a task hands on its rows; a batch of texts may have many times as many.
+BYTES_AT_ONCE = 4 << 20
+#: Texts of a batch that become Python strings together.
+ROWS_AT_ONCE = 256
 
 
 def token_ids(ids: bytes) -> bytes:
@@ -96,6 +102,31 @@ def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple
     return pattern, float(best[capacity])
 
 
+def encoded_rows(
+    batches: Iterator[pd.DataFrame], names: list[str], tokenizer_path: str, sequence_tokens: int, end: bytes, keep: Callable[[bytes], object]
+) -> Iterator[pd.DataFrame]:
+    """A row (``names``) for each key, text and part of ``batches``: whole sequences, the rest and their numbers in the task."""
+    of, size_bytes = encoder(tokenizer_path), 4 * sequence_tokens
+    in_class, blocks_before = [0] * (sequence_tokens // LENGTH_STEP + 2), 0
+    rows, held = [], 0
+    for batch in batches:
+        for key, text, part in batch.itertuples(index=False, name=None):
+            ids = of.encode(text or "") + end
+            whole = len(ids) // size_bytes
+            blocks = [keep(ids[i * size_bytes : (i + 1) * size_bytes]) for i in range(whole)]
+            rest = ids[whole * size_bytes :]
+            size_class = -(-(len(rest) // 4) // LENGTH_STEP)
+            rows.append((key, part, blocks_before, blocks, keep(rest) if rest else None, len(ids) // 4, size_class, in_class[size_class]))
+            in_class[size_class] += 1
+            blocks_before += whole
+            held += len(ids)
+            if held >= BYTES_AT_ONCE:
+                yield pd.DataFrame(rows, columns=names)
+                rows, held = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=names)
+
+
 def pack(
     docs: DataFrame,
     tokenizer_path: str,
@@ -113,7 +144,6 @@ def pack(
     little-endian unsigned 32-bit: the ids themselves unless told otherwise),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.
     """
-    size_bytes = 4 * sequence_tokens
     end = np.array([end_id], "<u4").tobytes()
     # The Arrow batches of a task arrive in order, so running counts number its documents.
     encoded_type = T.StructType(
@@ -129,24 +159,13 @@ def pack(
         ]
     )
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of = encoder(tokenizer_path)
-        in_class, blocks_before = [0] * (sequence_tokens // LENGTH_STEP + 2), 0
-        for batch in batches:
-            rows = []
-            for key, text, part in batch.itertuples(index=False, name=None):
-                ids = of.encode(text or "") + end
-                whole = len(ids) // size_bytes
-                blocks = [keep(ids[i * size_bytes : (i + 1) * size_bytes]) for i in range(whole)]
-                rest = ids[whole * size_bytes :]
-                size_class = -(-(len(rest) // 4) // LENGTH_STEP)
-                rows.append((key, part, blocks_before, blocks, keep(rest) if rest else None, len(ids) // 4, size_class, in_class[size_class]))
-                in_class[size_class] += 1
-                blocks_before += whole
-            yield pd.DataFrame(rows, columns=encoded_type.names)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few = (batch.slice(i, ROWS_AT_ONCE).to_pandas() for batch in batches for i in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for frame in encoded_rows(few, encoded_type.names, tokenizer_path, sequence_tokens, end, keep):
+            yield pa.RecordBatch.from_pandas(frame, schema=to_arrow_schema(encoded_type), preserve_index=False)
 
     texts = docs.select(F.col(id_column), F.col(text_column).alias("text"), F.spark_partition_id().cast("long").alias("part"))
-    encoded = saved(texts.mapInPandas(encode, encoded_type))
+    encoded = saved(texts.mapInArrow(encode, encoded_type))
     remainder = (F.col("doc_tokens") % sequence_tokens).alias("length")
 
     in_parts = saved(encoded.filter("size_class > 0").groupBy("size_class", "part").count())
